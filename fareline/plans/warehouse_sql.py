@@ -12,7 +12,8 @@ _NULL = "'_fareline_null_'"
 # Integer text only: DuckDB would otherwise read '1.0' as 1.
 _STRICT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
 _LENIENT = "TRY_CAST(round(TRY_CAST({c} AS DOUBLE)) AS BIGINT)"
-_MONEY = "TRY_CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS DECIMAL(38,9))"
+# NaN is tested through its text, which DuckDB cannot push into a Parquet scan whose statistics ignore NaN.
+_MONEY = "TRY_CAST(CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END AS DECIMAL(38,9))"
 _TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
 
 
