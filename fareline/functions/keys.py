@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fareline.functions.times import epoch_micros
+
 # Stand-in for a NULL part, so (NULL, x) and ('', x) get different keys.
 NULL_PART = "_fareline_null_"
 
-# Timestamps enter a key as microseconds since this zoneless instant.
-KEY_EPOCH = "1970-01-01 00:00:00"
-
 
 def _part(c: Column, is_timestamp: bool) -> Column:
     if is_timestamp:
-        text = F.timestamp_diff("MICROSECOND", F.lit(KEY_EPOCH).cast("timestamp_ntz"), c.cast("timestamp_ntz")).cast("string")
+        text = epoch_micros(c).cast("string")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_PART))

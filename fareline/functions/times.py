@@ -26,13 +26,29 @@ def month_start(c: Column) -> Column:
 
 
 def duration_micros(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end``; negative when ``end`` is earlier.
+
+    Subtracting zoneless timestamps gives a zone-free interval, read here
+    as seconds with a six-digit fraction, so a trip across a daylight-saving
+    change keeps its wall-clock length whatever the session time zone.
+    """
+    seconds = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(38,6)")
+    return (seconds * F.lit(1000000)).cast("bigint")
+
+
+def duration_seconds(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(38,6)").cast("bigint")
 
 
 def duration_hours(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` divided by 3600."""
-    return F.timestamp_diff("SECOND", start, end) / F.lit(3600.0)
+    return duration_seconds(start, end) / F.lit(3600.0)
+
+
+def epoch_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zoneless timestamp, as written."""
+    return duration_micros(ntz("1970-01-01 00:00:00"), c)
 
 
 def micros_to_interval(micros: Column) -> Column:

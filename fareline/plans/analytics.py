@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.casts import nan_to_null, parse_timestamp
 from fareline.functions.names import snake_case
-from fareline.functions.times import ntz
+from fareline.functions.times import duration_seconds, ntz
 from fareline.operators import aggregates as agg
 from fareline.operators.cleaning import filter_equals_max, filter_trailing, filter_trip_within
 from fareline.operators.joins import bounded_broadcast, join_zone
@@ -194,7 +194,7 @@ def run_fhv_pickups_on_day(spark: SparkSession, source_dir: str, day: str = DEFA
 
 def longest_fhv_trip_hours(fhv: DataFrame) -> DataFrame:
     """Largest whole-second trip duration in hours, outliers included."""
-    secs = F.timestamp_diff("SECOND", parse_timestamp(F.col("pickup_datetime")), parse_timestamp(F.col("dropOff_datetime")))
+    secs = duration_seconds(parse_timestamp(F.col("pickup_datetime")), parse_timestamp(F.col("dropOff_datetime")))
     return fhv.agg((F.max(secs) / F.lit(3600.0)).alias("longest_trip_in_hours"))
 
 
