@@ -52,11 +52,12 @@ def test_suite_reports_every_test(spark, medium):
 
 def test_build_is_repeatable(spark, small):
     first = build.build_warehouse(spark, small)
-    n1 = first.revenue.count()
+    n_revenue, n_rides = first.revenue.count(), first.rides.count()
     second = build.build_warehouse(spark, small)
-    assert second.revenue.count() == n1
+    # Plain Parquet tables are replaced in place, so frames read before the rerun are re-read.
+    assert spark.table("trips_dw.dm_monthly_zone_revenue").count() == n_revenue
+    assert spark.table("trips_dw.dm_monthly_zone_rides").count() == n_rides
     assert second.failed == first.failed
-    assert second.rides.count() == first.rides.count()
 
 
 def test_small_literal_checks(spark):
