@@ -133,7 +133,7 @@ def etl_clean_trips(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[
         raise DataTestFailure(f"{m['bad']} rows with zero or missing passengers or distance remain")
     stored = spark.read.parquet(flat)
     report.vendor_ids = [r[0] for r in distinct_values(stored, "vendor_id").collect()]
-    sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date")
+    sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date", spread_by=["lpep_pickup_datetime"])
     report.rows_in = sum(n for _, n in report.files)
     log.info("clean load: %s", report)
     return stored, report
@@ -273,7 +273,7 @@ def run_fhv_even_file_export(spark: SparkSession, source_dir: str, files: int =
 def partition_cluster_trips(trips: DataFrame, path: str) -> None:
     """Store trips partitioned by pickup date, ordered by pickup location inside each date."""
     dated = trips.withColumn("lpep_pickup_date", F.to_date("lpep_pickup_datetime"))
-    sink_partitioned(dated, path, "lpep_pickup_date", cluster_by=["PULocationID"])
+    sink_partitioned(dated, path, "lpep_pickup_date", cluster_by=["PULocationID"], spread_by=["lpep_pickup_datetime"])
 
 
 def _register_partitioned(spark: SparkSession, name: str, path: str) -> None:

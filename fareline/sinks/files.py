@@ -27,16 +27,24 @@ def sink_repartitioned(df: DataFrame, path: str, n: int = 6) -> None:
     df.repartition(n).write.mode("errorifexists").parquet(path)
 
 
-def sink_partitioned(df: DataFrame, path: str, partition_column: str, cluster_by: list[str] | None = None) -> None:
+def sink_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_column: str,
+    cluster_by: list[str] | None = None,
+    spread_by: list[str] | None = None,
+) -> None:
     """Write one folder per value of ``partition_column``, replacing only the folders written.
 
-    Rows are range-partitioned on the partition column and the clustering
-    columns, so a date that holds a large share of the rows is split over
-    several tasks instead of landing in one, and each task writes few,
-    sorted files.
+    Rows are range-partitioned on the partition column, the clustering
+    columns and the finer ``spread_by`` columns, so a date (or a date and
+    location) holding a large share of the rows is split over several
+    tasks instead of landing in one.  Each task writes few files, sorted
+    by the clustering columns, so Parquet statistics can skip row groups.
     """
     keys = [partition_column, *(cluster_by or [])]
-    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = keys + list(spread_by or [])
+    laid_out = df.repartitionByRange(*ranged).sortWithinPartitions(*ranged)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

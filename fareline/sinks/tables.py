@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.dedup import first_per_key
+from fareline.storage import path_exists
 
 # Conformed names for raw trip columns exported under other names.
 CONFORMED_NAMES = {
@@ -67,11 +68,7 @@ def append_evolving(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     Columns the table already has are cast to the stored types; rows stored
     before a column arrived read NULL in it.  Returns the table afterwards.
     """
-    try:
-        stored = read_widened(spark, path)
-        types = dict(stored.dtypes)
-    except Exception:
-        types = {}
+    types = dict(read_widened(spark, path).dtypes) if path_exists(spark, path) else {}
     aligned = df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
     aligned.write.mode("append").parquet(path)
     return read_widened(spark, path)

@@ -45,6 +45,13 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def dataset_tag(path: str) -> str:
     """Short stable tag for an input folder, so outputs of different inputs never mix."""
     norm = os.path.normpath(path)

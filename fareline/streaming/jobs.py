@@ -18,7 +18,7 @@ from fareline.functions.casts import parse_timestamp
 from fareline.operators.aggregates import duration_parts, finish_duration_stats
 from fareline.operators.joins import join_both_zones
 from fareline.sources.files import read_table, table_path
-from fareline.storage import fresh_dir
+from fareline.storage import fresh_dir, path_exists
 from fareline.streaming.messages import TRIP_FIELDS, encode_trip_message, event_time, parse_trip_messages
 from fareline.streaming.sinks import AppendOnce, KeyedUpsert, Overwrite
 from fareline.streaming.sources import file_stream, topic_stream
@@ -133,10 +133,9 @@ class PeekBatches:
             *TRIP_FIELDS,
         )
         spark = batch.sparkSession
-        try:
+        seen = 0
+        if path_exists(spark, self.path):
             seen = spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).limit(1).count()
-        except Exception:
-            seen = 0
         if not seen:
             rows.write.mode("append").parquet(self.path)
         for r in spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).collect():
@@ -147,10 +146,9 @@ def run_stream_peek_batches(spark: SparkSession, source_dir: str, max_files_per_
     """Sample one message per micro-batch of the trips topic, as received and as parsed."""
     out = fresh_dir(spark, "stream-peek")
     run_to_end(trip_topic(spark, source_dir, max_files_per_trigger), f"{out}/_checkpoint", sink=PeekBatches(f"{out}/samples"))
-    try:
+    if path_exists(spark, f"{out}/samples"):
         return spark.read.parquet(f"{out}/samples")
-    except Exception:
-        return spark.createDataFrame([], "batch_id bigint")
+    return spark.createDataFrame([], "batch_id bigint")
 
 
 # -- windowed counts ----------------------------------------------------------------

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.storage import path_exists
+
 VERSION_COLUMN = "batch_id"
 
 
@@ -32,10 +34,9 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a keyed table, or None before the first batch."""
-    try:
-        versions = spark.read.parquet(root)
-    except Exception:
+    if not path_exists(spark, root):
         return None
+    versions = spark.read.parquet(root)
     newest = versions.agg(F.max(VERSION_COLUMN)).scalar()
     return versions.where(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
 
@@ -94,10 +95,7 @@ class AppendOnce:
         self.offset = offset
 
     def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return spark.read.parquet(self.path) if path_exists(spark, self.path) else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
