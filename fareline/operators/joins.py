@@ -15,13 +15,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Verdicts of earlier size checks, by semantic plan hash, for this process.
+_VERDICTS: dict[int, list[tuple[DataFrame, int, bool]]] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
-    The check reads at most ``max_rows + 1`` rows.
+    The check reads at most ``max_rows + 1`` rows.  Its verdict is kept for
+    plans with the same meaning (the same dimension read the same way), so
+    a job that looks zones up several times counts them once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    h = df.semanticHash()
+    for other, bound, small in _VERDICTS.get(h, []):
+        if bound == max_rows and other.sameSemantics(df):
+            return F.broadcast(df) if small else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _VERDICTS.setdefault(h, []).append((df, max_rows, small))
+    return F.broadcast(df) if small else df
 
 
 def zone_lookup(

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import bounded_broadcast
 
 # Quantile grid for the bucket bounds of the exact median.
 BUCKETS = 512
@@ -45,7 +44,8 @@ def approx_upper_medians(df: DataFrame, columns: Sequence[str], accuracy: int =
     """
     long = _long_values(df, columns)
     med = long.groupBy("column_name").agg((-F.percentile_approx(-F.col("value"), 0.5, accuracy)).alias("median"))
-    return _names(df, columns).join(bounded_broadcast(med), "column_name", "left")
+    # One row per column name: bounded by the column list, so broadcast without a count.
+    return _names(df, columns).join(F.broadcast(med), "column_name", "left")
 
 
 def upper_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,7 +54,8 @@ def upper_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     grid = [i / BUCKETS for i in range(1, BUCKETS)]
     bounds = long.groupBy("column_name").agg(F.percentile_approx("value", grid, 2 * BUCKETS).alias("bounds"))
     # Bucket = number of bounds strictly below the value.
-    bucketed = long.join(bounded_broadcast(bounds), "column_name").select(
+    # Tables keyed by column name hold one row per column, a bound known before running.
+    bucketed = long.join(F.broadcast(bounds), "column_name").select(
         "column_name",
         "value",
         F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket"),
@@ -71,7 +72,7 @@ def upper_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).where((F.col("before") <= F.col("target")) & (F.col("target") < F.col("before") + F.col("rows")))
     # Only the target bucket's distinct values are ordered.
     candidates = (
-        bucketed.join(bounded_broadcast(located), ["column_name", "bucket"])
+        bucketed.join(F.broadcast(located), ["column_name", "bucket"])
         .groupBy("column_name", "value", "before", "target")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -82,7 +83,7 @@ def upper_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     med = ranked.where(
         (F.col("start") <= F.col("target")) & (F.col("target") < F.col("start") + F.col("rows"))
     ).select("column_name", F.col("value").alias("median"))
-    return _names(df, columns).join(bounded_broadcast(med), "column_name", "left")
+    return _names(df, columns).join(F.broadcast(med), "column_name", "left")
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], medians: DataFrame | None = None) -> DataFrame:
@@ -96,14 +97,16 @@ def impute_median(df: DataFrame, columns: Sequence[str], medians: DataFrame | No
     fill_map = meds.agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "median"))).alias("fills")
     ).scalar()
+    # One projected copy of the subquery, read by every fill expression.
+    with_fills = df.withColumn("__fills", fill_map)
     types = dict(df.dtypes)
     out = []
     for c in df.columns:
         if c in columns:
             col = F.col(c)
             missing = col.isNull() | F.isnan(col.cast("double"))
-            fill = F.element_at(fill_map, F.lit(c)).cast(types[c])
+            fill = F.element_at(F.col("__fills"), F.lit(c)).cast(types[c])
             out.append(F.when(missing, fill).otherwise(col).alias(c))
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    return with_fills.select(*out)

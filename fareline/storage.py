@@ -29,10 +29,12 @@ def storage_root(spark: SparkSession) -> str:
     because a machine-local folder is not visible to other executors.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if root:
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
