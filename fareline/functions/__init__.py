@@ -5,11 +5,13 @@ it stays inside whole-stage code generation and works on streams too.
 """
 
 from fareline.functions.casts import (
+    default_zero,
     lenient_int,
     parse_timestamp,
     strict_int,
     to_money,
     nan_to_null,
+    replace_text,
 )
 from fareline.functions.codes import payment_description
 from fareline.functions.keys import surrogate_key
@@ -17,6 +19,8 @@ from fareline.functions.names import lower_underscore, snake_case
 from fareline.functions.times import duration_hours, duration_micros, micros_to_interval, month_start, pickup_date, ntz
 
 __all__ = [
+    "default_zero",
+    "replace_text",
     "duration_hours",
     "duration_micros",
     "lenient_int",

@@ -54,3 +54,14 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     col = _col(c)
     return F.when(col.rlike(DATETIME_TEXT), col.try_cast("timestamp_ntz"))
+
+
+def default_zero(c: Column | str) -> Column:
+    """A missing value becomes 0; for text, an empty string counts as missing too."""
+    col = _col(c)
+    return F.coalesce(F.nullif(col.cast("string"), F.lit("")).try_cast("double"), F.lit(0.0))
+
+
+def replace_text(c: Column | str, old: str, new: str) -> Column:
+    """Literal, case-sensitive replacement of every occurrence of ``old``."""
+    return F.replace(_col(c), F.lit(old), F.lit(new))

@@ -25,7 +25,7 @@ from fareline.operators.quality import DataTestFailure, require_not_empty
 from fareline.plans.analytics import MANIFEST_NUMERIC
 from fareline.sinks.files import sink_csv, sink_parquet, sink_parquet_micros, sink_partitioned, sink_repartitioned
 from fareline.sinks.jdbc import sink_jdbc
-from fareline.sinks.tables import conform_trip_columns, create_table_as, insert_append
+from fareline.sinks.tables import conform_trip_columns, create_table_as, external_table, insert_append
 from fareline.sources.files import read_table, rows_per_file, table_path
 from fareline.storage import Warehouse, dataset_tag, fresh_dir, storage_root
 
@@ -327,8 +327,7 @@ def run_external_trips_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the green trip files as an external table, load a native copy, and profile both."""
     wh = Warehouse.for_input(spark, source_dir)
     ext = wh.qualified("green_trips_external")
-    spark.sql(f"DROP TABLE IF EXISTS {ext}")
-    spark.sql(f"CREATE TABLE {ext} USING parquet LOCATION '{table_path(source_dir, 'green_trips')}'")
+    external_table(spark, ext, table_path(source_dir, "green_trips"))
     native = wh.save_table(spark.table(ext), "green_trips_native")
     out = None
     for kind, df in (("external", spark.table(ext)), ("native", native)):

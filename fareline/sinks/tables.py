@@ -102,3 +102,58 @@ def merge_upsert(
     path = f"{table_root}/v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), path
+
+
+def external_table(spark: SparkSession, name: str, uri: str, fmt: str = "parquet") -> DataFrame:
+    """Drop and recreate table ``name`` over files that stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{uri}'")
+    return spark.table(name)
+
+
+def load_replace(
+    spark: SparkSession,
+    name: str,
+    uri: str | list[str],
+    path: str,
+    fmt: str = "parquet",
+    schema=None,
+) -> DataFrame:
+    """Replace table ``name`` (files at ``path``) with the content of Parquet files or globbed CSV files.
+
+    CSV is read with ``schema`` applied by position, its header skipped.
+    """
+    if fmt == "csv":
+        if schema is None:
+            raise ValueError("a CSV load needs a schema")
+        df = spark.read.schema(schema).option("header", True).csv(uri)
+    else:
+        df = spark.read.format(fmt).load(uri)
+    return create_table_as(spark, name, df, path)
+
+
+def rename_table_columns(spark: SparkSession, name: str, mapping: dict[str, str], root: str) -> DataFrame:
+    """Conform a stored table's column names.
+
+    Plain Parquet tables cannot rename columns in place, and a table cannot
+    be overwritten while it is read, so the renamed rows are written to a
+    new folder under ``root`` and the table is repointed there.
+    """
+    current = spark.table(name)
+    present = {k: v for k, v in mapping.items() if k in current.columns}
+    renamed = current.withColumnsRenamed(present) if present else current
+    path = f"{root}/v-{uuid.uuid4().hex[:12]}"
+    renamed.write.mode("errorifexists").parquet(path)
+    return external_table(spark, name, path)
+
+
+def materialize(spark: SparkSession, name: str, df: DataFrame, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Keep a model as a ``view`` (re-run on every read) or a stored ``table`` (files at ``path``)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind == "table":
+        if path is None:
+            raise ValueError("a stored table needs a path")
+        return create_table_as(spark, name, df, path)
+    raise ValueError("kind must be 'view' or 'table'")

@@ -94,6 +94,55 @@ def scan_parquet_months(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out
 
 
+def month_paths(template: str, year: int, months: Iterable[int]) -> list[str]:
+    """Paths of monthly files from a template with ``{year}`` and ``{month:02d}`` fields."""
+    return [template.format(year=year, month=m) for m in months]
+
+
+def scan_csv_months(
+    spark: SparkSession,
+    template: str,
+    year: int,
+    months: Iterable[int],
+    dtypes: Mapping[str, str] | None = None,
+    parse_dates: Iterable[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """A range of monthly CSV files read as one table, and the rows read from each file.
+
+    All files go into one read, so Spark splits them into tasks together;
+    the per-file report reads no data columns.
+    """
+    paths = month_paths(template, year, months)
+    df = scan_csv_typed(spark, paths, dtypes or {}, parse_dates)
+    return df, rows_per_file(df)
+
+
+def scan_parquet(spark: SparkSession, uri: str) -> DataFrame:
+    """Parquet from a local folder, a cluster file system or an object store."""
+    return spark.read.parquet(uri)
+
+
+def scan_parquet_month_range(spark: SparkSession, template: str, year: int, months: Iterable[int]) -> DataFrame:
+    """Monthly Parquet files from a path template, aligned by column name (see ``scan_parquet_months``)."""
+    return scan_parquet_months(spark, month_paths(template, year, months))
+
+
+def load_seed(spark: SparkSession, path: str, column_types: Mapping[str, str]) -> DataFrame:
+    """A lookup CSV as a table: names lower-cased, listed columns cast, every other value kept as text.
+
+    Values such as ``NA`` or ``N/A`` stay text rather than becoming NULL.
+    """
+    df = spark.read.option("header", True).csv(path)
+    df = df.toDF(*[c.lower() for c in df.columns])
+    casts = {c.lower(): F.col(c.lower()).cast(t) for c, t in column_types.items() if c.lower() in df.columns}
+    return df.withColumns(casts) if casts else df
+
+
+def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (CTEs included) over DataFrames passed by name, e.g. ``{trips}`` in the text."""
+    return spark.sql(query, **frames)
+
+
 def scan_records(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """JSON-lines records as a table with lower-cased column names."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
