@@ -162,7 +162,7 @@ def stream_window_dropoff_counts(envelopes: DataFrame) -> DataFrame:
 
 
 def window_counts_to(stream: DataFrame, out: str) -> DataFrame:
-    sink = KeyedUpsert(f"{out}/counts", ["window", "DOLocationID"])
+    sink = KeyedUpsert(f"{out}/counts", ["window", "DOLocationID"], partition_by=F.to_date(F.col("window.start")))
     run_to_end(stream_window_dropoff_counts(stream), f"{out}/_checkpoint", "update", sink=sink)
     return sink.table(stream.sparkSession).select("window", "DOLocationID", "count")
 

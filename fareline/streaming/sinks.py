@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.storage import path_exists
 
 VERSION_COLUMN = "batch_id"
 
+# Partition column of keyed tables rewritten partition by partition.
+PART_COLUMN = "part"
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
@@ -42,23 +45,39 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 class KeyedUpsert:
-    """``foreachBatch`` sink that upserts each batch's rows into a table keyed by ``keys``."""
-
-    def __init__(self, root: str, keys: Sequence[str], transform=None):
+    """``foreachBatch`` sink that upserts each batch's rows into a table keyed by ``keys``.
+
+    Rows arriving in update mode carry the key's current absolute values, so
+    replacing stored rows by key is idempotent.  Without ``partition_by`` the
+    merged table is written as the version of the batch (for tables bounded
+    by their key space, such as zone pairs).  With ``partition_by`` (a
+    column expression, e.g. the window's day) only the partitions the batch
+    touches are read, merged and rewritten, so a batch costs what it changes,
+    not the size of the table.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], transform=None, partition_by: Column | None = None):
         self.root = root
         self.keys = list(keys)
         self.transform = transform
+        self.partition_by = partition_by
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if self.transform is not None:
             batch = self.transform(batch)
-        current = latest_version(spark, self.root)
-        if current is None:
-            merged = batch
+        if self.partition_by is None:
+            self._rewrite_version(batch, batch_id)
         else:
-            kept = current.join(batch, _null_safe_on(current, batch, self.keys), "left_anti")
-            merged = kept.unionByName(batch)
+            self._rewrite_partitions(batch)
+
+    def _merge(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        kept = current.join(batch, _null_safe_on(current, batch, self.keys), "left_anti")
+        return kept.unionByName(batch)
+
+    def _rewrite_version(self, batch: DataFrame, batch_id: int) -> None:
+        merged = self._merge(latest_version(batch.sparkSession, self.root), batch)
         (
             merged.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -67,8 +86,32 @@ class KeyedUpsert:
             .parquet(self.root)
         )
 
+    def _rewrite_partitions(self, batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        tagged = batch.withColumn(PART_COLUMN, self.partition_by)
+        # Partitions touched by this batch: one value per day it covers.
+        touched = [r[0] for r in tagged.select(PART_COLUMN).distinct().collect()]
+        current = None
+        if path_exists(spark, self.root):
+            current = spark.read.parquet(self.root).where(F.col(PART_COLUMN).isin(touched))
+        merged = self._merge(current, tagged)
+        if current is not None:
+            # The merged rows are read from the folders about to be replaced, so they
+            # are written to the checkpoint folder first.
+            merged = merged.checkpoint()
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART_COLUMN)
+            .parquet(self.root)
+        )
+
     def table(self, spark: SparkSession) -> DataFrame | None:
-        return latest_version(spark, self.root)
+        if self.partition_by is None:
+            return latest_version(spark, self.root)
+        if not path_exists(spark, self.root):
+            return None
+        return spark.read.parquet(self.root).drop(PART_COLUMN)
 
 
 class Overwrite:
