@@ -1,4 +1,4 @@
-"""Reference SQL for the analytical questions, in the DuckDB dialect, with default parameters.
+"""DuckDB statements stating what the tests expect of the analytical questions, with default parameters.
 
 Tables are registered as views under their feed names.  Where a question
 allows any of several tied answers, the SQL breaks ties the same way as the

@@ -1,9 +1,8 @@
 """Load pipelines and table layouts: from raw files to the lake and the warehouse.
 
-Each pipeline is one lazy plan per output.  Checks that the reference
-loads ran as assertions (rows loaded, no zero passengers left, renamed
-columns) are gathered with ``observe`` while the data is being written, so
-they cost no extra pass.  Outputs that must read back equal to what was
+Each pipeline is one lazy plan per output.  The checks a load must pass
+(rows loaded, no zero passengers left, renamed columns) are gathered with
+``observe`` while the data is being written, so they cost no extra pass.  Outputs that must read back equal to what was
 returned are returned by reading them back.
 """
 

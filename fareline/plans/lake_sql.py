@@ -1,4 +1,4 @@
-"""Reference SQL for the load pipelines and table layouts, in the DuckDB dialect."""
+"""DuckDB statements stating what the tests expect of the load pipelines and table layouts."""
 
 _IS_NAN = "(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
 _TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"

@@ -1,4 +1,4 @@
-"""Reference SQL for the person-record loads, in the DuckDB dialect.
+"""DuckDB statements stating what the tests expect of the person-record loads.
 
 Within a load, rows that share an id are reduced to the smallest by the
 other columns (ascending, NULLs last), as the merge does.

@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality jobs, in the DuckDB dialect."""
+"""DuckDB statements stating what the tests expect of the data-quality jobs."""
 
 from fareline.plans.warehouse_sql import (
     DM_MONTHLY_ZONE_REVENUE_SQL,

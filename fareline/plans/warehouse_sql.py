@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse models, in the DuckDB dialect.
+"""DuckDB statements stating what the tests expect of the warehouse models.
 
 Each statement restates one model over the raw tables (registered as views
 named ``green_trips``, ``yellow_trips``, ``fhv_trips`` and ``zones``) so the

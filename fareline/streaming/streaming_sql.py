@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming jobs' final results, in the DuckDB dialect.
+"""DuckDB statements stating what the tests expect of the streaming jobs' final results.
 
 A stream's final result over a whole topic or feed equals a batch query
 over the same rows, which is what these statements compute.

@@ -1,4 +1,4 @@
-"""Analytical questions against reference SQL, and the edge cases of each."""
+"""Analytical questions against DuckDB statements, and the edge cases of each."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ QUESTIONS = {
 
 
 @pytest.mark.parametrize("name", list(QUESTIONS))
-def test_question_matches_reference_sql(spark, medium, name):
+def test_question_matches_duckdb(spark, medium, name):
     job, sql = QUESTIONS[name]
     got = job(spark, medium)
     cols, rows = duck_rows(medium, sql)

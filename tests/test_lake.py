@@ -1,4 +1,4 @@
-"""Load pipelines and table layouts: results against reference SQL, and the files they leave."""
+"""Load pipelines and table layouts: results against DuckDB statements, and the files they leave."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ PIPELINES = {
 
 
 @pytest.mark.parametrize("name", list(PIPELINES))
-def test_pipeline_matches_reference_sql(spark, small, name):
+def test_pipeline_matches_duckdb(spark, small, name):
     job, sql = PIPELINES[name]
     got = job(spark, small)
     cols, rows = duck_rows(small, sql)

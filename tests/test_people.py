@@ -19,7 +19,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", list(JOBS))
-def test_job_matches_reference_sql(spark, small, name):
+def test_job_matches_duckdb(spark, small, name):
     job, sql = JOBS[name]
     got = job(spark, small)
     cols, rows = duck_rows(small, sql)

@@ -1,4 +1,4 @@
-"""Data-quality jobs against reference SQL, and the build with its tests."""
+"""Data-quality jobs against DuckDB statements, and the build with its tests."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CHECKS = {
 
 
 @pytest.mark.parametrize("name", list(CHECKS))
-def test_check_matches_reference_sql(spark, small, name):
+def test_check_matches_duckdb(spark, small, name):
     job, sql = CHECKS[name]
     got = job(spark, small)
     cols, rows = duck_rows(small, sql)

@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against reference SQL, several micro-batches, and restarts."""
+"""Streaming jobs: final results against DuckDB statements, several micro-batches, and restarts."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", list(STREAMS))
-def test_stream_matches_reference_sql(spark, small, name):
+def test_stream_matches_duckdb(spark, small, name):
     job, sql = STREAMS[name]
     got = job(spark, small)
     cols, rows = duck_rows(small, sql)
