@@ -9,8 +9,9 @@ partial aggregate on each map task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.times import duration_micros, micros_to_interval
@@ -21,6 +22,33 @@ def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+@contextmanager
+def parquet_footer_aggregates(spark: SparkSession):
+    """Within the block, Parquet reads use the reader that answers COUNT(*) from file footers.
+
+    Spark pushes aggregates into Parquet only through its V2 file source
+    with ``spark.sql.parquet.aggregatePushdown`` on; both settings are
+    restored on exit.
+    """
+    v1_key = "spark.sql.sources.useV1SourceList"
+    agg_key = "spark.sql.parquet.aggregatePushdown"
+    before = {k: spark.conf.get(k) for k in (v1_key, agg_key)}
+    v1 = [x for x in before[v1_key].split(",") if x.strip().lower() != "parquet"]
+    spark.conf.set(v1_key, ",".join(v1))
+    spark.conf.set(agg_key, "true")
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def count_rows_from_footers(spark: SparkSession, path: str) -> int:
+    """Rows of a Parquet table, summed from its file footers; no row data is read."""
+    with parquet_footer_aggregates(spark):
+        return int(spark.read.parquet(path).agg(F.count(F.lit(1))).first()[0])
+
+
 def count_distinct(df: DataFrame, column: str, name: str) -> DataFrame:
     """Exact number of distinct non-NULL values."""
     return df.agg(F.count_distinct(F.col(column)).alias(name))

@@ -21,7 +21,7 @@ from fareline.operators.cleaning import filter_equals_max, filter_trailing, filt
 from fareline.operators.joins import bounded_broadcast, join_zone
 from fareline.operators.medians import approx_upper_medians
 from fareline.operators.selection import bottom_k, top_k
-from fareline.sources.files import read_table
+from fareline.sources.files import read_table, table_path
 
 # Default parameters of the questions.
 DEFAULT_DAY = "2021-01-15"
@@ -50,8 +50,9 @@ def _month_bounds(month: str) -> tuple[str, str]:
 
 
 def run_trip_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the largest trip table, repeats included."""
-    return agg.count_rows(read_table(spark, source_dir, "yellow_trips"), "rows")
+    """Rows of the largest trip table, repeats included, answered from the Parquet footers."""
+    n = agg.count_rows_from_footers(spark, table_path(source_dir, "yellow_trips"))
+    return spark.createDataFrame([(n,)], "rows bigint")
 
 
 def run_distinct_pickup_location_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from fareline.functions.casts import lenient_int, parse_timestamp, strict_int
 from fareline.functions.names import lower_underscore, snake_case
-from fareline.operators.aggregates import column_min_max, count_rows, distinct_values
+from fareline.operators.aggregates import column_min_max, count_rows_from_footers, distinct_values
 from fareline.operators.cleaning import filter_pickup_dates, filter_valid_trips, positive
 from fareline.operators.medians import impute_median
 from fareline.operators.quality import DataTestFailure, require_not_empty
@@ -77,6 +77,31 @@ def load_trips_to_database(
     return trips, rows
 
 
+def etl_csv_to_database(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    if_exists: str = "replace",
+    datetime_fields: tuple[str, ...] = ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    table_path_: str | None = None,
+) -> int:
+    """Load a plain or gzip CSV trip file into a database table and return the rows loaded.
+
+    Types are inferred over the whole file and the named columns parsed as
+    timestamps; a gzip file is read by one task, then spread over the
+    cluster before the write.
+    """
+    from fareline.sources.files import scan_csv_inferred
+
+    trips = scan_csv_inferred(spark, path, datetime_fields)
+    if path.endswith(".gz"):
+        trips = trips.repartition(spark.sparkContext.defaultParallelism)
+    _, rows = load_trips_to_database(spark, trips, table, if_exists, url, properties, table_path_)
+    return rows
+
+
 def run_load_trips_to_database(spark: SparkSession, source_dir: str, mode: str = "replace") -> DataFrame:
     """Load the green trip file into the table ``trips_db.green_taxi_data`` and return the loaded rows."""
     raw = read_table(spark, source_dir, "green_trips")
@@ -107,11 +132,14 @@ def clean_green_trips(raw: DataFrame) -> tuple[DataFrame, int]:
     return renamed.withColumn("lpep_pickup_date", F.to_date("lpep_pickup_datetime")), changed
 
 
-def etl_clean_trips(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, CleanReport]:
+def etl_clean_trips(
+    spark: SparkSession, raw: DataFrame, out_dir: str, partitioned: bool = True
+) -> tuple[DataFrame, CleanReport]:
     """Clean trips and write a flat and a pickup-date-partitioned Parquet copy under ``out_dir``.
 
     Fails when the load is empty or when a zero or missing passenger count
-    or distance survives the filter.  A rerun replaces the date folders it
+    or distance survives the filter.  With ``partitioned=False`` only the
+    flat copy is written.  A rerun replaces the date folders it
     writes and leaves the others.
     """
     require_not_empty(raw, "trip load")
@@ -132,7 +160,8 @@ def etl_clean_trips(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[
         raise DataTestFailure(f"{m['bad']} rows with zero or missing passengers or distance remain")
     stored = spark.read.parquet(flat)
     report.vendor_ids = [r[0] for r in distinct_values(stored, "vendor_id").collect()]
-    sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date", spread_by=["lpep_pickup_datetime"])
+    if partitioned:
+        sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date", spread_by=["lpep_pickup_datetime"])
     report.rows_in = sum(n for _, n in report.files)
     log.info("clean load: %s", report)
     return stored, report
@@ -220,12 +249,12 @@ def run_build_raw_trip_tables(spark: SparkSession, source_dir: str) -> DataFrame
         "yellow_tripdata": conform_trip_columns(read_table(spark, source_dir, "yellow_trips"), "tpep_"),
         "fhv_tripdata": fhv_warehouse_layout(read_table(spark, source_dir, "fhv_trips")),
     }
-    counts = None
+    counts = []
     for name, df in tables.items():
-        stored = wh.save_table(df, name)
-        c = count_rows(stored, "rows").select(F.lit(name).alias("table_name"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        wh.save_table(df, name)
+        # Stored row counts come from the Parquet footers, so no table is scanned again.
+        counts.append((name, count_rows_from_footers(spark, wh.path(name))))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 # -- six even files -------------------------------------------------------------------

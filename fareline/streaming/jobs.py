@@ -154,10 +154,27 @@ def run_stream_peek_batches(spark: SparkSession, source_dir: str, max_files_per_
 # -- windowed counts ----------------------------------------------------------------
 
 
-def stream_window_dropoff_counts(envelopes: DataFrame) -> DataFrame:
-    """Messages per 5-minute window of pickup time and dropoff location, all lateness accepted."""
+def stream_window_dropoff_counts(envelopes: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Messages per 5-minute window of pickup time and dropoff location.
+
+    By default every message counts however late it arrives, so the state
+    keeps every window.  For long runs a ``watermark`` (say ``"2 days"``)
+    lets Spark drop windows older than the latest pickup minus that delay,
+    and messages later than that are no longer counted.
+    """
     parsed = parse_trip_messages(envelopes).withColumn("pickup_time", event_time())
     readable = parsed.where(F.col("pickup_time").isNotNull())
+    if watermark is not None:
+        # Watermarks need zoned timestamps; the window bounds are turned back into zoneless ones.
+        zoned = readable.withColumn("pickup_time", F.col("pickup_time").cast("timestamp")).withWatermark("pickup_time", watermark)
+        counts = zoned.groupBy(F.window("pickup_time", WINDOW).alias("window"), "DOLocationID").count()
+        return counts.withColumn(
+            "window",
+            F.struct(
+                F.col("window.start").cast("timestamp_ntz").alias("start"),
+                F.col("window.end").cast("timestamp_ntz").alias("end"),
+            ),
+        )
     return readable.groupBy(F.window("pickup_time", WINDOW).alias("window"), "DOLocationID").count()
 
 

@@ -123,3 +123,15 @@ def test_impute_fills_only_gaps(spark):
     out = impute_median(df, ["x", "y"]).collect()
     assert [r.x for r in out] == [1.0, 2.0, 3.0, 4.0, 3.0]
     assert [r.y for r in out] == [1, 4, 3, 4, 5]
+
+
+def test_footer_count_reads_no_rows(spark, medium):
+    from fareline.operators.aggregates import count_rows_from_footers, parquet_footer_aggregates
+
+    path = f"{medium}/yellow_trips.parquet"
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    with parquet_footer_aggregates(spark):
+        plan = spark.read.parquet(path).agg(F.count(F.lit(1)))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedAggregation: [COUNT(*)]" in plan
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+    assert count_rows_from_footers(spark, path) == spark.read.parquet(path).count()

@@ -105,3 +105,12 @@ def test_imputed_csv_has_header(spark, small):
     files = glob.glob(f"{lake.lake_root(spark, small)}/manifest_filled_csv/*.csv")
     with open(sorted(files)[0]) as fh:
         assert fh.readline().strip() == "Age,Fare,Parch,Pclass,SibSp,Survived"
+
+
+def test_csv_file_to_catalog_table(spark, small):
+    folder = fresh_dir(spark, "csv-to-db")
+    read_table(spark, small, "green_trips").write.option("header", True).csv(folder)
+    rows = lake.etl_csv_to_database(spark, folder, "trips_db.green_from_csv", table_path_=f"{folder}_table")
+    stored = spark.table("trips_db.green_from_csv")
+    assert rows == stored.count() == read_table(spark, small, "green_trips").count()
+    assert dict(stored.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"

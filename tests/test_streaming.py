@@ -110,3 +110,14 @@ def test_recorded_message_parses(spark):
     rows = parse_trip_messages(df).collect()
     assert tuple(rows[0]) == ("2019-10-01 00:26:02", "2019-10-01 00:39:58", 112, 196, 1.0, 5.88, 0.0)
     assert all(v is None for v in rows[1]) and all(v is None for v in rows[2])
+
+
+def test_watermarked_counts_match_when_nothing_is_late(spark, small):
+    folder, msgs = _split_topic(spark, small, 1)
+    stream = file_stream(spark, folder, ENVELOPE_SCHEMA)
+    out = fresh_dir(spark, "stream-windows-wm")
+    from fareline.streaming.sinks import KeyedUpsert
+
+    sink = KeyedUpsert(f"{out}/counts", ["window", "DOLocationID"])
+    jobs.run_to_end(jobs.stream_window_dropoff_counts(stream, watermark="3650 days"), f"{out}/_checkpoint", "update", sink=sink)
+    assert_same_rows(sink.table(spark).collect(), jobs.stream_window_dropoff_counts(msgs).collect())
