@@ -3,12 +3,11 @@
 The upper median of values ``v`` sorted ascending is ``v[n // 2]`` (on 1, 2,
 3, 4 it is 3).  NULL and NaN are not values.
 
-The exact form never sorts a whole column in one task.  It first draws
-approximate quantiles (one pass, fixed-size sketches), counts rows per
-quantile bucket (one pass, a few hundred groups), finds the bucket that
-holds rank ``n // 2``, and only then orders the distinct values of that one
-bucket.  All values equal to a bucket bound fall in the same bucket, so a
-value that fills a third of the column is one distinct row there.
+The exact form never sorts a whole column in one task.  It narrows each
+column to a value range holding rank ``n // 2`` by cutting at approximate
+quantiles (fixed-size sketches) and counting rows per bucket, until the
+range is small, and only then orders the distinct values in it.  A value
+that fills a third of the column is one distinct row there.
 """
 
 from __future__ import annotations
@@ -48,41 +47,81 @@ def approx_upper_medians(df: DataFrame, columns: Sequence[str], accuracy: int =
     return _names(df, columns).join(F.broadcast(med), "column_name", "left")
 
 
-def upper_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact upper median per column; NULL for a column with no values."""
+# Most rows whose distinct values are ordered in one task per column.
+FINAL_RANGE_ROWS = 5_000_000
+
+
+def _in_range(long: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Values inside each column's current range ``(lo, hi]``; NULL bounds are open."""
+    joined = long.join(F.broadcast(ranges), "column_name")
+    inside = (F.col("lo").isNull() | (F.col("value") > F.col("lo"))) & (
+        F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
+    )
+    return joined.where(inside).select("column_name", "value", "before", "target")
+
+
+def upper_medians(df: DataFrame, columns: Sequence[str], final_rows: int = FINAL_RANGE_ROWS) -> DataFrame:
+    """Exact upper median per column; NULL for a column with no values.
+
+    Each column keeps a value range ``(lo, hi]`` known to hold rank
+    ``n // 2``, and the number of values below it.  While a range holds more
+    than ``final_rows`` values it is cut at approximate quantiles (one pass)
+    and narrowed to the bucket holding the rank (one pass over bucket
+    counts); every round divides it by about ``BUCKETS``.  Then the distinct
+    values of each range are ordered and the one covering the rank is
+    picked.  Ranges are tracked in a table of one row per column.
+    """
+    spark = df.sparkSession
     long = _long_values(df, columns).where(F.col("value").isNotNull())
+    totals = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    ranges = [(r["column_name"], None, None, 0, r["n"] // 2, r["n"]) for r in totals]
+    schema = "column_name string, lo double, hi double, before bigint, target bigint, rows bigint"
     grid = [i / BUCKETS for i in range(1, BUCKETS)]
-    bounds = long.groupBy("column_name").agg(F.percentile_approx("value", grid, 2 * BUCKETS).alias("bounds"))
-    # Bucket = number of bounds strictly below the value.
-    # Tables keyed by column name hold one row per column, a bound known before running.
-    bucketed = long.join(F.broadcast(bounds), "column_name").select(
-        "column_name",
-        "value",
-        F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket"),
-    )
-    per_bucket = bucketed.groupBy("column_name", "bucket").agg(F.count(F.lit(1)).alias("rows"))
-    w_col = Window.partitionBy("column_name")
-    w_before = w_col.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    located = per_bucket.select(
-        "column_name",
-        "bucket",
-        "rows",
-        F.coalesce(F.sum("rows").over(w_before), F.lit(0)).alias("before"),
-        F.floor(F.sum("rows").over(w_col) / 2).cast("bigint").alias("target"),
-    ).where((F.col("before") <= F.col("target")) & (F.col("target") < F.col("before") + F.col("rows")))
-    # Only the target bucket's distinct values are ordered.
-    candidates = (
-        bucketed.join(F.broadcast(located), ["column_name", "bucket"])
-        .groupBy("column_name", "value", "before", "target")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    while ranges and max(r[5] for r in ranges) > final_rows:
+        state = spark.createDataFrame(ranges, schema)
+        inside = _in_range(long, state.drop("rows"))
+        bounds = inside.groupBy("column_name").agg(F.percentile_approx("value", grid, 2 * BUCKETS).alias("bounds"))
+        # Bucket = number of bounds strictly below the value, so equal values share a bucket.
+        bucketed = inside.join(F.broadcast(bounds), "column_name").select(
+            "column_name",
+            "before",
+            "target",
+            "bounds",
+            F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("bucket"),
+        )
+        per_bucket = bucketed.groupBy("column_name", "before", "target", "bounds", "bucket").agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        w = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        located = (
+            per_bucket.withColumn("start", F.col("before") + F.coalesce(F.sum("rows").over(w), F.lit(0)))
+            .where((F.col("start") <= F.col("target")) & (F.col("target") < F.col("start") + F.col("rows")))
+            .select(
+                "column_name",
+                F.when(F.col("bucket") > 0, F.element_at("bounds", F.col("bucket"))).alias("lo"),
+                F.when(F.col("bucket") < F.size("bounds"), F.element_at("bounds", F.col("bucket") + 1)).alias("hi"),
+                F.col("start").alias("before"),
+                "target",
+                "rows",
+            )
+            .collect()
+        )
+        narrowed = {r["column_name"]: tuple(r) for r in located}
+        if all(narrowed[c][5] >= old[5] for c, old in ((r[0], r) for r in ranges)):
+            break  # no range shrank: each holds one repeated value
+        ranges = [narrowed[r[0]] for r in ranges]
+    if not ranges:
+        return _names(df, columns).withColumn("median", F.lit(None).cast("double"))
+    state = spark.createDataFrame(ranges, schema).drop("rows")
+    candidates = _in_range(long, state).groupBy("column_name", "value", "before", "target").agg(
+        F.count(F.lit(1)).alias("rows")
     )
     w_val = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = candidates.withColumn(
-        "start", F.col("before") + F.coalesce(F.sum("rows").over(w_val), F.lit(0))
-    )
+    ranked = candidates.withColumn("start", F.col("before") + F.coalesce(F.sum("rows").over(w_val), F.lit(0)))
     med = ranked.where(
         (F.col("start") <= F.col("target")) & (F.col("target") < F.col("start") + F.col("rows"))
     ).select("column_name", F.col("value").alias("median"))
+    # One row per column name: bounded by the column list, so broadcast without a count.
     return _names(df, columns).join(F.broadcast(med), "column_name", "left")
 
 

@@ -9,7 +9,7 @@ returned are returned by reading them back.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -118,11 +118,15 @@ def run_load_trips_to_database(spark: SparkSession, source_dir: str, mode: str =
 
 @dataclass
 class CleanReport:
-    files: list = field(default_factory=list)
+    """Figures of one clean load; per-file rows and vendor ids are stored as small tables."""
+
+    files: int = 0
     rows_in: int = 0
     rows_out: int = 0
     renamed_columns: int = 0
-    vendor_ids: list = field(default_factory=list)
+    vendor_ids: int = 0
+    files_path: str = ""
+    vendor_ids_path: str = ""
 
 
 def clean_green_trips(raw: DataFrame) -> tuple[DataFrame, int]:
@@ -143,8 +147,10 @@ def etl_clean_trips(
     writes and leaves the others.
     """
     require_not_empty(raw, "trip load")
-    report = CleanReport()
-    report.files = [(r.file_name, r.rows) for r in rows_per_file(raw).collect()]
+    report = CleanReport(files_path=f"{out_dir}/_report/rows_per_file", vendor_ids_path=f"{out_dir}/_report/vendor_ids")
+    rows_per_file(raw).write.mode("overwrite").parquet(report.files_path)
+    files = spark.read.parquet(report.files_path).agg(F.count(F.lit(1)), F.sum("rows")).first()
+    report.files, report.rows_in = int(files[0]), int(files[1] or 0)
     cleaned, report.renamed_columns = clean_green_trips(raw)
     obs = Observation("clean")
     watched = cleaned.observe(
@@ -159,10 +165,10 @@ def etl_clean_trips(
     if m["bad"]:
         raise DataTestFailure(f"{m['bad']} rows with zero or missing passengers or distance remain")
     stored = spark.read.parquet(flat)
-    report.vendor_ids = [r[0] for r in distinct_values(stored, "vendor_id").collect()]
+    distinct_values(stored, "vendor_id").write.mode("overwrite").parquet(report.vendor_ids_path)
+    report.vendor_ids = spark.read.parquet(report.vendor_ids_path).count()
     if partitioned:
         sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date", spread_by=["lpep_pickup_datetime"])
-    report.rows_in = sum(n for _, n in report.files)
     log.info("clean load: %s", report)
     return stored, report
 

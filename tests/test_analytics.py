@@ -135,3 +135,18 @@ def test_footer_count_reads_no_rows(spark, medium):
     assert "PushedAggregation: [COUNT(*)]" in plan
     assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
     assert count_rows_from_footers(spark, path) == spark.read.parquet(path).count()
+
+
+def test_exact_median_refines_large_ranges(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = [rnd.uniform(-1000, 1000) for _ in range(20000)] + [5.0] * 7000 + [None] * 50
+    df = spark.createDataFrame([(v, int(v) if v is not None else None) for v in values], "a double, b bigint")
+    # A tiny final range forces several narrowing rounds.
+    got = {r.column_name: r.median for r in upper_medians(df, ["a", "b"], final_rows=50).collect()}
+    assert got["a"] == _brute_upper_median(values)
+    assert got["b"] == _brute_upper_median([None if v is None else float(int(v)) for v in values])
+    spread = [rnd.uniform(0, 1) for _ in range(30001)]
+    only = spark.createDataFrame([(v,) for v in spread], "c double")
+    assert upper_medians(only, ["c"], final_rows=20).first().median == _brute_upper_median(spread)
