@@ -186,3 +186,14 @@ def test_append_evolving_casts_to_stored_types(spark):
     table = append_evolving(spark, path, spark.createDataFrame([(2, 20, "Job")], "id int, age int, occupation string"))
     assert dict(table.dtypes)["id"] == "bigint"
     assert sorted((r.id, r.occupation) for r in table.collect()) == [(1, None), (2, "Job")]
+
+
+def test_command_line_lists_and_runs(spark, small, capsys):
+    from fareline.__main__ import main
+    from fareline.jobs import all_jobs
+
+    assert {"dm_monthly_zone_revenue", "stream_route_counts", "people_merge_upsert"} <= set(all_jobs())
+    assert main(["list"]) == 0
+    assert "zero_fare_count" in capsys.readouterr().out
+    assert main(["run", "zero_fare_count", "--feeds", small, "--show", "1"]) == 0
+    assert "trips" in capsys.readouterr().out
