@@ -77,6 +77,29 @@ def column_min_max(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def column_sum(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """Sum of a column, to reconcile a load; NULL when every value is NULL."""
+    return df.agg(F.sum(column).alias(name or f"sum_{column}"))
+
+
+def group_measures(
+    df: DataFrame,
+    keys: Sequence[str | Column],
+    sums: dict[str, str],
+    avgs: dict[str, str],
+    count_name: str | None = None,
+) -> DataFrame:
+    """Several sums, a row count and averages per group in one pass.
+
+    ``sums`` and ``avgs`` map input columns to output names.
+    """
+    aggs = [F.sum(src).alias(dst) for src, dst in sums.items()]
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
+    aggs += [F.avg(src).alias(dst) for src, dst in avgs.items()]
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "count", column: str | None = None) -> DataFrame:
     """Rows (or non-NULL values of ``column``) per group."""
     agg = F.count(F.col(column)) if column else F.count(F.lit(1))

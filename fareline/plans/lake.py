@@ -183,17 +183,27 @@ def run_clean_green_trips_to_lake(spark: SparkSession, source_dir: str) -> DataF
 # -- lake to warehouse -------------------------------------------------------------
 
 
+def etl_lake_to_warehouse(spark: SparkSession, uri: str, table: str, path: str) -> DataFrame:
+    """Read trip Parquet from ``uri``, lower-case its names with underscores, append to ``table`` by position.
+
+    The table (files at ``path``) is created on first use; appends never
+    deduplicate, so a rerun adds the rows again.  Returns the appended rows.
+    """
+    renamed, _ = rename_columns(spark.read.parquet(uri), lower_underscore)
+    insert_append(spark, table, renamed, path)
+    return renamed
+
+
 def run_lake_trips_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the green trip Parquet, names lower-cased, to ``trips_dw.green_taxi_lake``; returns the appended rows.
 
     The append is by column position and never deduplicates, so each run
     adds another full copy.
     """
-    lake = read_table(spark, source_dir, "green_trips")
-    renamed, _ = rename_columns(lake, lower_underscore)
     wh = Warehouse.for_input(spark, source_dir)
-    insert_append(spark, wh.qualified("green_taxi_lake"), renamed, wh.path("green_taxi_lake"))
-    return renamed
+    return etl_lake_to_warehouse(
+        spark, table_path(source_dir, "green_trips"), wh.qualified("green_taxi_lake"), wh.path("green_taxi_lake")
+    )
 
 
 # -- consolidate a year ------------------------------------------------------------
@@ -213,6 +223,13 @@ def etl_consolidate_year(spark: SparkSession, paths: list[str], out_path: str) -
     return spark.read.parquet(out_path), profile
 
 
+def etl_consolidate_year_files(spark: SparkSession, template: str, year: int, out_path: str) -> tuple[DataFrame, dict]:
+    """Consolidate the twelve monthly files of ``year`` named by ``template`` (``{year}``, ``{month:02d}``)."""
+    from fareline.sources.files import month_paths
+
+    return etl_consolidate_year(spark, month_paths(template, year, range(1, 13)), out_path)
+
+
 def run_consolidate_green_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consolidate the green trip files into one dataset in the lake and return its rows."""
     out = f"{lake_root(spark, source_dir)}/green_year"
@@ -384,6 +401,13 @@ def etl_impute_numeric(spark: SparkSession, manifest: DataFrame, columns: list[s
     return spark.read.schema(ddl).option("header", True).csv(out_path)
 
 
+def etl_impute_numeric_csv(spark: SparkSession, path: str, columns: list[str], out_path: str) -> DataFrame:
+    """Read a CSV with inferred types, keep ``columns``, fill gaps with upper medians and write CSV."""
+    from fareline.sources.files import scan_csv_inferred
+
+    return etl_impute_numeric(spark, scan_csv_inferred(spark, path), columns, out_path)
+
+
 def run_impute_manifest_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill the manifest's numeric gaps with upper medians and write them as CSV in the lake."""
     out = f"{lake_root(spark, source_dir)}/manifest_filled_csv"

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.casts import parse_timestamp
@@ -154,6 +154,12 @@ def run_stream_peek_batches(spark: SparkSession, source_dir: str, max_files_per_
 # -- windowed counts ----------------------------------------------------------------
 
 
+def tumbling_count(df: DataFrame, time_column: str | Column, key: str, size: str = WINDOW) -> DataFrame:
+    """Rows per tumbling window of ``size`` on ``time_column`` and ``key``; works on streams and batches."""
+    t = F.col(time_column) if isinstance(time_column, str) else time_column
+    return df.groupBy(F.window(t, size).alias("window"), key).count()
+
+
 def stream_window_dropoff_counts(envelopes: DataFrame, watermark: str | None = None) -> DataFrame:
     """Messages per 5-minute window of pickup time and dropoff location.
 

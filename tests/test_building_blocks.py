@@ -197,3 +197,29 @@ def test_command_line_lists_and_runs(spark, small, capsys):
     assert "zero_fare_count" in capsys.readouterr().out
     assert main(["run", "zero_fare_count", "--feeds", small, "--show", "1"]) == 0
     assert "trips" in capsys.readouterr().out
+
+
+def test_generic_aggregates_and_windows(spark):
+    from fareline.operators.aggregates import column_sum, group_measures
+    from fareline.streaming.jobs import tumbling_count
+
+    df = spark.createDataFrame(
+        [("a", 1.0, 2, "2021-01-01 00:04:59"), ("a", 3.0, None, "2021-01-01 00:05:00"), ("b", None, 4, "2021-01-01 00:01:00")],
+        "k string, x double, y bigint, t string",
+    ).withColumn("t", F.col("t").cast("timestamp_ntz"))
+    assert column_sum(df, "x").first()[0] == 4.0
+    m = {r.k: r for r in group_measures(df, ["k"], {"x": "sx"}, {"y": "ay"}, "n").collect()}
+    assert (m["a"].sx, m["a"].n, m["a"].ay, m["b"].sx) == (4.0, 2, 2.0, None)
+    counts = sorted((str(r.window.start), r.k, r["count"]) for r in tumbling_count(df, "t", "k", "5 minutes").collect())
+    assert counts == [("2021-01-01 00:00:00", "a", 1), ("2021-01-01 00:00:00", "b", 1), ("2021-01-01 00:05:00", "a", 1)]
+
+
+def test_impute_from_csv(spark):
+    folder = fresh_dir(spark, "impute-csv")
+    # Made-up manifest rows.
+    _write_csv(folder, "m.csv", "Age,Fare,Name\n1.0,10.0,a\n,20.0,b\n3.0,,c\n4.0,40.0,d\n")
+    out = fresh_dir(spark, "impute-csv-out")
+    from fareline.plans.lake import etl_impute_numeric_csv
+
+    rows = etl_impute_numeric_csv(spark, f"{folder}/m.csv", ["Age", "Fare"], out).collect()
+    assert [(r.Age, r.Fare) for r in rows] == [(1.0, 10.0), (3.0, 20.0), (3.0, 20.0), (4.0, 40.0)]
