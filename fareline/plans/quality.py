@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.casts import parse_timestamp
+from fareline.functions.times import duration_micros
 from fareline.operators.joins import bounded_broadcast
 from fareline.operators.quality import DataTestFailure, check_zero_or_null, missing_flag
 from fareline.plans import warehouse as wh
@@ -223,6 +224,36 @@ def run_unaccepted_payment_types(spark: SparkSession, source_dir: str) -> DataFr
     return unaccepted_payment_types({k: st[k] for k in ("stg_green_tripdata", "stg_yellow_tripdata")})
 
 
+def trip_duration_faults(feeds: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Per feed: rows, and trips whose dropoff is before pickup, equal to it, or more than a day later.
+
+    ``feeds`` maps a feed name to (trips, pickup column, dropoff column).  One
+    pass per feed; durations are zone-free wall-clock differences.
+    """
+    day = 24 * 3600 * 1_000_000
+    out = None
+    for feed, (df, pickup, dropoff) in feeds.items():
+        d = duration_micros(F.col(pickup), F.col(dropoff))
+        counts = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(d < 0).alias("negative_duration"),
+            F.count_if(d == 0).alias("zero_duration"),
+            F.count_if(d > day).alias("over_one_day"),
+        ).select(F.lit(feed).alias("feed"), "rows", "negative_duration", "zero_duration", "over_one_day")
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def run_trip_duration_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration faults of the green and yellow feeds."""
+    return trip_duration_faults(
+        {
+            "green": (read_table(spark, source_dir, "green_trips"), "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+            "yellow": (read_table(spark, source_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+        }
+    )
+
+
 __all__ = [
     "DATA_TESTS",
     "DataTestFailure",

@@ -74,3 +74,18 @@ SELECT model, test, column_name, severity, CAST(failures AS BIGINT) AS failures,
 """
 
 BUILD_WAREHOUSE_SQL = DM_MONTHLY_ZONE_REVENUE_SQL
+
+
+def _faults(feed: str, table: str, pickup: str, dropoff: str) -> str:
+    d = f"(epoch_us({dropoff}) - epoch_us({pickup}))"
+    return (
+        f"SELECT '{feed}' AS feed, count(*) AS rows, count_if({d} < 0) AS negative_duration, "
+        f"count_if({d} = 0) AS zero_duration, count_if({d} > 86400000000) AS over_one_day FROM {table}"
+    )
+
+
+TRIP_DURATION_FAULTS_SQL = (
+    _faults("green", "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
+    + " UNION ALL "
+    + _faults("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+)

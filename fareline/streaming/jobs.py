@@ -113,6 +113,48 @@ def run_stream_land_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_trips_to(trip_topic(spark, source_dir), fresh_dir(spark, "stream-land"))
 
 
+# Lateness buckets: (label, upper bound in hours, exclusive); the last has no bound.
+LATENESS_BUCKETS = [
+    ("before dropoff", 0),
+    ("under 1 hour", 1),
+    ("1 to 6 hours", 6),
+    ("6 to 24 hours", 24),
+    ("1 to 7 days", 168),
+    ("7 days or more", None),
+]
+
+
+def message_lateness(envelopes: DataFrame) -> DataFrame:
+    """Messages per lateness bucket: arrival time minus the trip's dropoff time.
+
+    Messages without a readable dropoff time form the bucket ``unreadable``.
+    The profile shows how long a windowed stream must wait for late trips,
+    that is, what watermark keeps nearly all of them.
+    """
+    landed = landed_trips(envelopes)
+    late = (F.col("arrived_at") - F.col("dropoff_datetime")).cast("decimal(38,6)")
+    bucket = F.when(F.col("dropoff_datetime").isNull() | F.col("arrived_at").isNull(), F.lit("unreadable"))
+    order = F.when(F.col("dropoff_datetime").isNull() | F.col("arrived_at").isNull(), F.lit(len(LATENESS_BUCKETS)))
+    for i, (label, hours) in enumerate(LATENESS_BUCKETS):
+        if hours is None:
+            bucket = bucket.otherwise(F.lit(label))
+            order = order.otherwise(F.lit(i))
+        else:
+            bucket = bucket.when(late < F.lit(hours * 3600), F.lit(label))
+            order = order.when(late < F.lit(hours * 3600), F.lit(i))
+    counted = landed.groupBy(bucket.alias("lateness_bucket"), order.alias("bucket_order")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+    return counted.orderBy("bucket_order").select("lateness_bucket", "messages")
+
+
+def run_message_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lateness profile of the trips topic."""
+    from fareline.sources.files import read_table as _read
+
+    return message_lateness(_read(spark, source_dir, "trip_messages"))
+
+
 # -- inspecting arriving data ---------------------------------------------------
 
 

@@ -82,3 +82,21 @@ SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_dateti
        CASE WHEN CAST(tip_amount AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE tip_amount END AS tip_amount
 FROM green_trips
 """
+
+MESSAGE_LATENESS_SQL = _PARSED + f"""
+, landed AS (
+  SELECT "timestamp" AS arrived_at, {_TS_TEXT.format(c='lpep_dropoff_datetime')} AS dropoff FROM parsed
+),
+timed AS (
+  SELECT CASE
+    WHEN dropoff IS NULL OR arrived_at IS NULL THEN 'unreadable'
+    WHEN epoch_us(arrived_at) - epoch_us(dropoff) < 0 THEN 'before dropoff'
+    WHEN epoch_us(arrived_at) - epoch_us(dropoff) < 3600000000 THEN 'under 1 hour'
+    WHEN epoch_us(arrived_at) - epoch_us(dropoff) < 21600000000 THEN '1 to 6 hours'
+    WHEN epoch_us(arrived_at) - epoch_us(dropoff) < 86400000000 THEN '6 to 24 hours'
+    WHEN epoch_us(arrived_at) - epoch_us(dropoff) < 604800000000 THEN '1 to 7 days'
+    ELSE '7 days or more' END AS lateness_bucket
+  FROM landed
+)
+SELECT lateness_bucket, count(*) AS messages FROM timed GROUP BY 1
+"""

@@ -21,6 +21,7 @@ STREAMS = {
     "stream_route_times": (jobs.run_stream_route_times, ref.STREAM_ROUTE_TIMES_SQL),
     "stream_route_counts": (jobs.run_stream_route_counts, ref.STREAM_ROUTE_COUNTS_SQL),
     "stream_publish_trips": (jobs.run_stream_publish_trips, ref.STREAM_PUBLISH_TRIPS_SQL),
+    "message_lateness": (jobs.run_message_lateness, ref.MESSAGE_LATENESS_SQL),
 }
 
 
@@ -121,3 +122,11 @@ def test_watermarked_counts_match_when_nothing_is_late(spark, small):
     sink = KeyedUpsert(f"{out}/counts", ["window", "DOLocationID"])
     jobs.run_to_end(jobs.stream_window_dropoff_counts(stream, watermark="3650 days"), f"{out}/_checkpoint", "update", sink=sink)
     assert_same_rows(sink.table(spark).collect(), jobs.stream_window_dropoff_counts(msgs).collect())
+
+
+def test_lateness_buckets_cover_every_message(spark, small):
+    got = jobs.run_message_lateness(spark, small).collect()
+    assert sum(r.messages for r in got) == spark.read.parquet(f"{small}/trip_messages.parquet").count()
+    labels = [r.lateness_bucket for r in got]
+    order = [b for b, _ in jobs.LATENESS_BUCKETS] + ["unreadable"]
+    assert labels == [b for b in order if b in labels]
