@@ -42,9 +42,8 @@ def storage_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="fareline-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

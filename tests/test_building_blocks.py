@@ -223,3 +223,21 @@ def test_impute_from_csv(spark):
 
     rows = etl_impute_numeric_csv(spark, f"{folder}/m.csv", ["Age", "Fare"], out).collect()
     assert [(r.Age, r.Fare) for r in rows] == [(1.0, 10.0), (3.0, 20.0), (3.0, 20.0), (4.0, 40.0)]
+
+
+def test_storage_on_a_local_session_without_checkpoint_setting(tmp_path):
+    import subprocess
+    import sys as _sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from fareline.storage import storage_root\n"
+        "a = storage_root(spark); b = storage_root(spark)\n"
+        "print('same' if a == b else 'differ', spark.range(3).checkpoint().count())\n"
+    ) % repo
+    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))
+    out = subprocess.run([_sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert "same 3" in out.stdout, out.stderr[-2000:]
