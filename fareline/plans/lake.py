@@ -68,10 +68,10 @@ def load_trips_to_database(
     counted = trips.observe(obs, F.count(F.lit(1)).alias("rows"))
     if url is not None:
         sink_jdbc(counted, url, table, mode, properties)
-    elif mode == "replace" or not spark.catalog.tableExists(table):
+    elif mode == "replace":
         create_table_as(spark, table, counted, path)
     else:
-        counted.write.insertInto(table)
+        insert_append(spark, table, counted, path)
     rows = int(obs.get["rows"])
     log.info("loaded %d rows into %s", rows, table)
     return trips, rows

@@ -241,3 +241,12 @@ def test_storage_on_a_local_session_without_checkpoint_setting(tmp_path):
     env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))
     out = subprocess.run([_sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert "same 3" in out.stdout, out.stderr[-2000:]
+
+
+def test_append_finds_rows_written_before_the_catalog_knew_the_table(spark):
+    root = fresh_dir(spark, "append-known")
+    a = spark.createDataFrame([(1, "x")], "id bigint, s string")
+    insert_append(spark, "blocks_db.appended", a, f"{root}/t")
+    spark.sql("DROP TABLE blocks_db.appended")  # the files stay, as in a new session
+    insert_append(spark, "blocks_db.appended", a, f"{root}/t")
+    assert spark.table("blocks_db.appended").count() == 2
