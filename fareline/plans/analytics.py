@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.casts import nan_to_null, parse_timestamp
 from fareline.functions.names import snake_case
-from fareline.functions.times import duration_seconds, ntz
+from fareline.functions.times import duration_seconds
 from fareline.operators import aggregates as agg
 from fareline.operators.cleaning import filter_equals_max, filter_trailing, filter_trip_within
 from fareline.operators.joins import bounded_broadcast, join_zone

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from fareline.operators import quality as q
 from fareline.plans import build, quality

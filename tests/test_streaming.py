@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from fareline.sources.files import read_table
 from fareline.storage import fresh_dir
