@@ -89,19 +89,32 @@ def _field(v: Column, name: str, dtype) -> Column:
     return F.when(ok, typed)
 
 
+def _decode_by_field(text: Column) -> Column:
+    """Field-by-field decoding through a parsed JSON value; slower, but a bad field spoils only itself."""
+    v = F.try_parse_json(text)
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    fields = [F.when(is_object, _field(v, f.name, f.dataType)).alias(f.name) for f in TRIP_MESSAGE_SCHEMA.fields]
+    return F.struct(*fields)
+
+
 def decode_trip_message(value: Column) -> Column:
     """The struct of trip fields in a message value.
 
-    The value is parsed once as JSON.  A NULL value, or text that is not a
-    JSON object (say, truncated), gives all-NULL fields; a missing field, a
-    JSON null or a value of the wrong kind (``74.0`` or ``"74"`` for an
-    integer) gives NULL in that field only.  Field names match
-    case-sensitively.
+    A NULL value, or text that is not a JSON object (say, truncated), gives
+    all-NULL fields; a missing field, a JSON null or a number of the wrong
+    kind (``74.0`` or ``"74"`` for an integer) gives NULL in that field
+    only.  Field names match case-sensitively.
+
+    Messages are read with ``from_json``, which is fast but drops the whole
+    record when one field has the wrong kind; only records it leaves empty
+    are decoded again field by field.
     """
-    v = F.try_parse_json(value.cast("string"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    fields = [F.when(is_object, _field(v, f.name, f.dataType)).alias(f.name) for f in TRIP_MESSAGE_SCHEMA.fields]
-    return F.struct(*fields)
+    text = value.cast("string")
+    fast = F.from_json(text, TRIP_MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    empty = fast.isNull()
+    for name in TRIP_FIELDS:
+        empty = empty & fast[name].isNull() if name != TRIP_FIELDS[0] else fast.isNull() | fast[name].isNull()
+    return F.when(empty, _decode_by_field(text)).otherwise(fast)
 
 
 def parse_trip_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -99,8 +99,11 @@ class KeyedUpsert:
             # The merged rows are read from the folders about to be replaced, so they
             # are written to the checkpoint folder first.
             merged = merged.checkpoint()
+        # One task per partition value keeps one file per day; a day of keyed
+        # rows (windows x zones) is small.
         (
-            merged.write.mode("overwrite")
+            merged.repartition(F.col(PART_COLUMN))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART_COLUMN)
             .parquet(self.root)

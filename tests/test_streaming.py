@@ -129,3 +129,23 @@ def test_lateness_buckets_cover_every_message(spark, small):
     labels = [r.lateness_bucket for r in got]
     order = [b for b, _ in jobs.LATENESS_BUCKETS] + ["unreadable"]
     assert labels == [b for b in order if b in labels]
+
+
+def test_wrong_kind_fields_spoil_only_themselves(spark):
+    # Made-up message values with fields of the wrong kind.
+    values = [
+        '{"PULocationID": 74.0, "DOLocationID": 5, "passenger_count": null, "pulocationid": 3, "trip_distance": 2}',
+        '{"PULocationID": "74", "tip_amount": 1.5}',
+        '{"lpep_pickup_datetime": "2021-01-01 00:00:00", "trip_distance": "x", "DOLocationID": 9}',
+        '{"PULocationID": 12345678901234}',
+        "{}",
+    ]
+    df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    rows = [tuple(r) for r in parse_trip_messages(df).collect()]
+    assert rows == [
+        (None, None, None, 5, None, 2.0, None),
+        (None, None, None, None, None, None, 1.5),
+        ("2021-01-01 00:00:00", None, None, 9, None, None, None),
+        (None,) * 7,
+        (None,) * 7,
+    ]
