@@ -53,6 +53,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (never an input or a setting)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def dataset_tag(path: str) -> str:
     """Short stable tag for an input folder, so outputs of different inputs never mix."""
     norm = os.path.normpath(path)

@@ -5,7 +5,9 @@ idempotent: writing the same batch twice leaves the same table.
 
 * ``KeyedUpsert`` keeps one row per key.  Each batch's changed rows replace
   the stored rows with the same key; the merged table is written as the
-  version of that batch id (a ``batch_id=`` folder, replaced on replay).
+  version of that batch id (a ``batch_id=`` folder, replaced on replay),
+  or, for tables partitioned by day, only the touched days are rewritten.
+  Versions this run wrote are deleted once two newer ones exist.
 * ``AppendOnce`` appends rows whose key is not stored yet; a replayed batch
   finds its rows stored and adds nothing.  Keys are (topic partition,
   offset), and the lookup only reads stored rows in the batch's offset
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.storage import path_exists
+from fareline.storage import path_exists, remove_own_output
 
 VERSION_COLUMN = "batch_id"
 
@@ -35,6 +37,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+def _drop_superseded(spark: SparkSession, root: str, written: list[int], batch_id: int) -> None:
+    """Remember the version just written; delete this run's versions older than the previous one.
+
+    The newest two stay, so a reader that listed the table a moment ago
+    still finds its files.  Versions left by earlier runs are not touched.
+    """
+    if batch_id not in written:
+        written.append(batch_id)
+    while len(written) > 2:
+        old = written.pop(0)
+        remove_own_output(spark, f"{root}/{VERSION_COLUMN}={old}")
+
+
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a keyed table, or None before the first batch."""
     if not path_exists(spark, root):
@@ -61,6 +76,7 @@ class KeyedUpsert:
         self.keys = list(keys)
         self.transform = transform
         self.partition_by = partition_by
+        self._written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.transform is not None:
@@ -68,7 +84,7 @@ class KeyedUpsert:
         if self.partition_by is None:
             self._rewrite_version(batch, batch_id)
         else:
-            self._rewrite_partitions(batch)
+            self._rewrite_partitions(batch, batch_id)
 
     def _merge(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
         if current is None:
@@ -77,7 +93,8 @@ class KeyedUpsert:
         return kept.unionByName(batch)
 
     def _rewrite_version(self, batch: DataFrame, batch_id: int) -> None:
-        merged = self._merge(latest_version(batch.sparkSession, self.root), batch)
+        spark = batch.sparkSession
+        merged = self._merge(latest_version(spark, self.root), batch)
         (
             merged.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -85,8 +102,9 @@ class KeyedUpsert:
             .partitionBy(VERSION_COLUMN)
             .parquet(self.root)
         )
+        _drop_superseded(spark, self.root, self._written, batch_id)
 
-    def _rewrite_partitions(self, batch: DataFrame) -> None:
+    def _rewrite_partitions(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn(PART_COLUMN, self.partition_by)
         # Partitions touched by this batch: one value per day it covers.
@@ -95,10 +113,13 @@ class KeyedUpsert:
         if path_exists(spark, self.root):
             current = spark.read.parquet(self.root).where(F.col(PART_COLUMN).isin(touched))
         merged = self._merge(current, tagged)
+        staging = None
         if current is not None:
             # The merged rows are read from the folders about to be replaced, so they
-            # are written to the checkpoint folder first.
-            merged = merged.checkpoint()
+            # are staged first, in a folder of this batch that is removed afterwards.
+            staging = f"{self.root}_staging/batch={batch_id}"
+            merged.write.mode("overwrite").parquet(staging)
+            merged = spark.read.parquet(staging)
         # One task per partition value keeps one file per day; a day of keyed
         # rows (windows x zones) is small.
         (
@@ -108,6 +129,8 @@ class KeyedUpsert:
             .partitionBy(PART_COLUMN)
             .parquet(self.root)
         )
+        if staging is not None:
+            remove_own_output(spark, staging)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
         if self.partition_by is None:
@@ -122,11 +145,13 @@ class Overwrite:
 
     def __init__(self, root: str):
         self.root = root
+        self._written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(VERSION_COLUMN).parquet(self.root)
+        _drop_superseded(batch.sparkSession, self.root, self._written, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
         return latest_version(spark, self.root)

@@ -149,3 +149,20 @@ def test_wrong_kind_fields_spoil_only_themselves(spark):
         (None,) * 7,
         (None,) * 7,
     ]
+
+
+def test_sinks_keep_only_recent_versions(spark, small):
+    import glob as _glob
+
+    yellow = read_table(spark, small, "yellow_trips")
+    folder = fresh_dir(spark, "yellow-versions")
+    yellow.repartition(5).write.parquet(folder)
+    stream = file_stream(spark, folder, yellow.schema, max_files_per_trigger=1)
+    out = fresh_dir(spark, "stream-versions")
+    got = jobs.route_stats_to(stream, read_table(spark, small, "zones"), out, True)
+    versions = _glob.glob(f"{out}/routes/batch_id=*")
+    assert len(versions) == 2
+    from fareline.operators.aggregates import route_time_stats
+
+    assert_same_rows(got.collect(), route_time_stats(yellow, read_table(spark, small, "zones")).collect())
+    assert not _glob.glob(f"{out}/routes_staging/*")
