@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareline.sinks.tables import append_evolving, merge_upsert, read_widened
 from fareline.sources.files import read_table
-from fareline.storage import Warehouse, fresh_dir
+from fareline.storage import Warehouse, fresh_dir, remove_own_output
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +73,18 @@ def people_append_evolving(spark: SparkSession, batches: DataFrame, path: str) -
 
 
 def people_merge_upsert(spark: SparkSession, batches: DataFrame, root: str) -> tuple[DataFrame, str]:
-    """Merge every load into a table keyed by id under ``root``; returns the table and its current folder."""
+    """Merge every load into a table keyed by id under ``root``; returns the table and its current folder.
+
+    Each load's merged table is a new folder; the folder it replaces was
+    written earlier in this same call and is deleted once the new one is
+    complete.
+    """
     current, path = None, None
     for _, frame in split_loads(batches):
+        previous = path
         current, path = merge_upsert(spark, root, current, frame, ["id"])
+        if previous is not None:
+            remove_own_output(spark, previous)
     return _ordered(current), path
 
 
