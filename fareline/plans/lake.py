@@ -2,8 +2,9 @@
 
 Each pipeline is one lazy plan per output.  The checks a load must pass
 (rows loaded, no zero passengers left, renamed columns) are gathered with
-``observe`` while the data is being written, so they cost no extra pass.  Outputs that must read back equal to what was
-returned are returned by reading them back.
+``observe`` while the data is being written, so they cost no extra pass.
+Outputs that must read back equal to what was returned are returned by
+reading them back.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def run_load_trips_to_database(spark: SparkSession, source_dir: str, mode: str =
     trips = raw.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("lpep_pickup_datetime", "lpep_dropoff_datetime")})
     wh = Warehouse.for_input(spark, source_dir, database="trips_db")
     name = wh.qualified("green_taxi_data")
-    _, rows = load_trips_to_database(spark, trips, name, mode, path=wh.path("green_taxi_data"))
+    load_trips_to_database(spark, trips, name, mode, path=wh.path("green_taxi_data"))
     stored = spark.table(name)
     return stored if mode == "replace" else trips
 

@@ -150,9 +150,7 @@ def message_lateness(envelopes: DataFrame) -> DataFrame:
 
 def run_message_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lateness profile of the trips topic."""
-    from fareline.sources.files import read_table as _read
-
-    return message_lateness(_read(spark, source_dir, "trip_messages"))
+    return message_lateness(read_table(spark, source_dir, "trip_messages"))
 
 
 # -- inspecting arriving data ---------------------------------------------------
@@ -243,10 +241,23 @@ def stream_popular_destinations(envelopes: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"))
 
 
+class ShowRanking(Overwrite):
+    """Stores each micro-batch's complete ranking and logs its top rows, like a console sink."""
+
+    def __init__(self, root: str, top: int = 20):
+        super().__init__(root)
+        self.top = top
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        for r in batch.orderBy(F.desc("count")).limit(self.top).collect():
+            log.info("batch %d: %s", batch_id, r.asDict())
+
+
 def run_stream_popular_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-emit the full dropoff ranking on every micro-batch; returns the last ranking."""
     out = fresh_dir(spark, "stream-popular")
-    sink = Overwrite(f"{out}/ranking")
+    sink = ShowRanking(f"{out}/ranking")
     run_to_end(stream_popular_destinations(trip_topic(spark, source_dir)), f"{out}/_checkpoint", "complete", sink=sink)
     return sink.table(spark).select("window", "DOLocationID", "count").orderBy(F.desc("count"), "DOLocationID")
 
