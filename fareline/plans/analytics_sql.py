@@ -5,10 +5,8 @@ allows any of several tied answers, the SQL breaks ties the same way as the
 Spark job (group keys ascending, NULLs last).
 """
 
-# NaN test that DuckDB cannot push into its Parquet scan, whose statistics ignore NaN.
-_IS_NAN = "(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+from fareline.plans.sql_snippets import IS_NAN, TS_TEXT
 
-_TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
 
 TRIP_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM yellow_trips"
 
@@ -66,12 +64,12 @@ WHERE lpep_pickup_datetime >= TIMESTAMP '2021-01-15 00:00:00'
 
 LONGEST_DISTANCE_DAYS_SQL = f"""
 SELECT DISTINCT CAST(lpep_pickup_datetime AS DATE) AS pickup_date FROM green_trips
-WHERE trip_distance = (SELECT max(trip_distance) FROM green_trips WHERE NOT {_IS_NAN.format(c='trip_distance')})
+WHERE trip_distance = (SELECT max(trip_distance) FROM green_trips WHERE NOT {IS_NAN.format(c='trip_distance')})
 """
 
 LONGEST_DISTANCE_DAY_SQL = f"""
 SELECT pickup_date FROM (
-  SELECT CASE WHEN {_IS_NAN.format(c='trip_distance')} THEN NULL ELSE trip_distance END AS dist,
+  SELECT CASE WHEN {IS_NAN.format(c='trip_distance')} THEN NULL ELSE trip_distance END AS dist,
          CAST(lpep_pickup_datetime AS DATE) AS pickup_date
   FROM green_trips
 ) WHERE dist IS NOT NULL
@@ -96,7 +94,7 @@ WITH t AS (
     AND PULocationID IN (SELECT LocationID FROM zones WHERE Zone = (SELECT Zone FROM zones WHERE LocationID = 161))
 )
 SELECT d.Zone AS dropoff_zone,
-       max(CASE WHEN {_IS_NAN.format(c='t.tip_amount')} THEN NULL ELSE t.tip_amount END) AS largest_tip_amount
+       max(CASE WHEN {IS_NAN.format(c='t.tip_amount')} THEN NULL ELSE t.tip_amount END) AS largest_tip_amount
 FROM t LEFT JOIN zones d ON t.DOLocationID = d.LocationID
 GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS LAST LIMIT 1
 """
@@ -105,12 +103,12 @@ ZERO_FARE_COUNT_SQL = "SELECT count(*) AS trips FROM green_trips WHERE fare_amou
 
 FHV_PICKUPS_ON_DAY_SQL = f"""
 SELECT count(*) AS trips FROM fhv_trips
-WHERE CAST({_TS_TEXT.format(c='pickup_datetime')} AS DATE) = DATE '2021-01-15'
+WHERE CAST({TS_TEXT.format(c='pickup_datetime')} AS DATE) = DATE '2021-01-15'
 """
 
 LONGEST_FHV_TRIP_HOURS_SQL = f"""
 SELECT max(date_diff('second', p, d)) / 3600.0 AS longest_trip_in_hours
-FROM (SELECT {_TS_TEXT.format(c='pickup_datetime')} AS p, {_TS_TEXT.format(c='dropOff_datetime')} AS d FROM fhv_trips)
+FROM (SELECT {TS_TEXT.format(c='pickup_datetime')} AS p, {TS_TEXT.format(c='dropOff_datetime')} AS d FROM fhv_trips)
 """
 
 LEAST_FREQUENT_PICKUP_ZONE_SQL = """

@@ -1,9 +1,7 @@
 """DuckDB statements stating what the tests expect of the load pipelines and table layouts."""
 
-_IS_NAN = "(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
-_TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
-_STRICT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
-_LENIENT = "TRY_CAST(round(TRY_CAST({c} AS DOUBLE)) AS BIGINT)"
+from fareline.plans.sql_snippets import IS_NAN, LENIENT_INT, STRICT_INT, TS_TEXT
+
 
 _GREEN_SNAKE = """
   VendorID AS vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
@@ -16,7 +14,7 @@ LOAD_TRIPS_TO_DATABASE_SQL = "SELECT * FROM green_trips"
 CLEAN_GREEN_TRIPS_TO_LAKE_SQL = f"""
 SELECT {_GREEN_SNAKE}, CAST(lpep_pickup_datetime AS DATE) AS lpep_pickup_date
 FROM green_trips
-WHERE passenger_count > 0 AND trip_distance > 0 AND NOT {_IS_NAN.format(c='trip_distance')}
+WHERE passenger_count > 0 AND trip_distance > 0 AND NOT {IS_NAN.format(c='trip_distance')}
 """
 
 LAKE_TRIPS_TO_WAREHOUSE_SQL = """
@@ -37,10 +35,10 @@ UNION ALL SELECT 'fhv_tripdata', count(*) FROM fhv_trips
 
 FHV_EVEN_FILE_EXPORT_SQL = f"""
 SELECT dispatching_base_num,
-  {_TS_TEXT.format(c='pickup_datetime')} AS pickup_datetime,
-  {_TS_TEXT.format(c='dropOff_datetime')} AS dropoff_datetime,
-  CAST({_STRICT.format(c='PUlocationID')} AS INTEGER) AS PULocationID,
-  CAST({_STRICT.format(c='DOlocationID')} AS INTEGER) AS DOLocationID,
+  {TS_TEXT.format(c='pickup_datetime')} AS pickup_datetime,
+  {TS_TEXT.format(c='dropOff_datetime')} AS dropoff_datetime,
+  CAST({STRICT_INT.format(c='PUlocationID')} AS INTEGER) AS PULocationID,
+  CAST({STRICT_INT.format(c='DOlocationID')} AS INTEGER) AS DOLocationID,
   SR_Flag, Affiliated_base_number
 FROM fhv_trips
 """
@@ -61,12 +59,12 @@ ORDER BY PULocationID
 
 
 def _median(c: str) -> str:
-    vals = f"list_sort(list({c}) FILTER (WHERE {c} IS NOT NULL AND NOT {_IS_NAN.format(c=c)}))"
+    vals = f"list_sort(list({c}) FILTER (WHERE {c} IS NOT NULL AND NOT {IS_NAN.format(c=c)}))"
     return f"(SELECT {vals}[CAST(floor(len({vals}) / 2) AS BIGINT) + 1] FROM passenger_manifest)"
 
 
 def _fill(c: str, kind: str) -> str:
-    missing = f"({c} IS NULL OR {_IS_NAN.format(c=c)})"
+    missing = f"({c} IS NULL OR {IS_NAN.format(c=c)})"
     return f"CASE WHEN {missing} THEN CAST({_median(c)} AS {kind}) ELSE {c} END AS {c}"
 
 

@@ -1,5 +1,6 @@
 """DuckDB statements stating what the tests expect of the data-quality jobs."""
 
+from fareline.plans.sql_snippets import TS_TEXT
 from fareline.plans.warehouse_sql import (
     DM_MONTHLY_ZONE_REVENUE_SQL,
     STG_FHV_TRIPDATA_SQL,
@@ -7,7 +8,6 @@ from fareline.plans.warehouse_sql import (
     STG_YELLOW_TRIPDATA_SQL,
 )
 
-_TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
 
 ZERO_OR_NULL_TRIP_COUNTS_SQL = """
 SELECT count_if(passenger_count = 0) AS zero_passenger_count,
@@ -18,7 +18,7 @@ FROM green_trips
 """
 
 DUPLICATE_TRIP_IDS_SQL = f"""
-SELECT dispatching_base_num, {_TS_TEXT.format(c='pickup_datetime')} AS pickup_datetime, count(*) AS rows
+SELECT dispatching_base_num, {TS_TEXT.format(c='pickup_datetime')} AS pickup_datetime, count(*) AS rows
 FROM fhv_trips GROUP BY 1, 2 HAVING count(*) > 1
 """
 

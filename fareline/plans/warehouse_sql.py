@@ -7,14 +7,9 @@ deduplication are broken the same way as in the Spark models: by all other
 columns in file order, ascending, NULLs last.
 """
 
-_NULL = "'_fareline_null_'"
+from fareline.plans.sql_snippets import LENIENT_INT, MONEY, STRICT_INT, TS_TEXT
 
-# Integer text only: DuckDB would otherwise read '1.0' as 1.
-_STRICT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
-_LENIENT = "TRY_CAST(round(TRY_CAST({c} AS DOUBLE)) AS BIGINT)"
-# NaN is tested through its text, which DuckDB cannot push into a Parquet scan whose statistics ignore NaN.
-_MONEY = "TRY_CAST(CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END AS DECIMAL(38,9))"
-_TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+_NULL = "'_fareline_null_'"
 
 
 def _key(a: str, ts: str) -> str:
@@ -60,9 +55,9 @@ SELECT
   PULocationID AS pickup_locationid, DOLocationID AS dropoff_locationid,
   lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
   store_and_fwd_flag, passenger_count,
-  {_MONEY.format(c='trip_distance')} AS trip_distance,
+  {MONEY.format(c='trip_distance')} AS trip_distance,
   trip_type,
-  {', '.join(_MONEY.format(c=a) + ' AS ' + a for a in _AMOUNTS)},
+  {', '.join(MONEY.format(c=a) + ' AS ' + a for a in _AMOUNTS)},
   coalesce(payment_type, 0) AS payment_type,
   {_payment('payment_type')} AS payment_type_description
 FROM ranked WHERE rn = 1
@@ -75,28 +70,28 @@ WITH ranked AS (
 )
 SELECT
   {_key('VendorID', 'tpep_pickup_datetime')} AS tripid,
-  {_STRICT.format(c='VendorID')} AS vendorid,
-  {_STRICT.format(c='RatecodeID')} AS ratecodeid,
+  {STRICT_INT.format(c='VendorID')} AS vendorid,
+  {STRICT_INT.format(c='RatecodeID')} AS ratecodeid,
   PULocationID AS pickup_locationid, DOLocationID AS dropoff_locationid,
   tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
   store_and_fwd_flag,
-  {_STRICT.format(c='passenger_count')} AS passenger_count,
-  {_MONEY.format(c='trip_distance')} AS trip_distance,
+  {STRICT_INT.format(c='passenger_count')} AS passenger_count,
+  {MONEY.format(c='trip_distance')} AS trip_distance,
   CAST(1 AS BIGINT) AS trip_type,
-  {', '.join((('CAST(0 AS DECIMAL(38,9))') if a == 'ehail_fee' else _MONEY.format(c=a)) + ' AS ' + a for a in _AMOUNTS)},
-  coalesce({_STRICT.format(c='payment_type')}, 0) AS payment_type,
-  {_payment(_LENIENT.format(c='payment_type'))} AS payment_type_description
+  {', '.join((('CAST(0 AS DECIMAL(38,9))') if a == 'ehail_fee' else MONEY.format(c=a)) + ' AS ' + a for a in _AMOUNTS)},
+  coalesce({STRICT_INT.format(c='payment_type')}, 0) AS payment_type,
+  {_payment(LENIENT_INT.format(c='payment_type'))} AS payment_type_description
 FROM ranked WHERE rn = 1
 """
 
 STG_FHV_TRIPDATA_SQL = f"""
 SELECT
-  {_key('dispatching_base_num', _TS_TEXT.format(c='pickup_datetime'))} AS tripid,
+  {_key('dispatching_base_num', TS_TEXT.format(c='pickup_datetime'))} AS tripid,
   dispatching_base_num,
-  {_LENIENT.format(c='PUlocationID')} AS pickup_locationid,
-  {_LENIENT.format(c='DOlocationID')} AS dropoff_locationid,
-  {_TS_TEXT.format(c='pickup_datetime')} AS pickup_datetime,
-  {_TS_TEXT.format(c='dropOff_datetime')} AS dropoff_datetime,
+  {LENIENT_INT.format(c='PUlocationID')} AS pickup_locationid,
+  {LENIENT_INT.format(c='DOlocationID')} AS dropoff_locationid,
+  {TS_TEXT.format(c='pickup_datetime')} AS pickup_datetime,
+  {TS_TEXT.format(c='dropOff_datetime')} AS dropoff_datetime,
   SR_Flag AS sr_flag,
   Affiliated_base_number AS affiliated_base_number
 FROM fhv_trips

@@ -4,9 +4,9 @@ A stream's final result over a whole topic or feed equals a batch query
 over the same rows, which is what these statements compute.
 """
 
-from fareline.plans.analytics_sql import ROUTE_TIME_STATS_SQL
+from fareline.plans.sql_snippets import TS_TEXT
 
-_TS_TEXT = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+from fareline.plans.analytics_sql import ROUTE_TIME_STATS_SQL
 
 
 def _text(f: str) -> str:
@@ -43,14 +43,14 @@ FROM parsed
 
 STREAM_LAND_TRIPS_SQL = _PARSED + f"""
 SELECT DISTINCT "partition", "offset", "timestamp" AS arrived_at,
-  {_TS_TEXT.format(c='lpep_pickup_datetime')} AS pickup_datetime,
-  {_TS_TEXT.format(c='lpep_dropoff_datetime')} AS dropoff_datetime,
+  {TS_TEXT.format(c='lpep_pickup_datetime')} AS pickup_datetime,
+  {TS_TEXT.format(c='lpep_dropoff_datetime')} AS dropoff_datetime,
   PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount
 FROM parsed
 """
 
 STREAM_WINDOW_DROPOFF_COUNTS_SQL = _PARSED + f"""
-, timed AS (SELECT {_TS_TEXT.format(c='lpep_pickup_datetime')} AS t, DOLocationID FROM parsed)
+, timed AS (SELECT {TS_TEXT.format(c='lpep_pickup_datetime')} AS t, DOLocationID FROM parsed)
 SELECT struct_pack("start" := time_bucket(INTERVAL 5 MINUTE, t), "end" := time_bucket(INTERVAL 5 MINUTE, t) + INTERVAL 5 MINUTE) AS "window",
        DOLocationID, count(*) AS "count"
 FROM timed WHERE t IS NOT NULL
@@ -85,7 +85,7 @@ FROM green_trips
 
 MESSAGE_LATENESS_SQL = _PARSED + f"""
 , landed AS (
-  SELECT "timestamp" AS arrived_at, {_TS_TEXT.format(c='lpep_dropoff_datetime')} AS dropoff FROM parsed
+  SELECT "timestamp" AS arrived_at, {TS_TEXT.format(c='lpep_dropoff_datetime')} AS dropoff FROM parsed
 ),
 timed AS (
   SELECT CASE
