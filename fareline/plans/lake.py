@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from fareline.functions.casts import lenient_int, parse_timestamp, strict_int
 from fareline.functions.names import lower_underscore, snake_case
-from fareline.operators.aggregates import column_min_max, count_rows_from_footers, distinct_values
+from fareline.operators.aggregates import count_rows_from_footers, distinct_values
 from fareline.operators.cleaning import filter_pickup_dates, filter_valid_trips, positive
 from fareline.operators.medians import impute_median
 from fareline.operators.quality import DataTestFailure, require_not_empty
@@ -218,9 +218,18 @@ def etl_consolidate_year(spark: SparkSession, paths: list[str], out_path: str) -
     months = scan_parquet_months(spark, paths)
     require_not_empty(months, "year load")
     renamed, _ = rename_columns(months, snake_case)
-    profile = column_min_max(renamed, {"lpep_pickup_datetime": "pickup", "lpep_dropoff_datetime": "dropoff"}).first().asDict()
+    # The timestamp profile is gathered while the dataset is written: no extra pass.
+    obs = Observation("year_profile")
+    watched = renamed.observe(
+        obs,
+        F.min("lpep_pickup_datetime").alias("min_pickup"),
+        F.max("lpep_pickup_datetime").alias("max_pickup"),
+        F.min("lpep_dropoff_datetime").alias("min_dropoff"),
+        F.max("lpep_dropoff_datetime").alias("max_dropoff"),
+    )
+    sink_parquet_micros(watched, out_path)
+    profile = dict(obs.get)
     log.info("timestamp profile: %s", profile)
-    sink_parquet_micros(renamed, out_path)
     return spark.read.parquet(out_path), profile
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.dedup import first_per_key
-from fareline.storage import path_exists
+from fareline.storage import path_exists, remove_own_output
 
 # Conformed names for raw trip columns exported under other names.
 CONFORMED_NAMES = {
@@ -99,9 +99,9 @@ def merge_upsert(
     any_null = F.lit(False)
     for k in key:
         any_null = any_null | F.col(k).isNull()
-    if updates.where(any_null).limit(1).count():
-        raise ValueError(f"merge keys {list(key)} must not be NULL")
-    incoming = first_per_key(updates, list(key))
+    # NULL keys are counted while the merge is written, so the check costs no extra pass.
+    check = Observation(f"merge_keys_{uuid.uuid4().hex[:8]}")
+    incoming = first_per_key(updates.observe(check, F.count_if(any_null).alias("null_keys")), list(key))
     if current is None:
         merged = incoming
     else:
@@ -109,6 +109,9 @@ def merge_upsert(
         merged = kept.unionByName(incoming, allowMissingColumns=True)
     path = f"{table_root}/v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(path)
+    if check.get["null_keys"]:
+        remove_own_output(spark, path)
+        raise ValueError(f"merge keys {list(key)} must not be NULL")
     return spark.read.parquet(path), path
 
 

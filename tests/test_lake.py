@@ -114,3 +114,11 @@ def test_csv_file_to_catalog_table(spark, small):
     stored = spark.table("trips_db.green_from_csv")
     assert rows == stored.count() == read_table(spark, small, "green_trips").count()
     assert dict(stored.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
+
+
+def test_year_profile_is_observed_during_the_write(spark, small):
+    stored, profile = lake.etl_consolidate_year(spark, [f"{small}/green_trips.parquet"], fresh_dir(spark, "year"))
+    raw = read_table(spark, small, "green_trips")
+    r = raw.agg(F.min("lpep_pickup_datetime"), F.max("lpep_pickup_datetime"), F.min("lpep_dropoff_datetime"), F.max("lpep_dropoff_datetime")).first()
+    assert (profile["min_pickup"], profile["max_pickup"], profile["min_dropoff"], profile["max_dropoff"]) == tuple(r)
+    assert stored.count() == raw.count()
