@@ -13,9 +13,13 @@ def sink_parquet(df: DataFrame, path: str, single_file: bool = False, mode: str
     out.write.mode(mode).parquet(path)
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header row."""
-    df.write.mode(mode).option("header", True).csv(path)
+def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False, compression: str | None = None) -> None:
+    """Write CSV with a header row; ``single_file`` (small outputs only) funnels the rows through one task."""
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode(mode).option("header", True)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.csv(path)
 
 
 def sink_repartitioned(df: DataFrame, path: str, n: int = 6) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -249,3 +250,16 @@ def test_append_finds_rows_written_before_the_catalog_knew_the_table(spark):
     spark.sql("DROP TABLE blocks_db.appended")  # the files stay, as in a new session
     insert_append(spark, "blocks_db.appended", a, f"{root}/t")
     assert spark.table("blocks_db.appended").count() == 2
+
+
+def test_gzip_csv_round_trip(spark, small):
+    from fareline.sinks.files import sink_csv
+
+    trips = spark.read.parquet(f"{small}/green_trips.parquet")
+    out = fresh_dir(spark, "gzip-csv")
+    sink_csv(trips, out, single_file=True, compression="gzip")
+    files = glob.glob(f"{out}/*.csv.gz")
+    assert len(files) == 1
+    back = scan_csv_inferred(spark, files[0], ["lpep_pickup_datetime", "lpep_dropoff_datetime"])
+    assert back.count() == trips.count()
+    assert dict(back.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
