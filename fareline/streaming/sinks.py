@@ -50,6 +50,10 @@ def _drop_superseded(spark: SparkSession, root: str, written: list[int], batch_i
         remove_own_output(spark, f"{root}/{VERSION_COLUMN}={old}")
 
 
+def _version_exists(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{root}/{VERSION_COLUMN}={batch_id}")
+
+
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a keyed table, or None before the first batch."""
     if not path_exists(spark, root):
@@ -94,6 +98,10 @@ class KeyedUpsert:
 
     def _rewrite_version(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if _version_exists(spark, self.root, batch_id):
+            # A version folder appears only when its write commits: this batch is already applied.
+            _drop_superseded(spark, self.root, self._written, batch_id)
+            return
         merged = self._merge(latest_version(spark, self.root), batch)
         (
             merged.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
@@ -148,6 +156,9 @@ class Overwrite:
         self._written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if _version_exists(batch.sparkSession, self.root, batch_id):
+            _drop_superseded(batch.sparkSession, self.root, self._written, batch_id)
+            return
         batch.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(VERSION_COLUMN).parquet(self.root)

@@ -166,3 +166,16 @@ def test_sinks_keep_only_recent_versions(spark, small):
 
     assert_same_rows(got.collect(), route_time_stats(yellow, read_table(spark, small, "zones")).collect())
     assert not _glob.glob(f"{out}/routes_staging/*")
+
+
+def test_replayed_batch_changes_nothing(spark, small):
+    from fareline.streaming.sinks import KeyedUpsert
+
+    root = fresh_dir(spark, "replay")
+    sink = KeyedUpsert(root, ["k"])
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
+    sink(first, 0)
+    second = spark.createDataFrame([(2, 25), (3, 30)], "k bigint, v bigint")
+    sink(second, 1)
+    sink(second, 1)  # replay after a failure
+    assert sorted(tuple(r) for r in sink.table(spark).collect()) == [(1, 10), (2, 25), (3, 30)]
