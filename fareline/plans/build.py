@@ -13,10 +13,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.plans import warehouse as wh
-from fareline.plans.quality import ERROR, data_tests
+from fareline.plans.quality import data_tests, report_failures
 from fareline.sources.files import read_table
 from fareline.storage import Warehouse, storage_root
 
@@ -64,10 +63,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, is_test_run: bool = Fa
         "dm_monthly_zone_revenue": revenue,
     }
     tests = store.save_table(data_tests(models, seed.withColumnRenamed("locationid", "LocationID")), "data_test_results")
-    failing = tests.where(~F.col("passed")).collect()
-    for r in failing:
-        log.warning("data test %s.%s(%s) [%s]: %d failing rows", r.model, r.test, r.column_name, r.severity, r.failures)
-    failed = any(r.severity == ERROR for r in failing)
+    failed = report_failures(tests)
     if failed:
         log.error("warehouse build failed its error-level data tests; tables are kept")
     return BuildResult(revenue, rides, tests, failed)

@@ -20,6 +20,7 @@ from fareline.operators.joins import bounded_broadcast
 from fareline.operators.quality import DataTestFailure, check_zero_or_null, missing_flag
 from fareline.plans import warehouse as wh
 from fareline.sources.files import read_table
+from fareline.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -131,13 +132,32 @@ def raise_on_errors(results: DataFrame) -> None:
         )
 
 
+def report_failures(results: DataFrame) -> bool:
+    """Log failing tests by severity; True when an error-level test failed (the run is failed)."""
+    failing = results.where(~F.col("passed")).collect()
+    for r in failing:
+        log.warning("data test %s.%s(%s) [%s]: %d failing rows", r.model, r.test, r.column_name, r.severity, r.failures)
+    failed = any(r.severity == ERROR for r in failing)
+    if failed:
+        log.error("error-level data tests failed; the run is marked failed")
+    return failed
+
+
 def run_warehouse_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twelve declared tests over models built from the raw feeds in ``source_dir``."""
+    """The twelve declared tests over models built from the raw feeds in ``source_dir``.
+
+    Results are stored once (table ``data_test_results``), failures are
+    logged by severity, and an error-level failure marks the run failed.
+    """
     st = wh.staged_feeds(spark, source_dir)
     zones = read_table(spark, source_dir, "zones")
     dim = wh.dim_zones(wh.load_zone_seed(zones))
     mart = wh.dm_monthly_zone_revenue(wh.fact_trips(st["stg_green_tripdata"], st["stg_yellow_tripdata"], dim))
-    return data_tests({**st, "dm_monthly_zone_revenue": mart}, zones)
+    results = Warehouse.for_input(spark, source_dir).save_table(
+        data_tests({**st, "dm_monthly_zone_revenue": mart}, zones), "data_test_results"
+    )
+    report_failures(results)
+    return results
 
 
 # -- quality questions over the raw feeds -------------------------------------
