@@ -263,3 +263,11 @@ def test_gzip_csv_round_trip(spark, small):
     back = scan_csv_inferred(spark, files[0], ["lpep_pickup_datetime", "lpep_dropoff_datetime"])
     assert back.count() == trips.count()
     assert dict(back.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
+
+
+def test_jdbc_sink_rejects_unknown_modes(spark):
+    from fareline.sinks.jdbc import sink_jdbc
+
+    df = spark.createDataFrame([(1,)], "id bigint")
+    with pytest.raises(ValueError):
+        sink_jdbc(df, "jdbc:unused://nowhere", "t", if_exists="upsert")
