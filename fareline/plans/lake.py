@@ -169,7 +169,7 @@ def etl_clean_trips(
     distinct_values(stored, "vendor_id").write.mode("overwrite").parquet(report.vendor_ids_path)
     report.vendor_ids = spark.read.parquet(report.vendor_ids_path).count()
     if partitioned:
-        sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date", spread_by=["lpep_pickup_datetime"])
+        sink_partitioned(stored, f"{out_dir}/by_date", "lpep_pickup_date")
     log.info("clean load: %s", report)
     return stored, report
 
@@ -334,7 +334,7 @@ def run_fhv_even_file_export(spark: SparkSession, source_dir: str, files: int =
 def partition_cluster_trips(trips: DataFrame, path: str) -> None:
     """Store trips partitioned by pickup date, ordered by pickup location inside each date."""
     dated = trips.withColumn("lpep_pickup_date", F.to_date("lpep_pickup_datetime"))
-    sink_partitioned(dated, path, "lpep_pickup_date", cluster_by=["PULocationID"], spread_by=["lpep_pickup_datetime"])
+    sink_partitioned(dated, path, "lpep_pickup_date", cluster_by=["PULocationID", "lpep_pickup_datetime"])
 
 
 def _register_partitioned(spark: SparkSession, name: str, path: str) -> None:

@@ -36,19 +36,18 @@ def sink_partitioned(
     path: str,
     partition_column: str,
     cluster_by: list[str] | None = None,
-    spread_by: list[str] | None = None,
 ) -> None:
     """Write one folder per value of ``partition_column``, replacing only the folders written.
 
-    Rows are range-partitioned on the partition column, the clustering
-    columns and the finer ``spread_by`` columns, so a date (or a date and
-    location) holding a large share of the rows is split over several
-    tasks instead of landing in one.  Each task writes few files, sorted
-    by the clustering columns, so Parquet statistics can skip row groups.
+    Rows are rebalanced on the partition column: AQE sizes the shuffle
+    partitions near its advisory size, merging small ones and splitting any
+    that is too large by size alone, so a date holding a third of the rows,
+    even a third made of identical copies, is written by many tasks.  Each
+    task sorts by the partition and clustering columns, so its file for a
+    date is ordered by them and Parquet statistics can skip row groups.
     """
     keys = [partition_column, *(cluster_by or [])]
-    ranged = keys + list(spread_by or [])
-    laid_out = df.repartitionByRange(*ranged).sortWithinPartitions(*ranged)
+    laid_out = df.hint("rebalance", partition_column).sortWithinPartitions(*keys)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -28,12 +28,12 @@ def _trips(spark, n=9000):
 def test_hot_date_is_split_across_tasks(spark):
     trips = _trips(spark).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
     out = fresh_dir(spark, "skew-partitioned")
-    # At this size AQE would rightly merge every range into one task; keep the ranges to see the split.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    # A small advisory size makes this small test data count as skewed, as a large date would at scale.
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, "16k")
     try:
-        sink_partitioned(trips, out, "pickup_date", cluster_by=["PULocationID"], spread_by=["tpep_pickup_datetime"])
+        sink_partitioned(trips, out, "pickup_date", cluster_by=["PULocationID"])
     finally:
         spark.conf.set(key, before)
     hot_files = glob.glob(f"{out}/pickup_date=2021-01-15/*.parquet")
@@ -41,6 +41,23 @@ def test_hot_date_is_split_across_tasks(spark):
     assert spark.read.parquet(out).count() == 9000
 
 
+def test_hot_block_of_copies_is_split_across_tasks(spark):
+    copies = spark.range(400000).select(
+        F.lit("2021-01-15").cast("date").alias("pickup_date"), F.lit(161).alias("PULocationID"), F.lit("same").alias("payload")
+    )
+    out = fresh_dir(spark, "skew-copies")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    # Identical rows compress to little in the shuffle; a tiny advisory size still marks the block oversized.
+    spark.conf.set(key, "1k")
+    try:
+        sink_partitioned(copies, out, "pickup_date", cluster_by=["PULocationID"])
+    finally:
+        spark.conf.set(key, before)
+    assert len(glob.glob(f"{out}/pickup_date=2021-01-15/*.parquet")) > 1
+    assert spark.read.parquet(out).count() == 400000
+
+
 def test_hot_duplicate_key_keeps_one_row(spark):
     # A third of the rows repeat one key with differing values.
     df = spark.range(9000).select(
