@@ -27,7 +27,7 @@ from fareline.sinks.files import sink_csv, sink_parquet, sink_parquet_micros, si
 from fareline.sinks.jdbc import sink_jdbc
 from fareline.sinks.tables import conform_trip_columns, create_table_as, external_table, insert_append
 from fareline.sources.files import read_table, rows_per_file, table_path
-from fareline.storage import Warehouse, dataset_tag, fresh_dir, storage_root
+from fareline.storage import Warehouse, dataset_tag, fresh_dir, path_exists, storage_root
 
 log = logging.getLogger(__name__)
 
@@ -345,13 +345,13 @@ def _register_partitioned(spark: SparkSession, name: str, path: str) -> None:
 
 
 def partitioned_trips_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The date-partitioned green trip table, stored on first use."""
+    """The date-partitioned green trip table of ``source_dir``, stored on first use."""
     wh = Warehouse.for_input(spark, source_dir)
     name = wh.qualified("green_trips_partitioned")
-    if not spark.catalog.tableExists(name):
-        path = wh.path("green_trips_partitioned")
+    path = wh.path("green_trips_partitioned")
+    if not path_exists(spark, path):
         partition_cluster_trips(read_table(spark, source_dir, "green_trips"), path)
-        _register_partitioned(spark, name, path)
+    _register_partitioned(spark, name, path)
     return spark.table(name)
 
 

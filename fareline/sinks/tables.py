@@ -41,16 +41,17 @@ def create_table_as(spark: SparkSession, name: str, df: DataFrame, path: str) ->
 
 
 def insert_append(spark: SparkSession, name: str, df: DataFrame, path: str) -> None:
-    """Append ``df`` to table ``name`` matching columns by position; create the table on first use.
+    """Append ``df`` to table ``name`` (files at ``path``) matching columns by position.
 
-    A table whose files exist at ``path`` but which this session's catalog
-    does not know yet is registered over them first, so earlier rows stay.
+    The catalog entry is pointed at ``path`` first, so rows written earlier,
+    by this or another session, stay, and an entry left pointing elsewhere
+    is never appended to.  The table is created on first use.
     """
-    if not table_exists(spark, name) and path_exists(spark, path):
-        if "." in name:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if path_exists(spark, path):
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    if table_exists(spark, name):
         df.write.insertInto(name)
     else:
         create_table_as(spark, name, df, path)

@@ -122,3 +122,17 @@ def test_year_profile_is_observed_during_the_write(spark, small):
     r = raw.agg(F.min("lpep_pickup_datetime"), F.max("lpep_pickup_datetime"), F.min("lpep_dropoff_datetime"), F.max("lpep_dropoff_datetime")).first()
     assert (profile["min_pickup"], profile["max_pickup"], profile["min_dropoff"], profile["max_dropoff"]) == tuple(r)
     assert stored.count() == raw.count()
+
+
+def test_tables_of_different_feed_folders_stay_apart(spark, small, medium):
+    lake.run_lake_trips_to_warehouse(spark, small)
+    lake.run_lake_trips_to_warehouse(spark, medium)
+    medium_rows = spark.table("trips_dw.green_taxi_lake").count()
+    lake.run_lake_trips_to_warehouse(spark, small)
+    small_rows = spark.table("trips_dw.green_taxi_lake").count()
+    n_small = read_table(spark, small, "green_trips").count()
+    n_medium = read_table(spark, medium, "green_trips").count()
+    assert medium_rows % n_medium == 0 and small_rows % n_small == 0
+    got = lake.run_pickup_locations_between(spark, medium).count()
+    lake.run_pickup_locations_between(spark, small)
+    assert lake.run_pickup_locations_between(spark, medium).count() == got
