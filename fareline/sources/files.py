@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def rows_per_file(df: DataFrame) -> DataFrame:
     """Rows read from each input file, to report a load; reads no data columns."""
-    return df.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def scan_csv_inferred(spark: SparkSession, path: str | list[str], datetime_fields: Iterable[str] = ()) -> DataFrame:
