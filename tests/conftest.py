@@ -54,7 +54,7 @@ def odd(data_dir) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="fareline-test-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("fareline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
