@@ -99,8 +99,8 @@ class KeyedUpsert:
     def _rewrite_version(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _version_exists(spark, self.root, batch_id):
-            # A version folder appears only when its write commits: this batch is already applied.
-            _drop_superseded(spark, self.root, self._written, batch_id)
+            # A version folder appears only when its write commits: this batch is already
+            # applied, possibly by an earlier run, so it is left alone.
             return
         merged = self._merge(latest_version(spark, self.root), batch)
         (
@@ -157,7 +157,6 @@ class Overwrite:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if _version_exists(batch.sparkSession, self.root, batch_id):
-            _drop_superseded(batch.sparkSession, self.root, self._written, batch_id)
             return
         batch.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
