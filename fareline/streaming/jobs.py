@@ -34,19 +34,33 @@ WINDOW = "5 minutes"
 ROUTE_KEYS = ["pickup_zone", "dropoff_zone"]
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, output_mode: str = "append", sink=None, path: str | None = None) -> None:
-    """Run a streaming query over all available input, then stop.
+def run_to_end(
+    stream: DataFrame,
+    checkpoint: str,
+    output_mode: str = "append",
+    sink=None,
+    path: str | None = None,
+    trigger: dict | None = None,
+):
+    """Run a streaming query; by default over all available input, then stop.
 
     ``sink`` is a ``foreachBatch`` function; without one the rows go to a
     Parquet file sink at ``path``, whose commit log makes it exactly-once.
+    ``trigger`` takes ``writeStream.trigger`` arguments; with a continuing
+    trigger such as ``{"processingTime": "1 minute"}`` the running query is
+    returned instead of waited for.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink is not None:
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", path)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    settings = trigger or {"availableNow": True}
+    query = writer.trigger(**settings).start()
+    if settings.get("availableNow") or settings.get("once"):
+        query.awaitTermination()
+        return None
+    return query
 
 
 # -- parsing and landing -------------------------------------------------------

@@ -179,3 +179,14 @@ def test_replayed_batch_changes_nothing(spark, small):
     sink(second, 1)
     sink(second, 1)  # replay after a failure
     assert sorted(tuple(r) for r in sink.table(spark).collect()) == [(1, 10), (2, 25), (3, 30)]
+
+
+def test_continuing_trigger_returns_the_running_query(spark, small):
+    out = fresh_dir(spark, "stream-continuing")
+    stream = jobs.trip_topic(spark, small)
+    query = jobs.run_to_end(jobs.stream_parse_trips(stream), f"{out}/_checkpoint", path=f"{out}/rows", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{out}/rows").count() == spark.read.parquet(f"{small}/trip_messages.parquet").count()
