@@ -17,7 +17,7 @@ from fareline.functions.casts import nan_to_null, parse_timestamp
 from fareline.functions.names import snake_case
 from fareline.functions.times import duration_seconds
 from fareline.operators import aggregates as agg
-from fareline.operators.cleaning import filter_equals_max, filter_trailing, filter_trip_within
+from fareline.operators.cleaning import filter_trailing, filter_trip_within
 from fareline.operators.joins import bounded_broadcast, join_zone
 from fareline.operators.medians import approx_upper_medians
 from fareline.operators.selection import bottom_k, top_k
@@ -107,9 +107,17 @@ def run_trips_within_day(spark: SparkSession, source_dir: str, day: str = DEFAUL
 
 
 def longest_distance_days(trips: DataFrame, pickup: str = "lpep_pickup_datetime") -> DataFrame:
-    """Pickup dates of every trip tied at the longest distance."""
-    top = filter_equals_max(trips, "trip_distance")
-    return top.select(F.to_date(pickup).alias("pickup_date")).distinct()
+    """Pickup dates of every trip tied at the longest distance (NULL and NaN ignored).
+
+    One pass: the longest distance per pickup date, then the dates whose
+    longest equals the overall longest, taken from that small per-date
+    result (Spark reuses its exchange, so trips are read once).
+    """
+    per_day = trips.groupBy(F.to_date(pickup).alias("pickup_date")).agg(
+        F.max(nan_to_null("trip_distance")).alias("longest")
+    )
+    overall = per_day.agg(F.max("longest")).scalar()
+    return per_day.where(F.col("longest") == overall).select("pickup_date")
 
 
 def run_longest_distance_days(spark: SparkSession, source_dir: str) -> DataFrame:
