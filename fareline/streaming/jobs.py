@@ -343,13 +343,13 @@ def publish_trips(
     appended to ``folder`` in the record layout, spread over ``partitions``
     topic partitions with increasing offsets.
     """
+    if not bootstrap_servers and folder is None:
+        raise ValueError("give Kafka bootstrap servers or a topic folder")
     started = time.perf_counter()
     values = trips.select(F.lit(None).cast("binary").alias("key"), encode_trip_message(trips).alias("value"))
     if bootstrap_servers:
         values.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
     else:
-        if folder is None:
-            raise ValueError("give Kafka bootstrap servers or a topic folder")
         envelopes = values.select(
             "key",
             "value",

@@ -271,3 +271,17 @@ def test_jdbc_sink_rejects_unknown_modes(spark):
     df = spark.createDataFrame([(1,)], "id bigint")
     with pytest.raises(ValueError):
         sink_jdbc(df, "jdbc:unused://nowhere", "t", if_exists="upsert")
+
+
+def test_connector_arguments_are_checked(spark):
+    from fareline.sources.jdbc import scan_jdbc
+    from fareline.streaming.jobs import publish_trips
+    from fareline.streaming.sources import topic_stream
+
+    with pytest.raises(ValueError):
+        scan_jdbc(spark, "jdbc:unused://nowhere", "t", partition_column="id")
+    with pytest.raises(ValueError):
+        topic_stream(spark, "green-trips")
+    trips = spark.createDataFrame([(1,)], "PULocationID bigint")
+    with pytest.raises(ValueError):
+        publish_trips(trips)
