@@ -264,6 +264,26 @@ def trip_duration_faults(feeds: dict[str, tuple[DataFrame, str, str]]) -> DataFr
     return out
 
 
+def fhv_base_trip_counts(fhv: DataFrame) -> DataFrame:
+    """For-hire trips per dispatching base, with base codes upper-cased and trimmed.
+
+    ``spellings`` counts the distinct raw forms seen for the base (lower
+    case, trailing spaces), so codes written inconsistently show up.  The
+    count is aggregated partially on every map task, so a base holding a
+    large share of the trips costs no more than any other.
+    """
+    base = F.upper(F.trim(F.col("dispatching_base_num")))
+    return fhv.groupBy(base.alias("base")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_distinct("dispatching_base_num").alias("spellings"),
+    )
+
+
+def run_fhv_base_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per normalized dispatching base of the for-hire feed."""
+    return fhv_base_trip_counts(read_table(spark, source_dir, "fhv_trips"))
+
+
 def run_trip_duration_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duration faults of the green and yellow feeds."""
     return trip_duration_faults(

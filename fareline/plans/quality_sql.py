@@ -89,3 +89,8 @@ TRIP_DURATION_FAULTS_SQL = (
     + " UNION ALL "
     + _faults("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 )
+
+FHV_BASE_TRIP_COUNTS_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS base, count(*) AS trips, count(DISTINCT dispatching_base_num) AS spellings
+FROM fhv_trips GROUP BY 1
+"""

@@ -17,6 +17,7 @@ CHECKS = {
     "warehouse_data_tests": (quality.run_warehouse_data_tests, ref.WAREHOUSE_DATA_TESTS_SQL),
     "build_warehouse": (build.run_build_warehouse, ref.BUILD_WAREHOUSE_SQL),
     "trip_duration_faults": (quality.run_trip_duration_faults, ref.TRIP_DURATION_FAULTS_SQL),
+    "fhv_base_trip_counts": (quality.run_fhv_base_trip_counts, ref.FHV_BASE_TRIP_COUNTS_SQL),
 }
 
 
