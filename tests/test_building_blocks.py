@@ -285,3 +285,24 @@ def test_connector_arguments_are_checked(spark):
     trips = spark.createDataFrame([(1,)], "PULocationID bigint")
     with pytest.raises(ValueError):
         publish_trips(trips)
+
+
+def test_small_relational_operators(spark):
+    from fareline.operators.aggregates import count_distinct, distinct_values, group_count, group_max, group_sum_having
+    from fareline.operators.cleaning import filter_equals_max, filter_not_null
+    from fareline.operators.selection import bottom_k, limit_rows, sort_rows
+
+    df = spark.createDataFrame(
+        [("a", 5.0), ("b", 5.0), ("c", float("nan")), ("a", 1.0), (None, 2.0), ("b", None)],
+        "k string, d double",
+    )
+    assert sorted(r.k for r in filter_equals_max(df, "d").collect()) == ["a", "b"]  # NaN ignored, ties kept
+    assert {r.k: r.s for r in group_sum_having(df.where(~F.isnan("d")), ["k"], "d", 3.0, "s").collect()} == {"a": 6.0, "b": 5.0}
+    assert {r.k: r.m for r in group_max(df.where(~F.isnan("d")), ["k"], "d", "m").collect()}["a"] == 5.0
+    assert {r.k: r.n for r in group_count(df, ["k"], "n", column="d").collect()}["b"] == 1
+    assert distinct_values(df, "k").count() == 4  # NULL is one value
+    assert count_distinct(df, "k", "n").first().n == 3
+    assert filter_not_null(df, "k").count() == 5
+    assert [r.k for r in bottom_k(df.where(F.col("k").isNotNull() & ~F.isnan("d")), "d", 1, ["k"]).collect()] == ["a"]
+    assert limit_rows(df, 2).count() == 2 and limit_rows(df, 2, enabled=False).count() == 6
+    assert [r.d for r in sort_rows(df.where(F.col("k") == "a"), [F.col("d").desc()]).collect()] == [5.0, 1.0]
