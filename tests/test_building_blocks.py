@@ -306,3 +306,11 @@ def test_small_relational_operators(spark):
     assert [r.k for r in bottom_k(df.where(F.col("k").isNotNull() & ~F.isnan("d")), "d", 1, ["k"]).collect()] == ["a"]
     assert limit_rows(df, 2).count() == 2 and limit_rows(df, 2, enabled=False).count() == 6
     assert [r.d for r in sort_rows(df.where(F.col("k") == "a"), [F.col("d").desc()]).collect()] == [5.0, 1.0]
+
+
+def test_command_line_writes_results(spark, small):
+    from fareline.__main__ import main
+
+    out = fresh_dir(spark, "cli-out")
+    assert main(["run", "trip_duration_faults", "--feeds", small, "--show", "0", "--out", out]) == 0
+    assert sorted(r.feed for r in spark.read.parquet(out).collect()) == ["green", "yellow"]

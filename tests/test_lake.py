@@ -136,3 +136,11 @@ def test_tables_of_different_feed_folders_stay_apart(spark, small, medium):
     got = lake.run_pickup_locations_between(spark, medium).count()
     lake.run_pickup_locations_between(spark, small)
     assert lake.run_pickup_locations_between(spark, medium).count() == got
+
+
+def test_flat_only_clean_writes_no_partitioned_copy(spark, small):
+    out = fresh_dir(spark, "clean-flat-only")
+    stored, report = lake.etl_clean_trips(spark, read_table(spark, small, "green_trips"), out, partitioned=False)
+    assert os.path.isdir(f"{out}/flat") and not os.path.exists(f"{out}/by_date")
+    assert report.rows_out == stored.count()
+    assert report.vendor_ids == stored.select("vendor_id").distinct().count()
