@@ -314,3 +314,15 @@ def test_command_line_writes_results(spark, small):
     out = fresh_dir(spark, "cli-out")
     assert main(["run", "trip_duration_faults", "--feeds", small, "--show", "0", "--out", out]) == 0
     assert sorted(r.feed for r in spark.read.parquet(out).collect()) == ["green", "yellow"]
+
+
+def test_monthly_parquet_types_widen(spark):
+    from fareline.sources.files import scan_parquet_months
+
+    folder = fresh_dir(spark, "months-drift")
+    spark.createDataFrame([(1, 2)], "VendorID bigint, passenger_count bigint").write.parquet(f"{folder}/2021-01")
+    spark.createDataFrame([(2, 1.0, "x")], "VendorID bigint, passenger_count double, extra_col string").write.parquet(f"{folder}/2021-02")
+    both = scan_parquet_months(spark, [f"{folder}/2021-01", f"{folder}/2021-02"])
+    types = dict(both.dtypes)
+    assert types["passenger_count"] == "double" and types["extra_col"] == "string"
+    assert sorted((r.VendorID, r.passenger_count, r.extra_col) for r in both.collect()) == [(1, 2.0, None), (2, 1.0, "x")]
