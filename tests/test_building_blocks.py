@@ -326,3 +326,17 @@ def test_monthly_parquet_types_widen(spark):
     types = dict(both.dtypes)
     assert types["passenger_count"] == "double" and types["extra_col"] == "string"
     assert sorted((r.VendorID, r.passenger_count, r.extra_col) for r in both.collect()) == [(1, 2.0, None), (2, 1.0, "x")]
+
+
+def test_conformed_trip_column_names(spark):
+    from fareline.sinks.tables import conform_trip_columns
+
+    exported = spark.createDataFrame(
+        [(1, 2, 0.3, 4, 5, "2021-01-01 00:00:00", "2021-01-01 00:10:00", 9.5)],
+        "vendor_id bigint, rate_code bigint, imp_surcharge double, pickup_location_id bigint, dropoff_location_id bigint, "
+        "pickup_datetime string, dropoff_datetime string, fare_amount double",
+    )
+    assert conform_trip_columns(exported, "tpep_").columns == [
+        "VendorID", "RatecodeID", "improvement_surcharge", "PULocationID", "DOLocationID",
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount",
+    ]
