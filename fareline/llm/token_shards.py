@@ -40,7 +40,8 @@ _LONG_RUN = 64
 # Hash of the dictionary, bytes of compressed documents, number of documents.
 _FOOTER = "<32sQQ"
 _INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+# Lower-cases A-Z and turns ASCII white space into spaces; the vocabulary tells neither apart.
+_FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 
 
 class TokenEncoder:
@@ -56,7 +57,14 @@ class TokenEncoder:
         self._seen: dict[bytes, bytes] = {}
 
     def _encode_run(self, run: bytes) -> bytes:
+        # Signs behind a plain letter are tokens of their own, so the word before them may be known.
+        word = run.rstrip(b".,;:!?|")
+        if word != run and word[-1:].isalpha():
+            return self._remember(run, b"".join(self._seen.get(part) or self._encode_run(part) for part in (word, run[len(word) :])))
         ids = np.array(self._tokenizer.encode(run.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return self._remember(run, ids)
+
+    def _remember(self, run: bytes, ids: bytes) -> bytes:
         if len(run) <= _LONG_RUN:
             if len(self._seen) >= _MAX_REMEMBERED:
                 self._seen.clear()
@@ -65,8 +73,8 @@ class TokenEncoder:
 
     def encode(self, text: str | None) -> bytes:
         data = (text or "").encode()
-        # The vocabulary ignores case, except in the names of special tokens.
-        runs = (data if b"<|" in data else data.translate(_LOWER)).split(b" ")
+        # Only the names of special tokens depend on case.
+        runs = (data if b"<|" in data else data.translate(_FOLDED)).split(b" ")
         found = map(self._seen.get, runs)
         return b"".join([self._encode_run(run) if ids is None else ids for run, ids in zip(runs, found)]) + self._end
 
@@ -76,10 +84,10 @@ def _encoder(vocabulary: bytes, end_id: int) -> TokenEncoder:
     return TokenEncoder(vocabulary, end_id)
 
 
-def train_dictionary(docs: DataFrame, vocabulary: bytes, end_id: int) -> bytes:
-    """Dictionary from the serialized ids of a bounded sample; it changes file sizes, never what is read back."""
-    sample = docs.select(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    rows = sample.where("text != ''").orderBy("place", "text").limit(SAMPLE_DOCUMENTS).collect()
+def train_dictionary(docs: DataFrame, count: int, vocabulary: bytes, end_id: int) -> bytes:
+    """Dictionary from the serialized ids of a bounded sample of ``count`` rows; it changes file sizes, never what is read back."""
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // SAMPLE_DOCUMENTS))) == 0
+    rows = docs.where(chosen & (F.col("text") != "")).select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).limit(2 * SAMPLE_DOCUMENTS).collect()
     parts = [_encoder(vocabulary, end_id).encode(r.text) for r in rows]
     if sum(map(len, parts)) < 10 * DICTIONARY_BYTES:
         return b"".join(parts)[:DICTIONARY_BYTES]
@@ -129,7 +137,8 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int =
     spark = docs.sparkSession
     files, base = _open(folder)
     files.create_dir(base, recursive=True)
-    dictionary = train_dictionary(docs, vocabulary, end_id)
+    count = docs.count()
+    dictionary = train_dictionary(docs, count, vocabulary, end_id)
     with files.open_output_stream(f"{base}/dictionary") as f:
         f.write(dictionary)
 
@@ -144,11 +153,11 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int =
 
     key = F.coalesce("doc_id", F.lit(_NO_ID))
     keyed = docs.select(key.alias("key"), "text")
-    shards = max(1, -(-keyed.count() // DOCUMENTS_PER_SHARD))
+    shards = max(1, -(-count // DOCUMENTS_PER_SHARD))
     cuts = keyed.stat.approxQuantile("key", [i / shards for i in range(1, shards)], 0.1 / shards) if shards > 1 else []
     bounds = F.array(*[F.lit(c) for c in sorted({int(c) for c in cuts})]).cast("array<bigint>")
     placed = keyed.select(F.size(F.filter(bounds, lambda c: c <= F.col("key"))).alias("shard"), "key", compressed("text").alias("made"))
-    ordered = placed.select("shard", "key", "made.*").repartition(shards, "shard").sortWithinPartitions("shard", "key", "frame")
+    ordered = placed.select("shard", "key", "made.*").repartitionById(shards, "shard").sortWithinPartitions("shard", "key", "frame")
     written = ordered.mapInPandas(_write_shards(folder, dictionary), "shard int, file string, n_tokens long")
     found = written.toPandas().sort_values("shard")
     found["start"] = found["n_tokens"].cumsum() - found["n_tokens"]
