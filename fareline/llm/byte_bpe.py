@@ -18,14 +18,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import table, tokenizer_file
+from fareline.llm.corpus import Remembered, table, tokenizer_file
 from fareline.llm.merge_transducer import MergeTransducer
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Split pattern published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MAX_REMEMBERED = 400_000
-_LONG_PIECE = 64
 _DECODE_IDS = 1 << 16
 
 
@@ -41,30 +39,17 @@ class ByteEncoder:
         self._split = regex.compile(SPLIT)
         # Runs that the split pattern treats alike wherever they stand: words with one space before, and white space.
         self._runs = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-        self._seen: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._seen.get(piece)
-        if ids is None:
-            found = self._transducer.pieces(piece.encode().decode("latin-1"))
-            ids = self._remember(piece, np.array([self._ranks[p] for p in found], "<u4").tobytes())
-        return ids
-
-    def _remember(self, piece: str, ids: bytes) -> bytes:
-        if len(piece) <= _LONG_PIECE:
-            if len(self._seen) >= _MAX_REMEMBERED:
-                self._seen.clear()
-            self._seen[piece] = ids
-        return ids
+        self._pieces, self._seen = Remembered(self._encode_piece), Remembered(self._encode_run)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        found = self._transducer.pieces(piece.encode().decode("latin-1"))
+        return np.array([self._ranks[p] for p in found], "<u4").tobytes()
+
+    def _encode_run(self, run: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, self._split.findall(run)))
 
     def encode(self, text: str | None) -> bytes:
-        out, seen = [], self._seen
-        for run in self._runs.findall(text or ""):
-            ids = seen.get(run)
-            if ids is None:
-                ids = self._remember(run, b"".join(map(self._piece, self._split.findall(run))))
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self._seen.__getitem__, self._runs.findall(text or "")))
 
     def stream(self, ids: Iterable[np.ndarray]) -> Iterator[str]:
         """Text of consecutive blocks of ids; a character whose bytes span blocks comes out once it is complete."""

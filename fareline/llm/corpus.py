@@ -1,8 +1,9 @@
-"""Reading corpus tables and finding tokenizer files."""
+"""Reading corpus tables and tokenizer files, and remembering results for words."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,3 +17,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+class Remembered(dict):
+    """Results of ``compute`` for short keys.  When it is full, keys not used since it last filled up go."""
+
+    def __init__(self, compute: Callable, size: int = 300_000, longest: int = 64):
+        self._compute, self._size, self._longest, self._older = compute, size, longest, {}
+
+    def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self._compute(key)
+        if len(key) <= self._longest:
+            if len(self) >= self._size:
+                self._older = dict(self)
+                self.clear()
+            self[key] = value
+        return value

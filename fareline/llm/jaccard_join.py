@@ -31,7 +31,9 @@ BANDS, BAND_VALUES = 32, 4
 TOLERANCE = 1e-7
 _VALUES = BANDS * BAND_VALUES
 _STEP = 16
-_MEMBERS = 256
+#: Members of a block whose MinHash values, or whose texts, are compared at once, and pairs compared at a time.
+_VALUE_BLOCK, _TEXT_BLOCK = 1024, 256
+_PAIRS_AT_ONCE = 1 << 18
 _SLAB = 1 << 14
 _SPREADS = mixed(np.arange(1, _VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -93,12 +95,17 @@ def _likely(group: pd.DataFrame, needed: dict[int, int]) -> pd.DataFrame:
     """Links, as few as connect them, between members of a bucket that may reach the threshold."""
     values = np.frombuffer(b"".join(group["payload"]), "<u4").reshape(len(group), -1)
     left, right = _pairs(group["side"].to_numpy())
-    agree = np.zeros(len(left), np.int64)
-    for n, least in needed.items():
-        part = slice(n - _STEP, n)
-        agree += (values[left, part] == values[right, part]).sum(axis=1)
-        stay = agree >= least
-        left, right, agree = left[stay], right[stay], agree[stay]
+    kept = []
+    for start in range(0, len(left), _PAIRS_AT_ONCE):
+        a, b = left[start : start + _PAIRS_AT_ONCE], right[start : start + _PAIRS_AT_ONCE]
+        agree = np.zeros(len(a), np.int64)
+        for n, least in needed.items():
+            part = slice(n - _STEP, n)
+            agree += (values[a, part] == values[b, part]).sum(axis=1)
+            stay = agree >= least
+            a, b, agree = a[stay], b[stay], agree[stay]
+        kept.append((a, b))
+    left, right = (np.concatenate(side) for side in zip(*kept)) if kept else (left, right)
     nodes = group["node"].to_numpy()
     labels = _lowest_labels(left, right, len(nodes))
     moved = labels != np.arange(len(nodes))
@@ -129,13 +136,13 @@ def _exact(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes, "b": nodes[_lowest_labels(left, right, len(nodes))], "links": links.astype(np.int64)})
 
 
-def _compare_blocks(members: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def _compare_blocks(members: DataFrame, block: int, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``compare`` to every group of ``members`` (``place``, ``size``, ``node``, ``payload``, ``copies``).
 
-    A group of more than ``_MEMBERS`` is dealt into blocks of about that size, and
+    A group of more than ``block`` is dealt into blocks of about that size, and
     every two blocks meet in some task, so no task ever holds a whole large group.
     """
-    blocks = F.ceil(F.col("size") / _MEMBERS).cast("int")
+    blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     met = met.select(
@@ -192,7 +199,7 @@ def _candidate_groups(unique: DataFrame) -> DataFrame:
     buckets = buckets.where("size > 1").groupBy("size", "first", "members").agg(F.min("place").alias("place"))
     members = bands.join(buckets.select("place", "size"), "place").join(unique.select("node", F.col("values").alias("payload"), "copies"), "node")
     needed = least_agreeing()
-    return components(_compare_blocks(members, lambda group: _likely(group, needed), "a long, b long"))
+    return components(_compare_blocks(members, _VALUE_BLOCK, lambda group: _likely(group, needed), "a long, b long"))
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -213,7 +220,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     grouped = groups.join(sizes, "root").join(unique.drop("values", "digest"), "node").withColumnRenamed("root", "place")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").alias("payload"))
     members = grouped.join(texts, ["doc_id", "text_key"])
-    compared = _compare_blocks(members, _exact, "a long, b long, links long").checkpoint()
+    compared = _compare_blocks(members, _TEXT_BLOCK, _exact, "a long, b long, links long").checkpoint()
     links = compared.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     classes = components(compared.select("a", "b")).join(links, "node")
     known = unique.select("digest", "node", "doc_id", "copies").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import table, tokenizer_file
+from fareline.llm.corpus import Remembered, table, tokenizer_file
 from fareline.llm.merge_transducer import MergeTransducer, merged
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -29,8 +29,6 @@ CHUNK_CHARACTERS = 1 << 16
 _SPACE = "▁"
 _WORDS = re.compile(" +[^ ]*")
 _HEAD = re.compile(" *[^ ]*")
-_MAX_REMEMBERED = 500_000
-_LONG_WORD = 64
 
 
 class ChunkMap(NamedTuple):
@@ -49,26 +47,19 @@ class TokenCounter:
         plain = (i for i in range(pieces.vocab_size()) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)))
         self._ranks = {pieces.id_to_piece(i): -pieces.get_score(i) for i in plain}
         self._transducer = MergeTransducer(self._ranks)
-        self._seen: dict[str, int] = {}
+        self._words = Remembered(self._count)
 
-    def word(self, word: str) -> int:
+    def _count(self, word: str) -> int:
         """Tokens of one word with the spaces before it."""
-        count = self._seen.get(word)
-        if count is None:
-            symbols = word.replace(" ", _SPACE)
-            # Runs of spaces have equal ranks, which only plain merging resolves from the left.
-            found = merged(symbols, self._ranks) if word[1:2] == " " else self._transducer.pieces(symbols)
-            count = sum(1 if piece in self._ranks else len(piece.encode()) for piece in found)
-            if len(word) <= _LONG_WORD:
-                if len(self._seen) >= _MAX_REMEMBERED:
-                    self._seen.clear()
-                self._seen[word] = count
-        return count
+        symbols = word.replace(" ", _SPACE)
+        # Runs of spaces have equal ranks, which only plain merging resolves from the left.
+        found = merged(symbols, self._ranks) if word[1:2] == " " else self._transducer.pieces(symbols)
+        return sum(1 if piece in self._ranks else len(piece.encode()) for piece in found)
 
     def chunk(self, text: str) -> ChunkMap:
         head = _HEAD.match(text).group()
         words = _WORDS.findall(text, len(head))
-        return ChunkMap(head, sum(map(self.word, words[:-1])), words[-1] if words else None)
+        return ChunkMap(head, sum(map(self._words.__getitem__, words[:-1])), words[-1] if words else None)
 
     def joined(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
         """One map for two neighbouring chunks."""
@@ -81,7 +72,7 @@ class TokenCounter:
         tail = right.tail
         if tail is None and seam:
             tail = seam.pop()
-        return ChunkMap(head, left.inside + sum(map(self.word, seam)) + right.inside, tail)
+        return ChunkMap(head, left.inside + sum(map(self._words.__getitem__, seam)) + right.inside, tail)
 
     def count(self, text: str | None, chunk: int = CHUNK_CHARACTERS) -> int:
         if not text:
@@ -91,7 +82,7 @@ class TokenCounter:
         while len(maps) > 1:
             maps = [self.joined(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
         head, inside, tail = maps[0]
-        return self.word(head) + inside + (self.word(tail) if tail else 0)
+        return self._words[head] + inside + (self._words[tail] if tail else 0)
 
 
 @lru_cache(maxsize=2)

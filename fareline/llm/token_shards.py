@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareline.llm.corpus import table, tokenizer_file
+from fareline.llm.corpus import Remembered, table, tokenizer_file
 from fareline.storage import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -35,8 +35,6 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 400, 8000
 DICTIONARY_BYTES = 64 << 10
 _NO_ID = -(1 << 63)
 _LEVEL = 1
-_MAX_REMEMBERED = 600_000
-_LONG_RUN = 64
 # Hash of the dictionary, bytes of compressed documents, number of documents.
 _FOOTER = "<32sQQ"
 _INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
@@ -54,29 +52,20 @@ class TokenEncoder:
     def __init__(self, vocabulary: bytes, end_id: int):
         self._tokenizer = Tokenizer.from_str(vocabulary.decode())
         self._end = struct.pack("<I", end_id)
-        self._seen: dict[bytes, bytes] = {}
+        self._seen = Remembered(self._encode_run)
 
     def _encode_run(self, run: bytes) -> bytes:
         # Signs behind a plain letter are tokens of their own, so the word before them may be known.
         word = run.rstrip(b".,;:!?|")
         if word != run and word[-1:].isalpha():
-            return self._remember(run, b"".join(self._seen.get(part) or self._encode_run(part) for part in (word, run[len(word) :])))
-        ids = np.array(self._tokenizer.encode(run.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        return self._remember(run, ids)
-
-    def _remember(self, run: bytes, ids: bytes) -> bytes:
-        if len(run) <= _LONG_RUN:
-            if len(self._seen) >= _MAX_REMEMBERED:
-                self._seen.clear()
-            self._seen[run] = ids
-        return ids
+            return self._seen[word] + self._seen[run[len(word) :]]
+        return np.array(self._tokenizer.encode(run.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         data = (text or "").encode()
         # Only the names of special tokens depend on case.
         runs = (data if b"<|" in data else data.translate(_FOLDED)).split(b" ")
-        found = map(self._seen.get, runs)
-        return b"".join([self._encode_run(run) if ids is None else ids for run, ids in zip(runs, found)]) + self._end
+        return b"".join(map(self._seen.__getitem__, runs)) + self._end
 
 
 @lru_cache(maxsize=2)

@@ -31,7 +31,8 @@ def corpus(spark, count: int = 120):
 
 
 def test_similarity_classes_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_MEMBERS", 16)
+    for name in ("_VALUE_BLOCK", "_TEXT_BLOCK"):
+        monkeypatch.setattr(jaccard_join, name, 16)
     docs = corpus(spark)
     sets = {}
     for r in docs.collect():
@@ -52,7 +53,7 @@ def test_similarity_classes_match_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == set(lowest.values()) and kept.columns == docs.columns
 
 
-def test_repeated_passages_match_all_windows(spark, monkeypatch):
+def test_repeated_passages_match_all_windows(spark):
     docs = corpus(spark)
     texts = sorted((r.doc_id, plain_words(r.text)) for r in docs.collect())
     first: dict[tuple, int] = {}
