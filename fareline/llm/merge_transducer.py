@@ -16,18 +16,20 @@ import heapq
 from collections.abc import Mapping
 
 _MAX_TRANSITIONS = 250_000
-_MAX_PAIRS = 250_000
+_NEVER = float("inf")
 
 
-def merged(text: str, ranks: Mapping[str, int]) -> list[str]:
-    """Pieces of ``text`` by plain merging: lowest rank first, leftmost among equals."""
+def merged(text: str, ranks: Mapping[str, int], below: float = _NEVER) -> list[str]:
+    """Pieces of ``text`` by plain merging, lowest rank first, leftmost among equals; stops at rank ``below``."""
     parts: list[str | None] = list(text)
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
     waiting = [(ranks[p], i, p) for i in range(len(parts) - 1) if (p := text[i : i + 2]) in ranks]
     heapq.heapify(waiting)
     while waiting:
-        _, i, joined = heapq.heappop(waiting)
+        rank, i, joined = heapq.heappop(waiting)
+        if rank >= below:
+            break
         j = after[i] if parts[i] is not None else len(parts)
         if j >= len(parts) or parts[i] + parts[j] != joined:
             continue
@@ -48,20 +50,45 @@ class MergeTransducer:
     def __init__(self, ranks: Mapping[str, int]):
         self.ranks = ranks
         self._open = {piece[:n] for piece in ranks for n in range(1, len(piece))}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._edges: tuple[dict, dict] = ({}, {})
         self._reset()
 
     def _reset(self) -> None:
         start = ("", (("", ()),))
         self._states, self._numbers, self._moves = [start], {start: 0}, {}
 
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """The parts that stood at the start (0) or end (1) of ``piece`` while it was merged, and the rank that ended each.
+
+        A piece that merging its own characters never gives has none.
+        """
+        found = self._edges[side].get(piece)
+        if found is None:
+            found = [(piece, _NEVER)]
+            if len(piece) > 1:
+                parts = merged(piece, self.ranks, self.ranks[piece])
+                inner = self._edge(parts[-side], side) if len(parts) == 2 else []
+                found = [*inner[:-1], (parts[-side], self.ranks[piece]), *found] if inner else []
+            self._edges[side][piece] = found
+        return found
+
     def _fits(self, left: str, piece: str) -> bool:
-        key = (left, piece)
-        if key not in self._pairs:
-            if len(self._pairs) >= _MAX_PAIRS:
-                self._pairs.clear()
-            self._pairs[key] = merged(left + piece, self.ranks) == ([left, piece] if left else [piece])
-        return self._pairs[key]
+        """Whether no merge across the border of two neighbours comes before those that made them."""
+        starts = self._edge(piece, 0)
+        if not left or not starts:
+            return bool(starts)
+        ends, i, j = self._edge(left, 1), 0, 0
+        while True:
+            (end, end_rank), (start, start_rank) = ends[i], starts[j]
+            across = self.ranks.get(end + start, _NEVER)
+            if across < end_rank and across <= start_rank:
+                return False
+            if end_rank <= start_rank:
+                if end_rank == _NEVER:
+                    return True
+                i += 1
+            else:
+                j += 1
 
     def _move(self, state: int, char: str) -> tuple[int, tuple[str, ...]]:
         """Next state and the pieces that became final; ``live`` holds each piece begun and what precedes it."""
