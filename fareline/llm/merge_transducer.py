@@ -4,10 +4,12 @@ Merging repeatedly replaces the adjacent pair of pieces whose joined piece has
 the lowest rank.  A row of pieces is the outcome of merging exactly when every
 two neighbours are the outcome for their own characters.  So the last piece of
 every prefix can be chosen among the pieces that end there by looking at one
-neighbour, and pieces are final as soon as no longer piece can still cover them.
+neighbour; how far back a piece can start bounds the lookahead.
 
-States are made when a text first reaches them and are kept in a table, which
-is emptied when it is full; that costs time and never changes a result.
+A state is the longest end of the text read so far that begins a longer piece,
+which covers every piece that is still open.  States are made when a text first
+reaches them and are kept in a table, which is emptied when it is full; that
+costs time and never changes a result.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import heapq
 from collections.abc import Mapping
 
 _MAX_TRANSITIONS = 250_000
+_MAX_PAIRS = 200_000
 _NEVER = float("inf")
 
 
@@ -51,11 +54,8 @@ class MergeTransducer:
         self.ranks = ranks
         self._open = {piece[:n] for piece in ranks for n in range(1, len(piece))}
         self._edges: tuple[dict, dict] = ({}, {})
-        self._reset()
-
-    def _reset(self) -> None:
-        start = ("", (("", ()),))
-        self._states, self._numbers, self._moves = [start], {start: 0}, {}
+        self._pairs: dict[tuple[str, str], bool] = {}
+        self._moves: dict[tuple[str, str], tuple[str, list[str]]] = {}
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
         """The parts that stood at the start (0) or end (1) of ``piece`` while it was merged, and the rank that ended each.
@@ -90,39 +90,33 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _move(self, state: int, char: str) -> tuple[int, tuple[str, ...]]:
-        """Next state and the pieces that became final; ``live`` holds each piece begun and what precedes it."""
-        last, live = self._states[state]
-        ended, begun = None, []
-        for head, path in live:
-            piece = head + char
-            if ended is None and (piece in self.ranks or not head) and self._fits(path[-1] if path else last, piece):
-                ended = (*path, piece)
-            if piece in self._open:
-                begun.append((piece, path))
-        begun.append(("", ended))
-        shared = 0
-        while all(len(path) > shared and path[shared] == ended[shared] for _, path in begun):
-            shared += 1
-        final = ended[:shared]
-        after = (final[-1] if final else last, tuple((head, path[shared:]) for head, path in begun))
-        if after not in self._numbers:
-            self._numbers[after] = len(self._states)
-            self._states.append(after)
-        return self._numbers[after], final
+    def _move(self, state: str, char: str) -> tuple[str, list[str]]:
+        """Next state, and the pieces that may end with ``char``, longest first."""
+        if len(self._moves) >= _MAX_TRANSITIONS:
+            self._moves.clear()
+        read = state + char
+        ends = [read[i:] for i in range(len(read))]
+        move = next((end for end in ends if end in self._open), ""), [end for end in ends if end in self.ranks or end == char]
+        self._moves[state, char] = move
+        return move
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of ``text`` in order."""
-        out: list[str] = []
-        if len(self._moves) >= _MAX_TRANSITIONS:
-            self._reset()
-        state, moves = 0, self._moves
-        for char in text:
-            move = moves.get((state, char))
-            if move is None:
-                move = moves[state, char] = self._move(state, char)
-            state, final = move
-            if final:
-                out += final
-        out += self._states[state][1][-1][1]
-        return out
+        last, state, moves, pairs = [""], "", self._moves, self._pairs
+        if len(pairs) >= _MAX_PAIRS:
+            pairs.clear()
+        for i, char in enumerate(text, 1):
+            state, ended = moves.get((state, char)) or self._move(state, char)
+            for piece in ended:
+                pair = last[i - len(piece)], piece
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = self._fits(*pair)
+                if fits:
+                    last.append(piece)
+                    break
+        out, i = [], len(text)
+        while i:
+            out.append(last[i])
+            i -= len(last[i])
+        return out[::-1]
