@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(38,9)"
 
 # The one datetime layout the trip feeds use in text form.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -32,7 +33,9 @@ def lenient_int(c: Column | str) -> Column:
 
     Text that is not a number, NaN and infinities give NULL.
     """
-    return F.round(_col(c).try_cast("double"), 0).try_cast("bigint")
+    col = _col(c)
+    number = F.when(col.cast("string").rlike(NUMBER_TEXT), col.try_cast("double"))
+    return F.round(number, 0).try_cast("bigint")
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ def _part(c: Column, is_timestamp: bool) -> Column:
 
 
 def surrogate_key(*parts: tuple[Column, bool] | Column) -> Column:
-    """MD5 hex of the parts joined by ``-``.
+    """MD5 hex of the parts joined by ``|``, which no time or number contains.
 
     Each part is a column, or ``(column, is_timestamp)``.  Timestamps use one
     count microseconds from 1970-01-01 as written and NULLs use a sentinel,
@@ -33,5 +33,5 @@ def surrogate_key(*parts: tuple[Column, bool] | Column) -> Column:
             cols.append(_part(p[0], p[1]))
         else:
             cols.append(_part(p, False))
-    return F.md5(F.concat_ws("-", *cols))
+    return F.md5(F.concat_ws("|", *cols))
 

@@ -141,7 +141,10 @@ def merge_duration_parts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def finish_duration_stats(df: DataFrame, keys: Sequence[str], with_count: bool = True) -> DataFrame:
     """Count and mean (rounded to the microsecond, halves away from zero), least and greatest trip time as intervals."""
-    avg_micros = F.round(F.col("sum_dur") / F.col("n_dur"), 0).cast("bigint")
+    # Rounded once, from the whole quotient and its remainder.
+    rest = F.expr("sum_dur % n_dur")
+    up = F.when(2 * F.abs(rest) >= F.col("n_dur"), F.signum(rest)).otherwise(0).cast("bigint")
+    avg_micros = F.expr("sum_dur div n_dur").cast("bigint") + up
     cols = [F.col(k) for k in keys]
     if with_count:
         cols.append(F.col("n_rows").cast("bigint").alias("number_trips"))

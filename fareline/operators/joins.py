@@ -1,9 +1,8 @@
 """Lookups of trips against the zone dimension.
 
-The zone table is small and fixed (a few hundred rows), so it is broadcast
-and trips never shuffle for a lookup, whatever their skew: a hot pickup zone
-costs nothing extra.  The broadcast is guarded by a row count, so a dimension
-that grows past the bound falls back to a shuffle join planned by AQE.
+The zone table is small (a few hundred rows), so Spark broadcasts it and trips
+never shuffle for a lookup, whatever their skew.  Spark decides by the size of
+the table each time, so one that has grown is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -11,30 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-# Verdicts of earlier size checks, by semantic plan hash, for this process.
-_VERDICTS: dict[int, list[tuple[DataFrame, int, bool]]] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows.  Its verdict is kept for
-    plans with the same meaning (the same dimension read the same way), so
-    a job that looks zones up several times counts them once.
-    """
-    h = df.semanticHash()
-    for other, bound, small in _VERDICTS.get(h, []):
-        if bound == max_rows and other.sameSemantics(df):
-            return F.broadcast(df) if small else df
-    small = df.limit(max_rows + 1).count() <= max_rows
-    _VERDICTS.setdefault(h, []).append((df, max_rows, small))
-    return F.broadcast(df) if small else df
-
-
 def zone_lookup(
     zones: DataFrame,
     key: str,
@@ -42,14 +17,14 @@ def zone_lookup(
     zone_key: str = "LocationID",
     key_expr: Column | None = None,
 ) -> DataFrame:
-    """A renamed, broadcast copy of the zone table for one join role.
+    """A renamed copy of the zone table for one join role.
 
     ``columns`` maps zone columns to their names in this role, and the zone
     key is renamed to ``key``.
     """
     k = key_expr if key_expr is not None else F.col(zone_key)
     cols = [k.alias(key)] + [F.col(src).alias(dst) for src, dst in columns.items()]
-    return bounded_broadcast(zones.select(*cols))
+    return zones.select(*cols)
 
 
 def join_zone(

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import bounded_broadcast
 
 
 class DataTestFailure(RuntimeError):
@@ -62,7 +61,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationships(df: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Rows whose non-NULL ``column`` is absent from ``parent.field``."""
-    keys = bounded_broadcast(parent.select(F.col(field).alias("__parent_key")).distinct())
+    keys = parent.select(F.col(field).alias("__parent_key")).distinct()
     return df.where(F.col(column).isNotNull()).join(keys, F.col(column) == keys["__parent_key"], "left_anti")
 
 
@@ -73,7 +72,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
 
 def missing_flag(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: 1 when non-NULL ``column`` has no match in the one-column ``parent_keys``."""
-    keys = bounded_broadcast(parent_keys.toDF("__pk").distinct())
+    keys = parent_keys.toDF("__pk").distinct()
     joined = df.join(keys, df[column] == keys["__pk"], "left")
     return joined.withColumn(flag, (F.col(column).isNotNull() & F.col("__pk").isNull()).cast("int")).drop("__pk")
 

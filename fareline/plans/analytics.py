@@ -18,7 +18,7 @@ from fareline.functions.names import snake_case
 from fareline.functions.times import duration_seconds
 from fareline.operators import aggregates as agg
 from fareline.operators.cleaning import filter_trailing, filter_trip_within
-from fareline.operators.joins import bounded_broadcast, join_zone
+from fareline.operators.joins import join_zone
 from fareline.operators.medians import approx_upper_medians
 from fareline.operators.selection import bottom_k, top_k
 from fareline.sources.files import read_table, table_path
@@ -138,9 +138,12 @@ def run_longest_distance_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def boroughs_over_revenue(trips: DataFrame, zones: DataFrame, day: str, above: float) -> DataFrame:
-    """Known pickup boroughs whose total amount over trips within ``day`` exceeds ``above``, largest first."""
+    """Known pickup boroughs whose total amount over trips within ``day`` exceeds ``above``, largest first.
+
+    An amount that is NaN could not be read and counts as missing.
+    """
     within = filter_trip_within(trips, "lpep_pickup_datetime", "lpep_dropoff_datetime", day, _next_day(day))
-    by_id = within.groupBy("PULocationID").agg(F.sum("total_amount").alias("s"))
+    by_id = within.groupBy("PULocationID").agg(F.sum(nan_to_null("total_amount")).alias("s"))
     named = join_zone(by_id, zones, "PULocationID", {"Borough": "borough"}).where(F.col("borough") != "Unknown")
     out = named.groupBy("borough").agg(F.sum("s").alias("sum_total_amount"))
     return out.where(F.col("sum_total_amount") > F.lit(above)).orderBy(F.desc("sum_total_amount"), "borough")
@@ -161,7 +164,7 @@ def largest_tip_dropoff(trips: DataFrame, zones: DataFrame, month: str, zone_nam
     """
     start, end = _month_bounds(month)
     name = F.lit(zone_name) if zone_name is not None else zones.where(F.col("LocationID") == zone_id).select("Zone").scalar()
-    pickup_ids = bounded_broadcast(zones.where(F.col("Zone") == name).select(F.col("LocationID").alias("__pu")))
+    pickup_ids = zones.where(F.col("Zone") == name).select(F.col("LocationID").alias("__pu"))
     within = filter_trip_within(trips, "lpep_pickup_datetime", "lpep_dropoff_datetime", start, end)
     from_zone = within.join(pickup_ids, within["PULocationID"] == pickup_ids["__pu"], "left_semi")
     by_id = from_zone.groupBy("DOLocationID").agg(F.max(nan_to_null("tip_amount")).alias("tip"))
@@ -218,7 +221,7 @@ def least_frequent_pickup_zone(fhv: DataFrame, zones: DataFrame) -> DataFrame:
     text exactly.  Trips are counted per id text before the lookup.
     """
     by_text = fhv.groupBy("PUlocationID").agg(F.count(F.lit(1)).alias("n"))
-    lookup = bounded_broadcast(zones.select(F.col("LocationID").cast("string").alias("__id_text"), "Zone"))
+    lookup = zones.select(F.col("LocationID").cast("string").alias("__id_text"), "Zone")
     named = by_text.join(lookup, by_text["PUlocationID"] == lookup["__id_text"])
     per_zone = named.groupBy("Zone").agg(F.sum("n").cast("bigint").alias("pickup_count"))
     return bottom_k(per_zone, "pickup_count", 1, ["Zone"])

@@ -286,7 +286,7 @@ def run_build_raw_trip_tables(spark: SparkSession, source_dir: str) -> DataFrame
     for name, df in tables.items():
         wh.save_table(df, name)
         # Stored row counts come from the Parquet footers, so no table is scanned again.
-        counts.append((name, count_rows_from_footers(spark, wh.path(name))))
+        counts.append((name, count_rows_from_footers(spark, wh.folder(name))))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -56,20 +56,25 @@ def split_loads(batches: DataFrame) -> list[tuple[int, DataFrame]]:
     return loads
 
 
-def _ordered(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in PEOPLE_COLUMNS])
+def _ordered(df: DataFrame, records: DataFrame) -> DataFrame:
+    """All person columns; one that no load brought is NULL, with its type in ``records``."""
+    missing = lambda c: F.lit(None).cast(records.schema[c].dataType).alias(c)
+    return df.select(*[F.col(c) if c in df.columns else missing(c) for c in PEOPLE_COLUMNS])
 
 
 def people_append_evolving(spark: SparkSession, batches: DataFrame, path: str) -> tuple[DataFrame, list[tuple[int, int | None]]]:
     """Append every load to the table at ``path``; returns the table and the age sum after each load."""
+    records = person_records(batches)
+    ages = {r.load_no: r.age for r in records.groupBy("load_no").agg(F.sum("age").alias("age")).collect()}
     sums = []
-    table = None
+    total = None
     for load_no, frame in split_loads(batches):
-        table = append_evolving(spark, path, frame)
-        total = table.agg(F.sum("age")).first()[0]
+        append_evolving(spark, path, frame)
+        if ages[load_no] is not None:
+            total = (total or 0) + ages[load_no]
         sums.append((load_no, total))
         log.info("after load %s: age sum %s", load_no, total)
-    return _ordered(read_widened(spark, path)), sums
+    return _ordered(read_widened(spark, path), records), sums
 
 
 def people_merge_upsert(spark: SparkSession, batches: DataFrame, root: str) -> tuple[DataFrame, str]:
@@ -85,7 +90,7 @@ def people_merge_upsert(spark: SparkSession, batches: DataFrame, root: str) -> t
         current, path = merge_upsert(spark, root, current, frame, ["id"])
         if previous is not None:
             remove_own_output(spark, previous)
-    return _ordered(current), path
+    return _ordered(current, person_records(batches)), path
 
 
 def run_people_append_evolving(spark: SparkSession, source_dir: str) -> DataFrame:

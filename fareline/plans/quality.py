@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fareline.functions.casts import parse_timestamp
 from fareline.functions.times import duration_micros
-from fareline.operators.joins import bounded_broadcast
 from fareline.operators.quality import DataTestFailure, check_zero_or_null, missing_flag
 from fareline.plans import warehouse as wh
 from fareline.sources.files import read_table
@@ -108,7 +107,7 @@ def data_tests(models: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     for p in parts[1:]:
         failures = failures.unionByName(p.select("model", "test", "column_name", "failures"))
     spark = zones.sparkSession
-    declared = bounded_broadcast(spark.createDataFrame(DATA_TESTS, "model string, test string, column_name string, severity string"))
+    declared = spark.createDataFrame(DATA_TESTS, "model string, test string, column_name string, severity string")
     out = declared.join(failures, ["model", "test", "column_name"], "left")
     return out.select(
         "model",
@@ -199,7 +198,7 @@ def orphan_zone_references(feeds: dict[str, DataFrame], zones: DataFrame) -> Dat
     (partial aggregation absorbs a hot zone), and only the counted ids meet
     the broadcast zone ids in an anti-join.
     """
-    keys = bounded_broadcast(zones.select(F.col("LocationID").cast("bigint").alias("__zid")).distinct())
+    keys = zones.select(F.col("LocationID").cast("bigint").alias("__zid")).distinct()
     out = None
     for feed, df in feeds.items():
         long = df.select("PULocationID", "DOLocationID").unpivot(
@@ -285,9 +284,13 @@ def run_fhv_base_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_trip_duration_faults(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Duration faults of the green and yellow feeds."""
+    """Duration faults of the green, yellow and for-hire feeds."""
+    for_hire = read_table(spark, source_dir, "fhv_trips").select(
+        parse_timestamp("pickup_datetime").alias("pickup"), parse_timestamp("dropOff_datetime").alias("dropoff")
+    )
     return trip_duration_faults(
         {
+            "fhv": (for_hire, "pickup", "dropoff"),
             "green": (read_table(spark, source_dir, "green_trips"), "lpep_pickup_datetime", "lpep_dropoff_datetime"),
             "yellow": (read_table(spark, source_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime"),
         }

@@ -85,7 +85,9 @@ def _faults(feed: str, table: str, pickup: str, dropoff: str) -> str:
 
 
 TRIP_DURATION_FAULTS_SQL = (
-    _faults("green", "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
+    _faults("fhv", "fhv_trips", TS_TEXT.format(c="pickup_datetime"), TS_TEXT.format(c="dropOff_datetime"))
+    + " UNION ALL "
+    + _faults("green", "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
     + " UNION ALL "
     + _faults("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 )

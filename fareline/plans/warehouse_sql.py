@@ -14,7 +14,7 @@ _NULL = "'_fareline_null_'"
 
 def _key(a: str, ts: str) -> str:
     return (
-        f"md5(concat_ws('-', coalesce(CAST({a} AS VARCHAR), {_NULL}), "
+        f"md5(concat_ws('|', coalesce(CAST({a} AS VARCHAR), {_NULL}), "
         f"coalesce(CAST(epoch_us({ts}) AS VARCHAR), {_NULL})))"
     )
 

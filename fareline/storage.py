@@ -104,14 +104,20 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def save_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing it; returns the stored table."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        writer.saveAsTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+    def save_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as table ``name``, replacing it; returns the stored table.
+
+        The rows go to a new folder, and the table reads it once it is complete,
+        so a write that fails leaves the earlier table as it was.
+        """
+        path = f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.repoint(name, path)
+
+    def folder(self, name: str) -> str:
+        """The folder that table ``name`` reads now."""
+        details = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(name)}")
+        return details.where("col_name = 'Location'").first().data_type
 
     def save_view(self, df: DataFrame, name: str) -> DataFrame:
         """Keep ``df`` as a named view; nothing is stored, every read re-runs it."""

@@ -19,7 +19,9 @@ from fareline.functions import (
     strict_int,
 )
 from fareline.functions.casts import parse_timestamp, to_money
+from fareline.functions.keys import surrogate_key
 from fareline.functions.times import duration_hours, micros_to_interval, month_start
+from fareline.operators.aggregates import finish_duration_stats
 from fareline.operators.cleaning import filter_compare, filter_pickup_dates, filter_valid_trips
 from fareline.operators.dedup import first_per_key
 from fareline.operators.selection import concat_by_name, select_columns, tag_constant, top_k, union_all
@@ -42,7 +44,7 @@ from fareline.sources import (
     scan_records,
     sql_over_frames,
 )
-from fareline.storage import fresh_dir
+from fareline.storage import Warehouse, fresh_dir
 
 
 def test_integer_text_conversions(spark):
@@ -313,7 +315,7 @@ def test_command_line_writes_results(spark, small):
 
     out = fresh_dir(spark, "cli-out")
     assert main(["run", "trip_duration_faults", "--feeds", small, "--show", "0", "--out", out]) == 0
-    assert sorted(r.feed for r in spark.read.parquet(out).collect()) == ["green", "yellow"]
+    assert sorted(r.feed for r in spark.read.parquet(out).collect()) == ["fhv", "green", "yellow"]
 
 
 def test_monthly_parquet_types_widen(spark):
@@ -340,3 +342,27 @@ def test_conformed_trip_column_names(spark):
         "VendorID", "RatecodeID", "improvement_surcharge", "PULocationID", "DOLocationID",
         "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount",
     ]
+
+
+def test_number_text_is_decimal_only(spark):
+    df = spark.createDataFrame([("74.0",), (" 7e1 ",), ("74d",), ("74F",), ("0x1p3",), ("NaN",)], "c string")
+    assert [r[0] for r in df.select(lenient_int("c")).collect()] == [74, 70, None, None, None, None]
+
+
+def test_keys_differ_around_1970(spark):
+    df = spark.sql("SELECT * FROM VALUES ('B1-', TIMESTAMP_NTZ'1970-01-01 00:00:05'), ('B1', TIMESTAMP_NTZ'1969-12-31 23:59:55') AS t(base, at)")
+    assert df.select(surrogate_key(F.col("base"), (F.col("at"), True)).alias("k")).distinct().count() == 2
+
+
+def test_mean_duration_is_rounded_once(spark):
+    parts = spark.sql("SELECT 'a' AS k, 1999999L AS sum_dur, 4000000L AS n_dur, 4000000L AS n_rows, 0L AS min_dur, 1L AS max_dur")
+    assert finish_duration_stats(parts, ["k"]).first().avg_trip_time.total_seconds() == 0
+
+
+def test_failed_rewrite_keeps_the_earlier_table(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path / "store"), "rewrite_db")
+    store.ensure_namespace()
+    store.save_table(spark.range(3), "kept")
+    with pytest.raises(Exception):
+        store.save_table(spark.range(3).select(F.raise_error(F.lit("stop")).alias("id")), "kept")
+    assert store.table("kept").count() == 3

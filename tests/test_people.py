@@ -35,25 +35,41 @@ def test_job_on_odd_rows(spark, odd, name):
 
 
 def _two_loads(spark):
-    # Made-up person records: ids 1-5 aged 25 + id, then ids 3-8 aged 30 + id with an occupation.
-    first = [(i, f"P{i}", 25 + i, "Town", None, 1) for i in range(1, 6)]
-    second = [(i, f"P{i}", 30 + i, "Town", "Job", 2) for i in range(3, 9)]
-    return spark.createDataFrame(first + second, "ID bigint, Name string, Age bigint, City string, Occupation string, load_no bigint")
+    # Made-up records: no ages at first, an id twice in one load, and a NULL that overwrites a name.
+    rows = [
+        (11, "Ines", None, "Port", None, 1),
+        (12, "Olaf", None, None, None, 1),
+        (12, "Olaf", 61, "Quay", "Pilot", 2),
+        (11, None, 40, "Port", "Cook", 2),
+        (13, "Uma", 7, "Hill", None, 2),
+        (13, "Uma", 7, "Hill", None, 2),
+    ]
+    return spark.createDataFrame(rows, "ID bigint, Name string, Age bigint, City string, Occupation string, load_no bigint")
 
 
 def test_append_widens_and_sums(spark):
     path = fresh_dir(spark, "people-literal")
     table, sums = people.people_append_evolving(spark, _two_loads(spark), path)
-    assert sums == [(1, 140), (2, 353)]
-    assert table.count() == 11
-    assert table.where(F.col("occupation").isNull()).count() == 5
+    assert sums == [(1, None), (2, 115)]
+    assert table.count() == 6
+    assert table.where(F.col("occupation").isNull()).count() == 4
 
 
 def test_merge_replaces_whole_rows(spark):
     table, _ = people.people_merge_upsert(spark, _two_loads(spark), fresh_dir(spark, "people-merge-literal"))
     rows = {r.id: r for r in table.collect()}
-    assert len(rows) == 8 and rows[3].age == 33
-    assert table.agg(F.sum("age")).first()[0] == 266
+    assert {i: (r.name, r.age, r.occupation) for i, r in rows.items()} == {
+        11: (None, 40, "Cook"), 12: ("Olaf", 61, "Pilot"), 13: ("Uma", 7, None),
+    }
+
+
+def test_loads_without_any_age_keep_its_type(spark):
+    loads = _two_loads(spark).where("load_no = 1")
+    for table, _ in (
+        people.people_append_evolving(spark, loads, fresh_dir(spark, "people-ageless")),
+        people.people_merge_upsert(spark, loads, fresh_dir(spark, "people-ageless")),
+    ):
+        assert dict(table.dtypes)["age"] == "bigint"
 
 
 def test_merge_is_idempotent(spark):
