@@ -42,7 +42,9 @@ class ByteEncoder:
         self._pieces, self._seen = Remembered(self._encode_piece), Remembered(self._encode_run)
 
     def _encode_piece(self, piece: str) -> bytes:
-        found = self._transducer.pieces(piece.encode().decode("latin-1"))
+        symbols = piece.encode().decode("latin-1")
+        # A piece that is a token stands as it is, even if merging would not give it.
+        found = [symbols] if symbols in self._ranks else self._transducer.pieces(symbols)
         return np.array([self._ranks[p] for p in found], "<u4").tobytes()
 
     def _encode_run(self, run: str) -> bytes:

@@ -11,6 +11,7 @@ that is lost or runs twice leaves no wrong result.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,6 +42,12 @@ _INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
 # Lower-cases A-Z and turns ASCII white space into spaces; the vocabulary tells neither apart.
 _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 
+# Small Latin letters, then perhaps signs; ">" is left out because it ends the names of special tokens.
+_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-=?@\[-`{-~]*)")
+# Byte-level vocabularies write bytes that are no visible Latin-1 character as characters from 256 on, in order.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
+
 
 class TokenEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
@@ -55,11 +62,16 @@ class TokenEncoder:
         self._seen = Remembered(self._encode_run)
 
     def _encode_run(self, run: bytes) -> bytes:
-        # Signs behind a plain letter are tokens of their own, so the word before them may be known.
-        word = run.rstrip(b".,;:!?|")
-        if word != run and word[-1:].isalpha():
-            return self._seen[word] + self._seen[run[len(word) :]]
-        return np.array(self._tokenizer.encode(run.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        found = _PLAIN_WORD.fullmatch(text := run.decode())
+        if not found:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        elif signs := found[2]:
+            # Signs behind a letter are tokens of their own, so the word before them may be known.
+            return self._seen[found[1].encode()] + self._seen[signs.encode()]
+        else:
+            # Such a word is one piece, which normalising and splitting leave as it is.
+            ids = [token.id for token in self._tokenizer.model.tokenize(run.decode("latin-1").translate(_BYTE_SIGNS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         data = (text or "").encode()
