@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,13 +17,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import Remembered, table, tokenizer_file
+from fareline.llm.corpus import Remembered, held, table, tokenizer_file
 from fareline.llm.merge_transducer import MergeTransducer
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Split pattern published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DECODE_IDS = 1 << 16
+#: Words whose ids a task remembers, twice as many at most.
+KNOWN_RUNS = 200_000
 
 
 class ByteEncoder:
@@ -39,17 +40,17 @@ class ByteEncoder:
         self._split = regex.compile(SPLIT)
         # Runs that the split pattern treats alike wherever they stand: words with one space before, and white space.
         self._runs = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-        self._pieces, self._seen = Remembered(self._encode_piece), Remembered(self._encode_run)
+        self._seen = Remembered(self._encode_run, KNOWN_RUNS)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1")
+    def _encode_run(self, run: str) -> bytes:
+        pieces = self._split.findall(run)
+        if len(pieces) > 1:
+            return b"".join(map(self._seen.__getitem__, pieces))
+        symbols = run.encode().decode("latin-1")
         # A piece that is a token stands as it is, even if merging would not give it.
         found = [symbols] if symbols in self._ranks else self._transducer.pieces(symbols)
         return np.array([self._ranks[p] for p in found], "<u4").tobytes()
 
-    def _encode_run(self, run: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._split.findall(run)))
-
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self._seen.__getitem__, self._runs.findall(text or "")))
 
@@ -65,17 +66,12 @@ class ByteEncoder:
         return "".join(self.stream(numbers[i : i + _DECODE_IDS] for i in range(0, len(numbers), _DECODE_IDS)))
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes) -> ByteEncoder:
-    return ByteEncoder(vocabulary)
-
-
 def encoded(text: Column, vocabulary: bytes) -> Column:
     """Binary column of the token ids of ``text`` (little-endian unsigned 32-bit); null and empty texts have none."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(vocabulary)
+        encoder = held(ByteEncoder, vocabulary)
         for texts in batches:
             yield texts.map(encoder.encode)
 
@@ -87,7 +83,7 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(vocabulary)
+        encoder = held(ByteEncoder, vocabulary)
         for values in batches:
             yield values.map(encoder.decode)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def held(make: Callable, *given):
+    """``make(*given)``, kept for the next tasks of this process.
+
+    Only one such object is kept: Python workers outlive jobs, and word tables
+    of an earlier job would take memory from the present one.  Jobs without
+    one call ``held.cache_clear()``.
+    """
+    return make(*given)
+
+
 class Remembered(dict):
     """Results of ``compute`` for short keys.  When it is full, keys not used since it last filled up go."""
 

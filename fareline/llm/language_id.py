@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import table
+from fareline.llm.corpus import held, table
 
 UNDETERMINED = "und"
 #: Bound on the labelled rows used to fit, shared evenly among the languages.
@@ -123,6 +123,7 @@ def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held.cache_clear()
         for texts in batches:
             yield pd.DataFrame(shared.value.predict(list(texts)), columns=["lang_pred", "score"])
 

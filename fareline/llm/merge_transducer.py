@@ -52,10 +52,12 @@ class MergeTransducer:
 
     def __init__(self, ranks: Mapping[str, int]):
         self.ranks = ranks
-        self._open = {piece[:n] for piece in ranks for n in range(1, len(piece))}
+        # Each maps a string to itself, so that all transitions share one copy of it.
+        self._open = {start: start for piece in ranks for start in (piece[:n] for n in range(1, len(piece)))}
+        self._known = {piece: piece for piece in ranks}
         self._edges: tuple[dict, dict] = ({}, {})
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._moves: dict[tuple[str, str], tuple[str, list[str]]] = {}
+        self._moves: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {}
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
         """The parts that stood at the start (0) or end (1) of ``piece`` while it was merged, and the rank that ended each.
@@ -90,13 +92,14 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _move(self, state: str, char: str) -> tuple[str, list[str]]:
+    def _move(self, state: str, char: str) -> tuple[str, tuple[str, ...]]:
         """Next state, and the pieces that may end with ``char``, longest first."""
         if len(self._moves) >= _MAX_TRANSITIONS:
             self._moves.clear()
         read = state + char
         ends = [read[i:] for i in range(len(read))]
-        move = next((end for end in ends if end in self._open), ""), [end for end in ends if end in self.ranks or end == char]
+        ended = tuple(self._known.get(end, end) for end in ends if end in self._known or end == char)
+        move = next((self._open[end] for end in ends if end in self._open), ""), ended
         self._moves[state, char] = move
         return move
 

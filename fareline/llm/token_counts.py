@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -20,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import Remembered, table, tokenizer_file
+from fareline.llm.corpus import Remembered, held, table, tokenizer_file
 from fareline.llm.merge_transducer import MergeTransducer, merged
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -85,17 +84,12 @@ class TokenCounter:
         return self._words[head] + inside + (self._words[tail] if tail else 0)
 
 
-@lru_cache(maxsize=2)
-def _counter(model: bytes) -> TokenCounter:
-    return TokenCounter(model)
-
-
 def token_count(text: Column, model: bytes) -> Column:
     """Number of tokens of ``text``; null and empty texts have none."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(model)
+        counter = held(TokenCounter, model)
         for texts in batches:
             yield pd.Series([counter.count(t) for t in texts], dtype="int64")
 

@@ -14,7 +14,6 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareline.llm.corpus import Remembered, table, tokenizer_file
+from fareline.llm.corpus import Remembered, held, table, tokenizer_file
 from fareline.storage import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -80,16 +79,11 @@ class TokenEncoder:
         return b"".join(map(self._seen.__getitem__, runs)) + self._end
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes, end_id: int) -> TokenEncoder:
-    return TokenEncoder(vocabulary, end_id)
-
-
 def train_dictionary(docs: DataFrame, count: int, vocabulary: bytes, end_id: int) -> bytes:
     """Dictionary from the serialized ids of a bounded sample of ``count`` rows; it changes file sizes, never what is read back."""
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, count // SAMPLE_DOCUMENTS))) == 0
     rows = docs.where(chosen & (F.col("text") != "")).select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).limit(2 * SAMPLE_DOCUMENTS).collect()
-    parts = [_encoder(vocabulary, end_id).encode(r.text) for r in rows]
+    parts = [held(TokenEncoder, vocabulary, end_id).encode(r.text) for r in rows]
     if sum(map(len, parts)) < 10 * DICTIONARY_BYTES:
         return b"".join(parts)[:DICTIONARY_BYTES]
     return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
@@ -145,7 +139,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int =
 
     @F.pandas_udf("n_tokens long, frame binary")
     def compressed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(vocabulary, end_id)
+        encoder = held(TokenEncoder, vocabulary, end_id)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=shared)
         for texts in batches:
