@@ -13,6 +13,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from fareline.jobs import all_jobs
+from fareline.plans.quality import failed_last_run
+
+TESTED_JOBS = ("build_warehouse", "warehouse_data_tests")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -41,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
-    return 0
+    # Data tests that fail at error level leave their tables in place but fail the run.
+    return int(args.job in TESTED_JOBS and failed_last_run(spark, args.feeds))
 
 
 if __name__ == "__main__":

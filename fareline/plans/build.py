@@ -1,8 +1,9 @@
 """The whole warehouse build, in dependency order, followed by its data tests.
 
 Seed, dimension, facts and marts are stored tables replaced on every run;
-staging models are views, checkpointed once inside the build so the facts
-and the data tests share one deduplicating shuffle.  Each stored model is read back from storage by
+staging models are views over the feeds.  The build stores the rows of the
+deduplicating ones once, so that facts and data tests share one shuffle, and
+deletes these copies when it ends.  Each stored model is read back from storage by
 the models after it, so later steps do not recompute earlier ones and a
 lost executor only repeats the step it was running.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.plans import warehouse as wh
 from fareline.plans.quality import data_tests, report_failures
 from fareline.sources.files import read_table
-from fareline.storage import Warehouse, storage_root
+from fareline.storage import Warehouse, fresh_dir, remove_own_output
 
 log = logging.getLogger(__name__)
 
@@ -39,17 +40,16 @@ def build_warehouse(spark: SparkSession, source_dir: str, is_test_run: bool = Fa
     failed and leaves the tables in place.
     """
     store = Warehouse.for_input(spark, source_dir)
-    storage_root(spark)  # makes sure checkpoint() has a shared folder
     zones = read_table(spark, source_dir, "zones")
     seed = store.save_table(wh.load_zone_seed(zones), "taxi_zone_lookup")
-    # Staging models stay views; inside the build each deduplicating model is
-    # checkpointed once, so the facts and the data tests share one shuffle.
-    stg_green = store.save_view(
-        wh.stg_green_tripdata(read_table(spark, source_dir, "green_trips"), is_test_run).checkpoint(), "stg_green_tripdata"
-    )
-    stg_yellow = store.save_view(
-        wh.stg_yellow_tripdata(read_table(spark, source_dir, "yellow_trips"), is_test_run).checkpoint(), "stg_yellow_tripdata"
-    )
+    copies = fresh_dir(spark, "staged")
+
+    def staged(model: DataFrame, name: str) -> DataFrame:
+        store.save_view(model, name).write.parquet(f"{copies}/{name}")
+        return spark.read.parquet(f"{copies}/{name}")
+
+    stg_green = staged(wh.stg_green_tripdata(read_table(spark, source_dir, "green_trips"), is_test_run), "stg_green_tripdata")
+    stg_yellow = staged(wh.stg_yellow_tripdata(read_table(spark, source_dir, "yellow_trips"), is_test_run), "stg_yellow_tripdata")
     stg_fhv = store.save_view(wh.stg_fhv_tripdata(read_table(spark, source_dir, "fhv_trips"), is_test_run), "stg_fhv_tripdata")
     dim = store.save_table(wh.dim_zones(seed), "dim_zones")
     facts = store.save_table(wh.fact_trips(stg_green, stg_yellow, dim), "fact_trips")
@@ -63,6 +63,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, is_test_run: bool = Fa
         "dm_monthly_zone_revenue": revenue,
     }
     tests = store.save_table(data_tests(models, seed.withColumnRenamed("locationid", "LocationID")), "data_test_results")
+    remove_own_output(spark, copies)
     failed = report_failures(tests)
     if failed:
         log.error("warehouse build failed its error-level data tests; tables are kept")

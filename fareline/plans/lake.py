@@ -25,9 +25,9 @@ from fareline.operators.quality import DataTestFailure, require_not_empty
 from fareline.plans.analytics import MANIFEST_NUMERIC
 from fareline.sinks.files import sink_csv, sink_parquet, sink_parquet_micros, sink_partitioned, sink_repartitioned
 from fareline.sinks.jdbc import sink_jdbc
-from fareline.sinks.tables import conform_trip_columns, create_table_as, external_table, insert_append
+from fareline.sinks.tables import conform_trip_columns, create_table_as, external_table, insert_append, table_exists
 from fareline.sources.files import read_table, rows_per_file, table_path
-from fareline.storage import Warehouse, dataset_tag, fresh_dir, path_exists, storage_root
+from fareline.storage import Warehouse, dataset_tag, fresh_dir, storage_root
 
 log = logging.getLogger(__name__)
 
@@ -331,39 +331,46 @@ def run_fhv_even_file_export(spark: SparkSession, source_dir: str, files: int =
 # -- partitioned and clustered layout --------------------------------------------------
 
 
+PARTITIONED_TRIPS = "green_trips_partitioned"
+
+
 def partition_cluster_trips(trips: DataFrame, path: str) -> None:
     """Store trips partitioned by pickup date, ordered by pickup location inside each date."""
     dated = trips.withColumn("lpep_pickup_date", F.to_date("lpep_pickup_datetime"))
     sink_partitioned(dated, path, "lpep_pickup_date", cluster_by=["PULocationID", "lpep_pickup_datetime"])
 
 
-def _register_partitioned(spark: SparkSession, name: str, path: str) -> None:
-    """Register a date-partitioned folder as a table and record its date partitions in the catalog."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+def _files_digest(trips: DataFrame) -> str:
+    """A number that changes when a file behind ``trips`` does; reads no columns."""
+    files = trips.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
 
 
-def partitioned_trips_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The date-partitioned green trip table of ``source_dir``, stored on first use."""
+def run_partition_cluster_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the green trips partitioned by pickup date and clustered by pickup location; returns its rows.
+
+    The layout is written to a new folder, and the table reads it once it is complete.
+    """
     wh = Warehouse.for_input(spark, source_dir)
-    name = wh.qualified("green_trips_partitioned")
-    path = wh.path("green_trips_partitioned")
-    if not path_exists(spark, path):
-        partition_cluster_trips(read_table(spark, source_dir, "green_trips"), path)
-    _register_partitioned(spark, name, path)
+    trips = read_table(spark, source_dir, "green_trips")
+    digest = _files_digest(trips)
+    path = f"{fresh_dir(spark, 'green-trips-partitioned')}/rows"
+    partition_cluster_trips(trips, path)
+    wh.repoint(PARTITIONED_TRIPS, path)
+    name = wh.qualified(PARTITIONED_TRIPS)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('source_files' = '{digest}')")
     return spark.table(name)
 
 
-def run_partition_cluster_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the green trips partitioned by pickup date and clustered by pickup location; returns its rows."""
-    wh = Warehouse.for_input(spark, source_dir)
-    name = wh.qualified("green_trips_partitioned")
-    path = wh.path("green_trips_partitioned")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    partition_cluster_trips(read_table(spark, source_dir, "green_trips"), path)
-    _register_partitioned(spark, name, path)
-    return spark.table(name)
+def partitioned_trips_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date-partitioned green trip table of ``source_dir``; stored anew if it is missing or the feed has changed."""
+    name = Warehouse.for_input(spark, source_dir).qualified(PARTITIONED_TRIPS)
+    if table_exists(spark, name):
+        stored = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'source_files'").first()
+        if stored and stored.value == _files_digest(read_table(spark, source_dir, "green_trips")):
+            return spark.table(name)
+    return run_partition_cluster_trips(spark, source_dir)
 
 
 def pickup_locations_between(trips: DataFrame, first: str, last: str, date_column: str | None = None) -> DataFrame:
@@ -376,7 +383,9 @@ def run_pickup_locations_between(spark: SparkSession, source_dir: str, first: st
     """Answer on the plain and on the partitioned layout, check they agree, return the partitioned answer."""
     plain = pickup_locations_between(read_table(spark, source_dir, "green_trips"), first, last)
     part = pickup_locations_between(partitioned_trips_table(spark, source_dir), first, last, "lpep_pickup_date")
-    if plain.exceptAll(part).limit(1).count() or part.exceptAll(plain).limit(1).count():
+    left, right = plain.withColumn("plain", F.lit(True)), part.withColumn("part", F.lit(True))
+    both = left.join(right, left["PULocationID"].eqNullSafe(right["PULocationID"]), "full")
+    if both.where("plain is null or part is null").limit(1).count():
         raise DataTestFailure("the partitioned layout answers differently from the plain table")
     return part
 

@@ -142,6 +142,12 @@ def report_failures(results: DataFrame) -> bool:
     return failed
 
 
+def failed_last_run(spark: SparkSession, source_dir: str) -> bool:
+    """Whether the stored results of the latest data tests hold a failure at error level."""
+    results = Warehouse.for_input(spark, source_dir).table("data_test_results")
+    return results.where(~F.col("passed") & (F.col("severity") == ERROR)).limit(1).count() > 0
+
+
 def run_warehouse_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve declared tests over models built from the raw feeds in ``source_dir``.
 

@@ -75,6 +75,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
+    """The one folder in which ``job`` keeps its results for the feeds in ``source_dir``, run after run."""
+    return f"{storage_root(spark)}/jobs/{dataset_tag(source_dir)}/{job}"
+
+
 @dataclass
 class Warehouse:
     """A namespace of stored tables kept as Parquet folders under one location.

@@ -18,7 +18,7 @@ from fareline.functions.casts import parse_timestamp
 from fareline.operators.aggregates import duration_parts, finish_duration_stats
 from fareline.operators.joins import join_both_zones
 from fareline.sources.files import read_table, table_path
-from fareline.storage import fresh_dir, path_exists
+from fareline.storage import fresh_dir, job_dir, path_exists
 from fareline.streaming.messages import TRIP_FIELDS, encode_trip_message, event_time, parse_trip_messages
 from fareline.streaming.sinks import AppendOnce, KeyedUpsert, Overwrite
 from fareline.streaming.sources import file_stream, topic_stream
@@ -63,6 +63,13 @@ def run_to_end(
     return query
 
 
+def _table_of(sink, rows: DataFrame) -> DataFrame:
+    """What ``sink`` has stored; before the first message an empty table with the columns of ``rows``."""
+    spark = rows.sparkSession
+    stored = sink.table(spark)
+    return spark.createDataFrame([], rows.schema) if stored is None else stored
+
+
 # -- parsing and landing -------------------------------------------------------
 
 
@@ -82,7 +89,7 @@ def parse_trips_to(stream: DataFrame, out: str) -> DataFrame:
 
 
 def run_stream_parse_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_trips_to(trip_topic(spark, source_dir), fresh_dir(spark, "stream-parse"))
+    return parse_trips_to(trip_topic(spark, source_dir), job_dir(spark, source_dir, "stream-parse"))
 
 
 LANDED_COLUMNS = [
@@ -118,13 +125,14 @@ def landed_trips(envelopes: DataFrame) -> DataFrame:
 
 def land_trips_to(stream: DataFrame, out: str) -> DataFrame:
     sink = AppendOnce(f"{out}/trips")
-    run_to_end(landed_trips(stream), f"{out}/_checkpoint", sink=sink)
-    return sink.table(stream.sparkSession).select(*LANDED_COLUMNS)
+    landed = landed_trips(stream)
+    run_to_end(landed, f"{out}/_checkpoint", sink=sink)
+    return _table_of(sink, landed).select(*LANDED_COLUMNS)
 
 
 def run_stream_land_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every message once per (partition, offset) into a stored table and return it."""
-    return land_trips_to(trip_topic(spark, source_dir), fresh_dir(spark, "stream-land"))
+    return land_trips_to(trip_topic(spark, source_dir), job_dir(spark, source_dir, "stream-land"))
 
 
 # Lateness buckets: (label, upper bound in hours, exclusive); the last has no bound.
@@ -240,12 +248,13 @@ def stream_window_dropoff_counts(envelopes: DataFrame, watermark: str | None = N
 
 def window_counts_to(stream: DataFrame, out: str) -> DataFrame:
     sink = KeyedUpsert(f"{out}/counts", ["window", "DOLocationID"], partition_by=F.to_date(F.col("window.start")))
-    run_to_end(stream_window_dropoff_counts(stream), f"{out}/_checkpoint", "update", sink=sink)
-    return sink.table(stream.sparkSession).select("window", "DOLocationID", "count")
+    counts = stream_window_dropoff_counts(stream)
+    run_to_end(counts, f"{out}/_checkpoint", "update", sink=sink)
+    return _table_of(sink, counts).select("window", "DOLocationID", "count")
 
 
 def run_stream_window_dropoff_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return window_counts_to(trip_topic(spark, source_dir), fresh_dir(spark, "stream-windows"))
+    return window_counts_to(trip_topic(spark, source_dir), job_dir(spark, source_dir, "stream-windows"))
 
 
 def stream_popular_destinations(envelopes: DataFrame) -> DataFrame:
@@ -270,10 +279,11 @@ class ShowRanking(Overwrite):
 
 def run_stream_popular_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-emit the full dropoff ranking on every micro-batch; returns the last ranking."""
-    out = fresh_dir(spark, "stream-popular")
+    out = job_dir(spark, source_dir, "stream-popular")
     sink = ShowRanking(f"{out}/ranking")
-    run_to_end(stream_popular_destinations(trip_topic(spark, source_dir)), f"{out}/_checkpoint", "complete", sink=sink)
-    return sink.table(spark).select("window", "DOLocationID", "count").orderBy(F.desc("count"), "DOLocationID")
+    counts = stream_popular_destinations(trip_topic(spark, source_dir))
+    run_to_end(counts, f"{out}/_checkpoint", "complete", sink=sink)
+    return _table_of(sink, counts).select("window", "DOLocationID", "count").orderBy(F.desc("count"), "DOLocationID")
 
 
 # -- yellow trips with zones --------------------------------------------------------
@@ -298,7 +308,7 @@ def join_zones_to(stream: DataFrame, zones: DataFrame, out: str) -> DataFrame:
 
 
 def run_stream_join_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return join_zones_to(yellow_stream(spark, source_dir), read_table(spark, source_dir, "zones"), fresh_dir(spark, "stream-join"))
+    return join_zones_to(yellow_stream(spark, source_dir), read_table(spark, source_dir, "zones"), job_dir(spark, source_dir, "stream-join"))
 
 
 def stream_route_parts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -311,20 +321,21 @@ def route_stats_to(stream: DataFrame, zones: DataFrame, out: str, with_count: bo
     sink = KeyedUpsert(
         f"{out}/routes", ROUTE_KEYS, transform=lambda b: finish_duration_stats(b, ROUTE_KEYS, with_count)
     )
-    run_to_end(stream_route_parts(stream, zones), f"{out}/_checkpoint", "update", sink=sink)
-    return sink.table(stream.sparkSession)
+    parts = stream_route_parts(stream, zones)
+    run_to_end(parts, f"{out}/_checkpoint", "update", sink=sink)
+    return _table_of(sink, finish_duration_stats(parts, ROUTE_KEYS, with_count))
 
 
 def run_stream_route_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep mean, least and greatest trip time per zone-name pair in a stored table."""
     zones = read_table(spark, source_dir, "zones")
-    return route_stats_to(yellow_stream(spark, source_dir), zones, fresh_dir(spark, "stream-route-times"), False)
+    return route_stats_to(yellow_stream(spark, source_dir), zones, job_dir(spark, source_dir, "stream-route-times"), False)
 
 
 def run_stream_route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """As route times, with trip counts, changed pairs upserted into a stored table."""
     zones = read_table(spark, source_dir, "zones")
-    return route_stats_to(yellow_stream(spark, source_dir), zones, fresh_dir(spark, "stream-route-counts"), True)
+    return route_stats_to(yellow_stream(spark, source_dir), zones, job_dir(spark, source_dir, "stream-route-counts"), True)
 
 
 # -- publishing ------------------------------------------------------------------------------

@@ -97,6 +97,12 @@ def _decode_by_field(text: Column) -> Column:
     return F.struct(*fields)
 
 
+def _is_date_text(found: Column) -> Column:
+    """Whether text starts like ``2021-01-31``, as no number, list or object in JSON does."""
+    dashes = (F.substring(found, 5, 1) == "-") & (F.substring(found, 8, 1) == "-")
+    return dashes & F.substring(found, 1, 1).between("0", "9")
+
+
 def decode_trip_message(value: Column) -> Column:
     """The struct of trip fields in a message value.
 
@@ -106,15 +112,21 @@ def decode_trip_message(value: Column) -> Column:
     only.  Field names match case-sensitively.
 
     Messages are read with ``from_json``, which is fast but drops the whole
-    record when one field has the wrong kind; only records it leaves empty
-    are decoded again field by field.
+    record when one field has the wrong kind, keeps numbers and objects as the
+    text of a text field, and reads ``"NaN"`` as a number.  Records that come out
+    empty, or with a value that may be such a one, are decoded again field by field.
     """
     text = value.cast("string")
     fast = F.from_json(text, TRIP_MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
-    empty = fast.isNull()
-    for name in TRIP_FIELDS:
-        empty = empty & fast[name].isNull() if name != TRIP_FIELDS[0] else fast.isNull() | fast[name].isNull()
-    return F.when(empty, _decode_by_field(text)).otherwise(fast)
+    empty, doubtful = F.lit(True), F.lit(False)
+    for f in TRIP_MESSAGE_SCHEMA.fields:
+        found = fast[f.name]
+        empty = empty & found.isNull()
+        if isinstance(f.dataType, StringType):
+            doubtful = doubtful | ~F.coalesce(_is_date_text(found), F.lit(True))
+        elif isinstance(f.dataType, DoubleType):
+            doubtful = doubtful | F.coalesce(F.isnan(found) | (F.abs(found) == float("inf")), F.lit(False))
+    return F.when(fast.isNull() | empty | doubtful, _decode_by_field(text)).otherwise(fast)
 
 
 def parse_trip_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:

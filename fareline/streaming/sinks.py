@@ -6,7 +6,7 @@ idempotent: writing the same batch twice leaves the same table.
 * ``KeyedUpsert`` keeps one row per key.  Each batch's changed rows replace
   the stored rows with the same key; the merged table is written as the
   version of that batch id (a ``batch_id=`` folder, replaced on replay),
-  or, for tables partitioned by day, only the touched days are rewritten.
+  or, for tables partitioned by day, only the touched days get a new version.
   Versions this run wrote are deleted once two newer ones exist.
 * ``AppendOnce`` appends rows whose key is not stored yet; a replayed batch
   finds its rows stored and adds nothing.  Keys are (topic partition,
@@ -54,15 +54,29 @@ def _version_exists(spark: SparkSession, root: str, batch_id: int) -> bool:
     return path_exists(spark, f"{root}/{VERSION_COLUMN}={batch_id}")
 
 
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """The partitioned files under ``root``; None before any rows have been written."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return spark.read.parquet(root) if found else None
+
+
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a keyed table, or None before the first batch."""
-    if not path_exists(spark, root):
+    versions = _stored(spark, root)
+    if versions is None:
         return None
-    versions = spark.read.parquet(root)
     newest = versions.agg(F.max(VERSION_COLUMN)).scalar()
     return versions.where(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
 
 
+def latest_parts(versions: DataFrame) -> DataFrame:
+    """Of every partition the rows of its newest version."""
+    newest = versions.groupBy(PART_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return versions.join(newest, [PART_COLUMN, VERSION_COLUMN]).drop(VERSION_COLUMN)
+
+
 class KeyedUpsert:
     """``foreachBatch`` sink that upserts each batch's rows into a table keyed by ``keys``.
 
@@ -71,8 +85,9 @@ class KeyedUpsert:
     merged table is written as the version of the batch (for tables bounded
     by their key space, such as zone pairs).  With ``partition_by`` (a
     column expression, e.g. the window's day) only the partitions the batch
-    touches are read, merged and rewritten, so a batch costs what it changes,
-    not the size of the table.
+    touches are read, merged and written as new versions, so a batch costs what
+    it changes, not the size of the table.  The earlier version stays until the
+    new one is complete, so a batch that was interrupted starts again from it.
     """
 
     def __init__(self, root: str, keys: Sequence[str], transform=None, partition_by: Column | None = None):
@@ -81,6 +96,7 @@ class KeyedUpsert:
         self.transform = transform
         self.partition_by = partition_by
         self._written: list[int] = []
+        self._parts: dict[str, list[int]] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.transform is not None:
@@ -114,38 +130,35 @@ class KeyedUpsert:
 
     def _rewrite_partitions(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tagged = batch.withColumn(PART_COLUMN, self.partition_by)
-        # Partitions touched by this batch: one value per day it covers.
-        touched = [r[0] for r in tagged.select(PART_COLUMN).distinct().collect()]
-        current = None
-        if path_exists(spark, self.root):
-            current = spark.read.parquet(self.root).where(F.col(PART_COLUMN).isin(touched))
-        merged = self._merge(current, tagged)
-        staging = None
-        if current is not None:
-            # The merged rows are read from the folders about to be replaced, so they
-            # are staged first, in a folder of this batch that is removed afterwards.
-            staging = f"{self.root}_staging/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(staging)
-            merged = spark.read.parquet(staging)
-        # One task per partition value keeps one file per day; a day of keyed
-        # rows (windows x zones) is small.
-        (
-            merged.repartition(F.col(PART_COLUMN))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART_COLUMN)
-            .parquet(self.root)
-        )
-        if staging is not None:
-            remove_own_output(spark, staging)
+        tagged = batch.withColumn(PART_COLUMN, self.partition_by).persist()
+        try:
+            # Partitions touched by this batch: one value per day it covers.
+            touched = [r[0] for r in tagged.select(PART_COLUMN).distinct().collect()]
+            current = _stored(spark, self.root)
+            if current is not None:
+                # A replayed batch starts from what stood before it.
+                before = current.where(F.col(PART_COLUMN).isin(touched) & (F.col(VERSION_COLUMN) < batch_id))
+                current = latest_parts(before)
+            merged = self._merge(current, tagged).withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint"))
+            # One task per partition value keeps one file per day; a day of keyed
+            # rows (windows x zones) is small.
+            (
+                merged.repartition(F.col(PART_COLUMN))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PART_COLUMN, VERSION_COLUMN)
+                .parquet(self.root)
+            )
+        finally:
+            tagged.unpersist()
+        for part in touched:
+            _drop_superseded(spark, f"{self.root}/{PART_COLUMN}={part}", self._parts.setdefault(str(part), []), batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
         if self.partition_by is None:
             return latest_version(spark, self.root)
-        if not path_exists(spark, self.root):
-            return None
-        return spark.read.parquet(self.root).drop(PART_COLUMN)
+        versions = _stored(spark, self.root)
+        return None if versions is None else latest_parts(versions).drop(PART_COLUMN)
 
 
 class Overwrite:
@@ -175,25 +188,22 @@ class AppendOnce:
         self.partition = partition
         self.offset = offset
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(self.path) if path_exists(spark, self.path) else None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = [self.partition, self.offset]
         fresh = batch.dropDuplicates(keys)
-        stored = self._stored(spark)
+        stored = _stored(spark, self.path)
         if stored is not None:
             # Offset range of this batch per topic partition: one row per partition.
             ranges = fresh.groupBy(self.partition).agg(F.min(self.offset).alias("lo"), F.max(self.offset).alias("hi")).collect()
             window = F.lit(False)
             for r in ranges:
                 window = window | (
-                    (F.col(self.partition) == r["partition"]) & F.col(self.offset).between(r["lo"], r["hi"])
+                    (F.col(self.partition) == r[self.partition]) & F.col(self.offset).between(r["lo"], r["hi"])
                 )
             seen = stored.where(window).select(*keys)
             fresh = fresh.join(seen, keys, "left_anti")
         fresh.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
-        return self._stored(spark)
+        return _stored(spark, self.path)

@@ -144,3 +144,15 @@ def test_flat_only_clean_writes_no_partitioned_copy(spark, small):
     assert os.path.isdir(f"{out}/flat") and not os.path.exists(f"{out}/by_date")
     assert report.rows_out == stored.count()
     assert report.vendor_ids == stored.select("vendor_id").distinct().count()
+
+
+def test_partitioned_layout_follows_its_feed(spark, small):
+    feeds = fresh_dir(spark, "shrinking-feed")
+    trips = read_table(spark, small, "green_trips")
+    trips.write.parquet(f"{feeds}/green_trips.parquet")
+    lake.run_pickup_locations_between(spark, feeds)
+    fewer = trips.where("lpep_pickup_datetime < timestamp_ntz'2021-03-05'")
+    fewer.write.mode("overwrite").parquet(f"{feeds}/green_trips.parquet")
+    got = lake.run_pickup_locations_between(spark, feeds).collect()
+    assert got == lake.pickup_locations_between(fewer, "2021-03-01", "2021-03-15").collect()
+    assert lake.run_partition_cluster_trips(spark, feeds).count() == fewer.count()

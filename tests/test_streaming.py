@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.sources.files import read_table
 from fareline.storage import fresh_dir
@@ -190,3 +191,49 @@ def test_continuing_trigger_returns_the_running_query(spark, small):
     finally:
         query.stop()
     assert spark.read.parquet(f"{out}/rows").count() == spark.read.parquet(f"{small}/trip_messages.parquet").count()
+
+
+def test_text_fields_and_numbers_of_the_wrong_kind_are_null(spark):
+    # Made-up message values: numbers, lists and objects where text belongs, text where a number belongs.
+    values = [
+        '{"lpep_pickup_datetime": 20210101, "DOLocationID": 5}',
+        '{"lpep_pickup_datetime": {"a": 1}, "lpep_dropoff_datetime": [10,-1,-1], "DOLocationID": 6}',
+        '{"trip_distance": "NaN", "DOLocationID": 7, "lpep_pickup_datetime": "soon"}',
+    ]
+    df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    assert [tuple(r) for r in parse_trip_messages(df).collect()] == [
+        (None, None, None, 5, None, None, None),
+        (None, None, None, 6, None, None, None),
+        ("soon", None, None, 7, None, None, None),
+    ]
+
+
+def test_an_interrupted_batch_of_a_partitioned_table_starts_again(spark):
+    from fareline.streaming.sinks import KeyedUpsert
+
+    root = fresh_dir(spark, "replay-days")
+    rows = lambda *r: spark.createDataFrame(list(r), "k bigint, day string, v bigint")
+    sink = KeyedUpsert(root, ["k", "day"], partition_by=F.to_date("day"))
+    sink(rows((1, "2021-01-01", 10), (2, "2021-01-02", 20)), 0)
+    second = rows((3, "2021-01-01", 30), (2, "2021-01-02", 25))
+    # The batch stops after it has written only one of its two days.
+    KeyedUpsert(root, ["k", "day"], partition_by=F.to_date("day"))(second.where("k = 3"), 1)
+    KeyedUpsert(root, ["k", "day"], partition_by=F.to_date("day"))(second, 1)
+    assert sorted((r.k, r.v) for r in sink.table(spark).collect()) == [(1, 10), (2, 25), (3, 30)]
+
+
+def test_jobs_on_an_empty_topic_give_empty_tables_and_go_on(spark, small):
+    feeds = fresh_dir(spark, "growing-feeds")
+    topic = spark.read.parquet(f"{small}/trip_messages.parquet")
+    topic.limit(0).write.parquet(f"{feeds}/trip_messages.parquet")
+    runs = (jobs.run_stream_land_trips, jobs.run_stream_window_dropoff_counts, jobs.run_stream_popular_destinations)
+    columns = [(run(spark, feeds).count(), run(spark, feeds).columns) for run in runs]
+    assert [n for n, _ in columns] == [0, 0, 0]
+    half = topic.where("offset % 2 = 0")
+    messages = lambda rows: rows.select("partition", "offset").distinct().count()
+    half.write.mode("append").parquet(f"{feeds}/trip_messages.parquet")
+    assert runs[0](spark, feeds).count() == messages(half)
+    topic.where("offset % 2 = 1").write.mode("append").parquet(f"{feeds}/trip_messages.parquet")
+    assert runs[0](spark, feeds).count() == messages(topic)
+    assert_same_rows(runs[1](spark, feeds).collect(), jobs.stream_window_dropoff_counts(topic).collect())
+    assert [run(spark, feeds).columns for run in runs] == [c for _, c in columns]
