@@ -12,12 +12,11 @@ import codecs
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import Remembered, held, table, tokenizer_file
+from fareline.llm.corpus import Remembered, convert_column, held, table, tokenizer_file
 from fareline.llm.merge_transducer import MergeTransducer
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -66,43 +65,28 @@ class ByteEncoder:
         return "".join(self.stream(numbers[i : i + _DECODE_IDS] for i in range(0, len(numbers), _DECODE_IDS)))
 
 
-def encoded(text: Column, vocabulary: bytes) -> Column:
-    """Binary column of the token ids of ``text`` (little-endian unsigned 32-bit); null and empty texts have none."""
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = held(ByteEncoder, vocabulary)
-        for texts in batches:
-            yield texts.map(encoder.encode)
-
-    return encode(text)
-
-
-def decoded(ids: Column, vocabulary: bytes) -> Column:
-    """Text of a binary column of token ids."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = held(ByteEncoder, vocabulary)
-        for values in batches:
-            yield values.map(encoder.decode)
+def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """Documents as ``doc_id``, ``ids`` and ``n_tokens``, one row per row of ``docs``, repeated rows included.
 
-    return decode(ids)
+    ``ids`` is binary, little-endian unsigned 32-bit; null and empty texts have none.
+    """
+    texts = docs.select("doc_id", F.col("text").alias("ids"))
+    ids = convert_column(texts, "ids", "binary", lambda: held(ByteEncoder, vocabulary).encode)
+    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
-def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Documents as ``doc_id``, ``ids`` (binary) and ``n_tokens``, one row per row of ``docs``, repeated rows included."""
-    ids = docs.select("doc_id", encoded(F.coalesce("text", F.lit("")), vocabulary).alias("ids"))
-    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``encoded`` with a column ``text``, decoded from the token ids in ``ids``."""
+    return convert_column(encoded.withColumn("text", F.col("ids")), "text", "string", lambda: held(ByteEncoder, vocabulary).decode)
 
 
 def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, digest of the ids, and digest of the text decoded from them, for every document."""
     vocabulary = tokenizer_file(VOCABULARY)
-    ids = encode_documents(table(spark, folder, "documents"), vocabulary)
-    return ids.select(
+    decoded = decode_documents(encode_documents(table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_ROWS_AT_ONCE = 256
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +35,27 @@ def held(make: Callable, *given):
     return make(*given)
 
 
+def convert_column(docs: DataFrame, column: str, kind: str, prepare: Callable[[], Callable]) -> DataFrame:
+    """``docs`` with each value of ``column`` replaced by what the function from ``prepare`` makes of it, ``binary`` or ``string``.
+
+    Rows are converted and handed on a few at a time, so the results of a whole
+    batch of long texts never stand in memory together.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = prepare()
+        for batch in batches:
+            place = batch.schema.get_field_index(column)
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
+                made = pa.array(map(function, part.column(place).to_pylist()), pa.type_for_alias(kind))
+                yield part.set_column(place, column, made)
+        # Python workers wait for later tasks, and Arrow would keep the memory of this one.
+        pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(convert, docs.withColumn(column, F.lit(None).cast(kind)).schema)
+
+
 class Remembered(dict):
     """Results of ``compute`` for short keys.  When it is full, keys not used since it last filled up go."""
 

@@ -97,6 +97,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, landmarks: int = L
 
     @F.pandas_udf("binary")
     def bits(texts: pd.Series) -> pd.Series:
+        held.cache_clear()
         return pd.Series([np.packbits(presence([t]).astype(bool)).tobytes() for t in texts])
 
     chosen = labelled.where(place < share[F.col("lang")]).select("lang", bits("text").alias("bits")).limit(4 * rows)

@@ -56,7 +56,7 @@ def test_shard_encoder_matches_the_library():
 def test_odd_documents_round_trip(odd_docs):
     vocabulary = tokenizer_file(byte_bpe.VOCABULARY)
     rows = byte_bpe.encode_documents(odd_docs, vocabulary)
-    back = rows.select("doc_id", byte_bpe.decoded(rows.ids, vocabulary).alias("text")).collect()
+    back = byte_bpe.decode_documents(rows, vocabulary).collect()
     assert sorted((r.doc_id or 0, r.text) for r in back) == sorted((r.doc_id or 0, r.text or "") for r in odd_docs.collect())
     counted = token_counts.count_tokens(odd_docs, tokenizer_file(token_counts.VOCABULARY)).collect()
     assert len(counted) == 9 and {r.doc_id for r in counted if r.n_tokens == 0} == {3, 4}
