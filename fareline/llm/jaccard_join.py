@@ -45,11 +45,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def minhash(found: np.ndarray) -> np.ndarray:
-    """MinHash values of a set of shingles as unsigned 32-bit integers."""
+    """MinHash values of a set of shingles, 16 bits of each: chance agreement may add a candidate, and none is lost."""
     lowest = np.full(_VALUES, np.iinfo(np.uint64).max)
     for i in range(0, len(found), 2048):
         np.minimum(lowest, (found[i : i + 2048] * _SPREADS[:, None]).min(axis=1), out=lowest)
-    return (lowest >> np.uint64(32)).astype("<u4")
+    # The leading bits of a minimum are mostly zero, so lower ones are kept.
+    return (lowest >> np.uint64(16)).astype("<u2")
 
 
 def least_agreeing(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
@@ -93,7 +94,7 @@ def _pairs(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _likely(group: pd.DataFrame, needed: dict[int, int]) -> pd.DataFrame:
     """Links, as few as connect them, between members of a bucket that may reach the threshold."""
-    values = np.frombuffer(b"".join(group["payload"]), "<u4").reshape(len(group), -1)
+    values = np.frombuffer(b"".join(group["payload"]), "<u2").reshape(len(group), -1)
     left, right = _pairs(group["side"].to_numpy())
     kept = []
     for start in range(0, len(left), _PAIRS_AT_ONCE):
@@ -190,7 +191,8 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 def _candidate_groups(unique: DataFrame) -> DataFrame:
     """``node`` and ``root`` of documents connected by pairs that may reach the threshold."""
-    band = lambda i: F.xxhash64(i, F.substring("values", i * (4 * BAND_VALUES) + 1, F.lit(4 * BAND_VALUES)))
+    width = 2 * BAND_VALUES
+    band = lambda i: F.xxhash64(i, F.substring("values", i * width + 1, F.lit(width)))
     bands = unique.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("place"))
     buckets = bands.groupBy("place").agg(
         F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("members")
