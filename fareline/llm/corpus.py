@@ -35,6 +35,11 @@ def held(make: Callable, *given):
     return make(*given)
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps from earlier tasks of this process; Python workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def convert_column(docs: DataFrame, column: str, kind: str, prepare: Callable[[], Callable]) -> DataFrame:
     """``docs`` with each value of ``column`` replaced by what the function from ``prepare`` makes of it, ``binary`` or ``string``.
 
@@ -43,6 +48,7 @@ def convert_column(docs: DataFrame, column: str, kind: str, prepare: Callable[[]
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         function = prepare()
         for batch in batches:
             place = batch.schema.get_field_index(column)
@@ -50,8 +56,7 @@ def convert_column(docs: DataFrame, column: str, kind: str, prepare: Callable[[]
                 part = batch.slice(start, _ROWS_AT_ONCE)
                 made = pa.array(map(function, part.column(place).to_pylist()), pa.type_for_alias(kind))
                 yield part.set_column(place, column, made)
-        # Python workers wait for later tasks, and Arrow would keep the memory of this one.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(convert, docs.withColumn(column, F.lit(None).cast(kind)).schema)
 

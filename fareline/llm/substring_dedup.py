@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import table
+from fareline.llm.corpus import release_memory, table
 from fareline.llm.words import mixed, plain_words, run_hashes, word_hashes
 
 WINDOW_WORDS = 50
@@ -65,6 +65,7 @@ def _partition_sketches(bits: int):
         return pd.DataFrame(rows, columns=["slice", "cells"])
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         held, size = [], 0
         for batch in batches:
             for text in batch["text"]:
@@ -156,6 +157,7 @@ def _settled(held: list[tuple]) -> pd.DataFrame:
 
 def _candidates(bits: int, flags: Broadcast):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         held, size = [], 0
         for batch in batches:
             for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
