@@ -18,12 +18,12 @@ from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.corpus import table
 
-#: Bound on the labelled rows used to fit.
+#: Bound on the labelled texts used to fit the trees.
 TRAINING_ROWS = 12_000
 TOXIC_SCORE = 0.7
 LEXICON_WORDS = 150
@@ -69,13 +69,21 @@ def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     ]
 
 
+def _once(labelled: DataFrame, text: Column) -> DataFrame:
+    """One row per different ``text``, with the label that most of its rows have."""
+    return labelled.groupBy(text.alias("text")).agg((F.avg("toxic") >= 0.5).cast("double").alias("toxic"))
+
+
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_WORDS) -> frozenset[str]:
-    """The words that mark texts with ``toxic`` 1 most clearly: at least four times as usual there as elsewhere."""
+    """The words that mark texts with ``toxic`` 1 most clearly: at least four times as usual there as elsewhere.
+
+    A text counts once however many copies it has, so that its own words do not pass for usual ones.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{Nd}]+"), 0))
-    counts = labelled.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
+    counts = _once(labelled, F.col("text")).select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")
     )
-    totals = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")).first()
+    totals = _once(labelled, F.xxhash64("text")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")).first()
     rate = lambda column: (F.col(column) + 0.5) / F.lit(float((totals[column] or 0) + 1))
     clear = F.log(rate("toxic") / rate("other"))
     top = counts.where((F.col("toxic") >= 3) & (clear > F.log(F.lit(4.0)))).orderBy((clear * F.sqrt("toxic")).desc(), "word")
@@ -97,15 +105,16 @@ def _with_features(docs: DataFrame, lexicon: frozenset[str]) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel | None:
-    """Fit on about ``rows`` of the rows of ``labelled`` (``text``, ``toxic``), chosen by a hash of their text.
+    """Fit on ``labelled`` (``text``, ``toxic``), in which copies of a text count once.
 
+    The lexicon is learned from all texts, the trees from about ``rows`` of them, chosen by a hash.
     Returns None when the rows do not hold both labels, as there is nothing to tell apart.
     """
     labelled = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("toxic"))
-    share = min(1.0, rows / max(1, labelled.count()))
+    share = min(1.0, rows / max(1, labelled.select(F.xxhash64("text")).distinct().count()))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.where(place < share).withColumn("fold", F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(4))).checkpoint()
-    lexicon = learn_lexicon(sample.where("fold < 2"))
+    sample = _once(labelled.where(place < share), F.col("text")).withColumn("fold", F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(4))).checkpoint()
+    lexicon = learn_lexicon(labelled)
     known = _with_features(sample, lexicon).select("features", "toxic", "fold").checkpoint()
     fitted, unseen = known.where("fold < 3"), known.where("fold >= 2")
     if fitted.select("toxic").distinct().count() < 2:

@@ -92,3 +92,11 @@ def test_toxic_texts_score_higher(spark, odd_docs, no_docs):
     assert len(odd) == 9 and all(0 <= r.score < 0.7 for r in odd)
     assert toxicity.fit_toxicity(docs.where("toxic = 0")) is None
     assert toxicity.score_toxicity(no_docs, None).count() == 0
+
+
+def test_copies_of_a_toxic_text_leave_the_lexicon_alone(spark):
+    # The insults and all other words are invented.
+    rows = [(" ".join([*_speech("aa", i, 40).split(), *["zubbo", "grulk"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(200)]
+    copied = [(" ".join(f"rare{k}x{n}" for n in range(200)), 1) for k in range(4) for _ in range(100)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows + copied, "text string, toxic int"))
+    assert {"zubbo", "grulk"} <= model.lexicon and not any(word.startswith("rare") for word in model.lexicon)
