@@ -1,6 +1,8 @@
-"""Fingerprints of documents as Merkle trees over sections, paragraphs and sentences.
+"""Fingerprints of documents as Merkle trees over sections, paragraphs and short runs of characters.
 
-Every node is the SHA-256 of the nodes below it, and sentences are the leaves.
+Every node is the SHA-256 of the nodes below it.  The leaves are short sentences
+and runs within longer ones.  Runs end at places that their own bytes choose, so
+an edit changes only the leaves around it, in any script and without any spaces.
 Equal roots mean equal texts; where roots differ, the branches that the other
 tree lacks show what was edited.
 """
@@ -13,7 +15,10 @@ from pyspark.sql import functions as F
 # Cuts keep their separators, so the pieces of a text always make up the whole text.
 _SECTION_END = r"(?<=\n\n)(?!\n|\z)"
 _PARAGRAPH_END = r"(?<=\n)(?!\n|\z)"
-_SENTENCE_END = r"(?<=[.!?] )(?!\z)"
+# Texts are cut as UTF-8 bytes, one character each.  A run of 8 bytes or more ends after one byte value in eight, at the latest after 32.
+_BYTES = "ISO-8859-1"
+_RUN_END = "".join(f"\\x{byte:02x}" for byte in range(4, 256, 8))
+_LEAF = rf"(?s)\A\z|.{{1,7}}?(?:\z|(?<=[.!?] ))|.{{8,32}}?(?:\z|(?<=[.!?] )|(?<=[{_RUN_END}]))|.{{32}}"
 _LEAF_CHARACTERS = 10
 
 
@@ -27,9 +32,9 @@ def add_tree(docs: DataFrame, text: str, tree: str) -> DataFrame:
     A null text counts as empty, which is one empty leaf.  The tree depends on
     the text alone, so repeated rows have equal trees.
     """
-    leaves = lambda paragraph: F.transform(F.split(paragraph, _SENTENCE_END), lambda s: F.sha2(s.cast("binary"), 256))
+    leaves = lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(_LEAF), 0), lambda s: F.sha2(F.encode(s, _BYTES), 256))
     cut = F.transform(
-        F.split(F.coalesce(text, F.lit("")), _SECTION_END),
+        F.split(F.decode(F.coalesce(text, F.lit("")).cast("binary"), _BYTES), _SECTION_END),
         lambda section: F.transform(F.split(section, _PARAGRAPH_END), leaves),
     )
     paragraph = lambda p: F.struct(_digest(p).alias("digest"), p.alias("leaves"))

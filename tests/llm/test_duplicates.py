@@ -121,3 +121,21 @@ def test_tree_roots_and_branches(spark, odd_docs):
     assert [r.near for r in got] == [1.0, 0.8, 0.8, 0.0, 1.0]
     roots = merkle.add_tree(odd_docs, "text", "tree").select("text", "tree.root").collect()
     assert len({r.root for r in roots}) == len({r.text or "" for r in roots})
+
+
+def test_unchanged_parts_without_sentence_ends_keep_leaves(spark):
+    # The texts are made up.
+    pick = random.Random(5)
+    han = "".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(400))
+    spaced = " ".join(words(7, 80))
+    pairs = [(t, t[: len(t) // 2] + end) for t, end in [(han, han[:200][::-1]), (spaced, " ".join(words(8, 40))), ("x" * 400, "y" * 200)]]
+    pairs += [(t, t[:50] + "?" + t[50:]) for t in (han, spaced)]
+    trees = merkle.add_tree(merkle.add_tree(spark.createDataFrame(pairs, "l string, r string"), "l", "left"), "r", "right")
+    near = [r.near for r in trees.select(merkle.likeness(merkle.leaf_digests("left"), merkle.leaf_digests("right")).alias("near")).collect()]
+    assert min(near[:2]) > 0.35 and near[2] > 0 and min(near[3:]) > 0.8
+
+
+def test_leaves_hold_the_whole_text(odd_docs):
+    cut = F.regexp_extract_all(F.decode(F.coalesce("text", F.lit("")).cast("binary"), merkle._BYTES), F.lit(merkle._LEAF), 0)
+    rows = odd_docs.select("text", cut.alias("leaves")).collect()
+    assert all(r.leaves and "".join(r.leaves).encode("latin-1").decode() == (r.text or "") for r in rows)
