@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fareline.llm.corpus import held, table
 
 UNDETERMINED = "und"
-#: Bound on the labelled rows used to fit, shared evenly among the languages.
+#: About how many labelled texts are used to fit, shared evenly among the languages.
 TRAINING_ROWS = 1600
 LANDMARKS = 200
 RIDGE = 1e-2
@@ -82,13 +82,14 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit on about ``rows`` of the rows of ``docs`` that have a ``lang``, chosen by a hash of their text.
+    """Fit on about ``rows`` of the texts of ``docs`` that have a ``lang``, chosen by a hash.
 
+    Copies of a text in one language count once, so they take no other text's or language's place.
     Only the n-grams present in a text, as 2 KB of bits, go to Spark's driver,
     so their size is bounded however long texts are.
     """
     labelled = docs.where("lang is not null and text is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r.lang: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.empty((0, 0)), np.empty((0, 0)))
     languages, each = sorted(counts), max(1, rows // len(counts))
@@ -100,7 +101,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, landmarks: int = L
         held.cache_clear()
         return pd.Series([np.packbits(presence([t]).astype(bool)).tobytes() for t in texts])
 
-    chosen = labelled.where(place < share[F.col("lang")]).select("lang", bits("text").alias("bits")).limit(4 * rows)
+    chosen = labelled.where(place < share[F.col("lang")]).select("lang", "text").distinct().select("lang", bits("text").alias("bits"))
     sample = sorted((r.lang, bytes(r.bits)) for r in chosen.collect())
     if not sample:
         return LanguageModel([], np.empty((0, 0)), np.empty((0, 0)))

@@ -100,3 +100,13 @@ def test_copies_of_a_toxic_text_leave_the_lexicon_alone(spark):
     copied = [(" ".join(f"rare{k}x{n}" for n in range(200)), 1) for k in range(4) for _ in range(100)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows + copied, "text string, toxic int"))
     assert {"zubbo", "grulk"} <= model.lexicon and not any(word.startswith("rare") for word in model.lexicon)
+
+
+def test_copies_of_a_text_leave_other_languages_in_the_sample(spark):
+    rows = [(_speech(kind, i, 20), kind) for i, kind in enumerate(["aa", "bb"] * 20)]
+    texts = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    # The copied text is the one that a sample by hash takes first.
+    first = texts.where("lang = 'aa'").orderBy(F.pmod(F.xxhash64("text"), F.lit(1_000_000))).limit(1)
+    docs = first.crossJoin(spark.range(0, 400, 1, 1)).drop("id").union(texts)
+    model = language_id.fit_languages(docs, rows=80)
+    assert [found for found, _ in model.predict([text for text, _ in rows])] == [lang for _, lang in rows]
