@@ -1,11 +1,11 @@
-"""Token counts of texts under a SentencePiece BPE vocabulary, without making the tokens.
+"""Token counts of texts under a SentencePiece BPE vocabulary, without making token ids.
 
 A text is cut into chunks.  Tokens never reach over the start of a word, so a
 chunk acts on the count like this: its first characters finish whatever word
 was open before it, the words after them add a fixed number, and its last word
 stays open.  Two neighbouring chunks join into one such map, in any grouping,
-so maps are joined in rounds of pairs.  Words run through the merge transducer,
-which only counts what it emits.
+so maps are joined in rounds of pairs.  The merge transducer cuts words into
+pieces, and only their number is kept.
 """
 
 from __future__ import annotations
