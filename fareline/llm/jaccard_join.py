@@ -31,10 +31,10 @@ BANDS, BAND_VALUES = 32, 4
 TOLERANCE = 1e-7
 _VALUES = BANDS * BAND_VALUES
 _STEP = 16
-#: Members of a block whose MinHash values, or whose texts, are compared at once, and pairs compared at a time.
-_VALUE_BLOCK, _TEXT_BLOCK = 1024, 256
-_PAIRS_AT_ONCE = 1 << 18
-_SLAB = 1 << 14
+#: Members of a block whose MinHash values, or whose texts, are compared at once, and bytes of text in a block.
+_VALUE_BLOCK, _TEXT_BLOCK, _TEXT_BLOCK_BYTES = 4096, 1024, 8 << 20
+# Cells of the table of shingles that is multiplied at a time.
+_CELLS = 1 << 22
 _SPREADS = mixed(np.arange(1, _VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -84,66 +84,77 @@ def _lowest_labels(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarra
             return labels
 
 
-def _pairs(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places to compare: all pairs of one block, or those across two."""
-    if side.all() or not side.any():
-        return np.triu_indices(len(side), 1)
-    left, right = np.flatnonzero(~side), np.flatnonzero(side)
-    return np.repeat(left, len(right)), np.tile(right, len(left))
-
-
 def _likely(group: pd.DataFrame, needed: dict[int, int]) -> pd.DataFrame:
-    """Links, as few as connect them, between members of a bucket that may reach the threshold."""
+    """Links, as few as connect them, between members of a bucket that may reach the threshold.
+
+    Whoever is reached is compared with those not reached yet, so many near
+    copies of one text take far fewer comparisons than they have pairs.
+    """
     values = np.frombuffer(b"".join(group["payload"]), "<u2").reshape(len(group), -1)
-    left, right = _pairs(group["side"].to_numpy())
-    kept = []
-    for start in range(0, len(left), _PAIRS_AT_ONCE):
-        a, b = left[start : start + _PAIRS_AT_ONCE], right[start : start + _PAIRS_AT_ONCE]
-        agree = np.zeros(len(a), np.int64)
-        for n, least in needed.items():
-            part = slice(n - _STEP, n)
-            agree += (values[a, part] == values[b, part]).sum(axis=1)
-            stay = agree >= least
-            a, b, agree = a[stay], b[stay], agree[stay]
-        kept.append((a, b))
-    left, right = (np.concatenate(side) for side in zip(*kept)) if kept else (left, right)
-    nodes = group["node"].to_numpy()
-    labels = _lowest_labels(left, right, len(nodes))
-    moved = labels != np.arange(len(nodes))
-    return pd.DataFrame({"a": nodes[moved], "b": nodes[labels[moved]]})
+    side, nodes = group["side"].to_numpy(), group["node"].to_numpy()
+    alone = side.all() or not side.any()
+    rest, moved, first = np.arange(len(nodes)), [], []
+    while len(rest) > 1:
+        start, rest = rest[0], rest[1:]
+        reached = [start]
+        while reached and len(rest):
+            member = reached.pop()
+            met = rest if alone else rest[side[rest] != side[member]]
+            agree = np.zeros(len(met), np.int64)
+            for n, least in needed.items():
+                part = slice(n - _STEP, n)
+                agree += (values[met, part] == values[member, part]).sum(axis=1)
+                stay = agree >= least
+                met, agree = met[stay], agree[stay]
+                if not len(met):
+                    break
+            if len(met):
+                rest = rest[~np.isin(rest, met)]
+                reached += met.tolist()
+                moved.append(met)
+                first.append(np.full(len(met), start))
+    if not moved:
+        return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
+    return pd.DataFrame({"a": nodes[np.concatenate(moved)], "b": nodes[np.concatenate(first)]})
 
 
 def _exact(group: pd.DataFrame) -> pd.DataFrame:
     """For each member, the documents linked with it in this comparison, and a node that it is connected with."""
     sets = [shingles(t) for t in group["payload"]]
     sizes = np.array([len(s) for s in sets])
-    found, place = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    shared = (np.bincount(place, minlength=len(found)) > 1)[place]
-    columns = np.unique(place[shared], return_inverse=True)[1]
-    owner = owner[shared]
-    for start in range(0, int(columns.max(initial=-1)) + 1, _SLAB):
-        inside = (columns >= start) & (columns < start + _SLAB)
-        block = np.zeros((len(sets), _SLAB), np.float32)
+    found, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), sizes), (counts > 1)[place]
+    columns, owner = (np.cumsum(counts > 1) - 1)[place][shared], owner[shared]
+    side = group["side"].to_numpy()
+    alone = side.all() or not side.any()
+    # Across two blocks only pairs with one member of each are compared.
+    left, right = (np.arange(len(sets)),) * 2 if alone else (np.flatnonzero(~side), np.flatnonzero(side))
+    common = np.zeros((len(left), len(right)), np.float32)
+    slab = max(64, _CELLS // len(sets))
+    order = np.argsort(columns, kind="stable")
+    columns, owner = columns[order], owner[order]
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, slab):
+        inside = slice(*np.searchsorted(columns, (start, start + slab)))
+        block = np.zeros((len(sets), slab), np.float32)
         block[owner[inside], columns[inside] - start] = 1
-        common += block @ block.T
-    left, right = _pairs(group["side"].to_numpy())
-    both = common[left, right]
-    linked = both >= THRESHOLD * (sizes[left] + sizes[right] - both) - 1e-6
-    left, right = left[linked], right[linked]
+        common += block[left] @ block[right].T
+    linked = common >= THRESHOLD * (sizes[left][:, None] + sizes[right] - common) - 1e-6
+    if alone:
+        linked = np.triu(linked, 1)
+    a, b = np.nonzero(linked)
+    a, b = left[a], right[b]
     copies, nodes = group["copies"].to_numpy(), group["node"].to_numpy()
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    return pd.DataFrame({"a": nodes, "b": nodes[_lowest_labels(left, right, len(nodes))], "links": links.astype(np.int64)})
+    links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+    return pd.DataFrame({"a": nodes, "b": nodes[_lowest_labels(a, b, len(nodes))], "links": links.astype(np.int64)})
 
 
-def _compare_blocks(members: DataFrame, block: int, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``compare`` to every group of ``members`` (``place``, ``size``, ``node``, ``payload``, ``copies``).
+def _compare_blocks(members: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``compare`` to every group of ``members`` (``place``, ``blocks``, ``node``, ``payload``, ``copies``).
 
-    A group of more than ``block`` is dealt into blocks of about that size, and
-    every two blocks meet in some task, so no task ever holds a whole large group.
+    A group is dealt into its number of ``blocks``, and every two blocks meet in
+    some task, so no task ever holds a whole large group.
     """
-    blocks = F.ceil(F.col("size") / block).cast("int")
+    blocks = F.ceil("blocks").cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     met = met.select(
@@ -177,7 +188,7 @@ def _compare_blocks(members: DataFrame, block: int, compare: Callable[[pd.DataFr
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``digest`` of the set of shingles and ``values``, its MinHash; both null without words."""
+    """``doc_id``, ``text_key``, ``n_bytes``, ``digest`` of the set of shingles and ``values``, its MinHash; both null without words."""
 
     @F.pandas_udf("digest binary, values binary")
     def sign(texts: pd.Series) -> pd.DataFrame:
@@ -186,7 +197,8 @@ def _signed(docs: DataFrame) -> DataFrame:
             rows.append((hashlib.blake2b(found.tobytes(), digest_size=16).digest(), minhash(found).tobytes()) if len(found) else (None, None))
         return pd.DataFrame(rows, columns=["digest", "values"])
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sign("text").alias("s")).select("doc_id", "text_key", "s.*")
+    key, n_bytes = F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes")
+    return docs.select("doc_id", key, n_bytes, sign("text").alias("s")).select("doc_id", "text_key", "n_bytes", "s.*")
 
 
 def _candidate_groups(unique: DataFrame) -> DataFrame:
@@ -199,9 +211,9 @@ def _candidate_groups(unique: DataFrame) -> DataFrame:
     )
     # Near copies agree in most bands; buckets with the same members are compared once.
     buckets = buckets.where("size > 1").groupBy("size", "first", "members").agg(F.min("place").alias("place"))
-    members = bands.join(buckets.select("place", "size"), "place").join(unique.select("node", F.col("values").alias("payload"), "copies"), "node")
+    members = bands.join(buckets.select("place", (F.col("size") / _VALUE_BLOCK).alias("blocks")), "place").join(unique.select("node", F.col("values").alias("payload"), "copies"), "node")
     needed = least_agreeing()
-    return components(_compare_blocks(members, _VALUE_BLOCK, lambda group: _likely(group, needed), "a long, b long"))
+    return components(_compare_blocks(members, lambda group: _likely(group, needed), "a long, b long").checkpoint())
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -215,14 +227,15 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     signed = _signed(docs).checkpoint()
     named = signed.where("doc_id is not null and digest is not null")
     unique = named.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"), F.first("values").alias("values")
+        F.min(F.struct("doc_id", "text_key", "n_bytes")).alias("first"), F.count("*").alias("copies"), F.first("values").alias("values")
     ).select("digest", "first.*", "copies", "values", F.monotonically_increasing_id().alias("node")).checkpoint()
     groups = _candidate_groups(unique)
-    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    grouped = groups.join(sizes, "root").join(unique.drop("values", "digest"), "node").withColumnRenamed("root", "place")
+    grouped = groups.join(unique.drop("values", "digest"), "node")
+    blocks = F.greatest(F.count("*") / _TEXT_BLOCK, F.sum("n_bytes") / _TEXT_BLOCK_BYTES)
+    grouped = grouped.join(grouped.groupBy("root").agg(blocks.alias("blocks")), "root").drop("n_bytes").withColumnRenamed("root", "place")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").alias("payload"))
     members = grouped.join(texts, ["doc_id", "text_key"])
-    compared = _compare_blocks(members, _TEXT_BLOCK, _exact, "a long, b long, links long").checkpoint()
+    compared = _compare_blocks(members, _exact, "a long, b long, links long").checkpoint()
     links = compared.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     classes = components(compared.select("a", "b")).join(links, "node")
     known = unique.select("digest", "node", "doc_id", "copies").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
