@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from fareline.llm import host_trust, language_id, toxicity
+from fareline.storage import fresh_dir
 from tests.llm.conftest import SCHEMA
 
 
@@ -92,6 +93,25 @@ def test_toxic_texts_score_higher(spark, odd_docs, no_docs):
     assert len(odd) == 9 and all(0 <= r.score < 0.7 for r in odd)
     assert toxicity.fit_toxicity(docs.where("toxic = 0")) is None
     assert toxicity.score_toxicity(no_docs, None).count() == 0
+    # Columns named like those that the trees add stay as they are.
+    clashing = docs.where("doc_id < 9").withColumns({c: F.lit(c) for c in ("prediction", "probability", "rawPrediction", "features", "raw", "row", "score")})
+    again = toxicity.score_toxicity(clashing, model).collect()
+    assert all(r.prediction == "prediction" and r.raw == "raw" and r.row == "row" and isinstance(r.score, float) for r in again)
+
+
+def test_held_out_labels_change_no_toxicity_score(spark):
+    # The insults and all other words are invented.
+    rows = [(i, " ".join([*_speech("aa", i, 30).split(), *["zubbo", "grulk"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = []
+    for toxic in (F.col("toxic"), F.when(toxicity.held_out("doc_id"), 1 - F.col("toxic")).otherwise(F.col("toxic"))):
+        folder = fresh_dir(spark, "toxic-labels")
+        docs.select("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
+        docs.select("doc_id", toxic.alias("toxic")).write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: r.score for r in toxicity.run_document_toxicity(spark, folder).collect()})
+    assert scores[0] == scores[1]
+    held = {r.doc_id for r in docs.where(toxicity.held_out("doc_id")).collect()}
+    assert {i for i in held if scores[0][i] >= toxicity.TOXIC_SCORE} == {i for i in held if i % 4 == 0}
 
 
 def test_copies_of_a_toxic_text_leave_the_lexicon_alone(spark):
