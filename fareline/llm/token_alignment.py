@@ -11,6 +11,7 @@ is aligned once and its result remembered.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterator
 from itertools import accumulate
@@ -20,15 +21,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from fareline.llm.byte_bpe import SPLIT
 from fareline.llm.corpus import Remembered, held, release_memory, table, tokenizer_file
-from fareline.llm.token_shards import _BYTE_SIGNS
 from fareline.storage import fresh_dir
 
-BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: Words whose alignment a task remembers, twice as many at most.
 KNOWN_WORDS = 150_000
 _SPACE = "▁"
@@ -58,24 +59,23 @@ class Word(NamedTuple):
 
 
 class TokenAligner:
-    """Aligns a byte-level vocabulary of the tokenizers library (a) with a SentencePiece one (b), each of 65,536 tokens at most."""
+    """Aligns a byte-level vocabulary, a file of ranks (a), with a SentencePiece one (b), each of 65,536 tokens at most."""
 
     def __init__(self, byte_vocabulary: bytes, piece_vocabulary: bytes):
-        self._a = Tokenizer.from_str(byte_vocabulary.decode())
-        # Names of special tokens in a text are ordinary text.
-        self._a.encode_special_tokens = True
+        lines = (line.split() for line in byte_vocabulary.splitlines() if line)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self._a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=piece_vocabulary)
-        if max(self._a.get_vocab_size(), self._b.vocab_size()) > 1 << 16:
+        if max(*ranks.values(), self._b.vocab_size()) >= 1 << 16:
             raise ValueError("links are kept in 32 bits, so neither vocabulary may have more than 65,536 tokens")
-        byte_of = {chr(sign): byte for byte, sign in _BYTE_SIGNS.items()}
-        self._a_bytes = {i: bytes(byte_of.get(c, ord(c) & 255) for c in token) for token, i in self._a.get_vocab().items()}
+        self._a_bytes = {rank: token for token, rank in ranks.items()}
         pieces = [(self._b.id_to_piece(i), self._b.is_byte(i)) for i in range(self._b.vocab_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(_SPACE, " ").encode() for p, is_byte in pieces]
         self._lone_space = self._b.piece_to_id(_SPACE)
         self._seen = Remembered(self._word, KNOWN_WORDS)
 
     def _word(self, word: str) -> Word | None:
-        a = self._a.encode(word, add_special_tokens=False).ids
+        a = self._a.encode_ordinary(word)
         # The library puts the first space there itself.
         b = self._b.encode(word[1:]) if len(word) > 1 else [self._lone_space]
         a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]

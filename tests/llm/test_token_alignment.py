@@ -34,7 +34,7 @@ def plain_alignment(text: str | None, a_vocabulary: Tokenizer, b_vocabulary: sen
 
 def test_alignment_matches_whole_texts(spark, small, odd_docs, no_docs):
     files = [tokenizer_file(name) for name in (alignment.BYTE_VOCABULARY, alignment.PIECE_VOCABULARY)]
-    a = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], alignment.BYTE_VOCABULARY))
+    a = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_proto=files[1])
     # Bytes that are no visible Latin-1 character are written as characters from 256 on.
