@@ -1,9 +1,10 @@
 """Type conversions for raw feed values.
 
 Feeds arrive with codes as text (``"1"``, ``"1.0"``, ``""``), NaN standing for
-an unreadable number, and datetimes as text.  These conversions never fail a
+an unreadable number, and datetimes as text.  Most conversions never fail a
 job on a bad value: they give NULL instead, because one bad row in a
-100-million-row file must not stop the load.
+100-million-row file must not stop the load.  ``declared`` is for loads that
+must not lose a value: it stops the job.
 """
 
 from __future__ import annotations
@@ -68,3 +69,30 @@ def default_zero(c: Column | str) -> Column:
 def replace_text(c: Column | str, old: str, new: str) -> Column:
     """Literal, case-sensitive replacement of every occurrence of ``old``."""
     return F.replace(_col(c), F.lit(old), F.lit(new))
+
+
+def or_fail(c: Column | str, parsed: Column, kind: str) -> Column:
+    """``parsed``; a non-NULL ``c`` that it has no value for stops the job."""
+    text = _col(c).cast("string")
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"not {kind}: "), text))))
+
+
+def declared(c: Column | str, kind: str) -> Column:
+    """Text as the declared type ``kind``: ``bigint``, ``double``, ``timestamp_ntz`` or ``string``.
+
+    Empty text is NULL, and so is ``NaN`` for a number.  Whole numbers may be
+    written ``1.0``; datetimes are read as written, to the microsecond.  Text that
+    does not fit stops the job.
+    """
+    text = F.nullif(_col(c), F.lit(""))
+    if kind == "string":
+        return text
+    if kind == "bigint":
+        number = F.when(text.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$"), F.regexp_replace(text, r"\.0*\s*$", "").try_cast("bigint"))
+        return or_fail(F.nullif(text, F.lit("NaN")), number, "a whole number")
+    if kind == "double":
+        return or_fail(F.nullif(text, F.lit("NaN")), F.nanvl(text.try_cast("double"), F.lit(None).cast("double")), "a number")
+    if kind == "timestamp_ntz":
+        written = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+        return or_fail(text, F.when(written, text.try_cast("timestamp_ntz")), "a date and time")
+    raise ValueError(f"no declared type {kind}")

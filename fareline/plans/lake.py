@@ -247,6 +247,51 @@ def run_consolidate_green_year(spark: SparkSession, source_dir: str) -> DataFram
     return stored
 
 
+# -- monthly CSV exports --------------------------------------------------------------
+
+# Declared types of the yellow exports, by column name.
+YELLOW_CSV_TYPES = {
+    "VendorID": "bigint",
+    "tpep_pickup_datetime": "timestamp_ntz",
+    "tpep_dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "bigint",
+    "trip_distance": "double",
+    "RatecodeID": "bigint",
+    "store_and_fwd_flag": "string",
+    "PULocationID": "bigint",
+    "DOLocationID": "bigint",
+    "payment_type": "bigint",
+    "fare_amount": "double",
+    "extra": "double",
+    "mta_tax": "double",
+    "tip_amount": "double",
+    "tolls_amount": "double",
+    "improvement_surcharge": "double",
+    "total_amount": "double",
+    "congestion_surcharge": "double",
+}
+
+
+def csv_months_to_lake(
+    spark: SparkSession, paths: str | list[str], out_path: str, dtypes: dict[str, str] = YELLOW_CSV_TYPES
+) -> tuple[DataFrame, DataFrame]:
+    """Load monthly CSV exports, plain or gzip, into one Parquet dataset at ``out_path``, a new folder.
+
+    Returns the stored rows and the rows of each file, which are logged.  The
+    load fails, and leaves no dataset, when there is nothing to load and when a
+    value does not fit its declared type.
+    """
+    from fareline.sources.files import scan_csv_typed
+
+    trips = scan_csv_typed(spark, paths, dtypes)
+    files = spark.createDataFrame(rows_per_file(trips).collect(), "file_path string, rows long")
+    require_not_empty(files, "CSV load")
+    for r in files.collect():
+        log.info("%d rows in %s", r.rows, r.file_path)
+    trips.select(*dtypes).write.parquet(out_path)
+    return spark.read.parquet(out_path), files
+
+
 # -- raw warehouse tables -----------------------------------------------------------
 
 # Warehouse names and types of the for-hire columns, in file order.

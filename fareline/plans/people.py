@@ -14,9 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.dedup import first_per_key
 from fareline.sinks.tables import append_evolving, merge_upsert, read_widened
 from fareline.sources.files import read_table
 from fareline.storage import Warehouse, fresh_dir, remove_own_output
+from fareline.streaming.sinks import VERSION_COLUMN, drop_superseded, latest_version, stored_versions
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +110,80 @@ def run_people_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return table
 
 
+# What makes up a version of a person's record.
+VERSION_VALUES = ["name", "age", "city", "occupation"]
+
+
+def _save_version(df: DataFrame, path: str, load: int) -> None:
+    writer = df.withColumn(VERSION_COLUMN, F.lit(load).cast("bigint")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COLUMN).parquet(path)
+
+
+def apply_load(spark: SparkSession, root: str, load: int, records: DataFrame) -> None:
+    """Bring one load of ``records`` (``id``, values, ``loaded_at``) into the history at ``root``.
+
+    Versions that the load replaces are closed and kept for good; the current
+    ones form a table that is written anew.  The load counts once that table is
+    complete, so one that was interrupted can be repeated.
+    """
+    incoming = first_per_key(records.select("id", *VERSION_VALUES, "loaded_at"), ["id"])
+    current = latest_version(spark, f"{root}/current")
+    if current is None:
+        _save_version(incoming.withColumnRenamed("loaded_at", "valid_from"), f"{root}/current", load)
+        return
+    new = incoming.select("id", F.struct(*VERSION_VALUES).alias("new"), "loaded_at")
+    old = current.select("id", F.struct(*VERSION_VALUES).alias("old"), "valid_from")
+    both = old.join(new, "id", "full_outer")
+    replaced = F.col("valid_from").isNotNull() & F.col("loaded_at").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))
+    closed = both.where(replaced).select("id", "old.*", "valid_from", F.col("loaded_at").alias("valid_to"))
+    _save_version(closed, f"{root}/closed", load)
+    begins = replaced | F.col("valid_from").isNull()
+    kept = both.select(
+        "id", F.when(begins, F.col("new")).otherwise(F.col("old")).alias("row"), F.when(begins, F.col("loaded_at")).otherwise(F.col("valid_from")).alias("valid_from")
+    )
+    _save_version(kept.select("id", "row.*", "valid_from"), f"{root}/current", load)
+
+
+def people_history(spark: SparkSession, batches: DataFrame, root: str) -> DataFrame:
+    """Apply the loads of ``batches`` in order of ``loaded_at`` to the history table at ``root`` and return it.
+
+    One row per version of a person's record: its values, ``valid_from``, and
+    ``valid_to``, NULL for the current one.  Loads up to the last one applied are
+    in the table already, so giving them again changes nothing.  Of differing
+    records with one id in one load, the smallest by its values counts.
+    """
+    lowered = batches.toDF(*[c.lower() for c in batches.columns])
+    at = F.col("loaded_at").cast("timestamp_ntz")
+    since = (at - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("decimal(38,6)")
+    records = lowered.select("id", *VERSION_VALUES, at.alias("loaded_at"), (since * 1_000_000).cast("bigint").alias("load"))
+    stored = stored_versions(spark, f"{root}/current")
+    if stored is not None:
+        records = records.where(F.col("load") > stored.agg(F.max(VERSION_COLUMN)).scalar())
+    # Each load is read from its own folder, not from the whole feed.
+    staged = fresh_dir(spark, "people-loads")
+    records.write.partitionBy("load").parquet(staged)
+    written: list[int] = []
+    loads = stored_versions(spark, staged)
+    if loads is not None:
+        for load in sorted(r.load for r in loads.select("load").distinct().collect()):
+            apply_load(spark, root, load, loads.where(F.col("load") == load))
+            drop_superseded(spark, f"{root}/current", written, load)
+    current, closed = latest_version(spark, f"{root}/current"), stored_versions(spark, f"{root}/closed")
+    if current is None:
+        return records.select("id", *VERSION_VALUES, F.col("loaded_at").alias("valid_from"), F.col("loaded_at").alias("valid_to"))
+    history = current.withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+    if closed is not None:
+        # A load that was interrupted has closed versions that do not count yet.
+        newest = stored_versions(spark, f"{root}/current").agg(F.max(VERSION_COLUMN)).scalar()
+        history = history.unionByName(closed.where(F.col(VERSION_COLUMN) <= newest).drop(VERSION_COLUMN))
+    return history
+
+
+def run_people_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each person's record, with the time from which it held and the time it was replaced."""
+    return people_history(spark, read_table(spark, source_dir, "person_batches"), fresh_dir(spark, "people-history"))
+
+
 def age_total(df: DataFrame, mode: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum("age").cast("bigint").alias("age_total")).select(
         F.lit(mode).alias("mode"), "rows", "age_total"

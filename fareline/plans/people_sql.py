@@ -29,3 +29,18 @@ SELECT 'append' AS mode, count(*) AS rows, CAST(sum(age) AS BIGINT) AS age_total
 UNION ALL
 SELECT 'merge', count(*), CAST(sum(age) AS BIGINT) FROM ({PEOPLE_MERGE_UPSERT_SQL})
 """
+
+PEOPLE_HISTORY_SQL = """
+WITH records AS (
+  SELECT ID AS id, Name AS name, Age AS age, City AS city, Occupation AS occupation, loaded_at
+  FROM person_batches
+  QUALIFY row_number() OVER (PARTITION BY ID, loaded_at
+    ORDER BY Name NULLS LAST, Age NULLS LAST, City NULLS LAST, Occupation NULLS LAST) = 1
+),
+compared AS (
+  SELECT *, row(name, age, city, occupation) IS NOT DISTINCT FROM lag(row(name, age, city, occupation)) OVER w AS same
+  FROM records WINDOW w AS (PARTITION BY id ORDER BY loaded_at)
+)
+SELECT id, name, age, city, occupation, loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY id ORDER BY loaded_at) AS valid_to
+FROM compared WHERE NOT same
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.functions.casts import parse_timestamp
+from fareline.functions.casts import declared, or_fail
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -31,32 +31,32 @@ def rows_per_file(df: DataFrame) -> DataFrame:
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Quotes inside a value are doubled, and a quoted value may hold line breaks.
+CSV_LAYOUT = {"header": "true", "quote": '"', "escape": '"'}
+
+
 def scan_csv_inferred(spark: SparkSession, path: str | list[str], datetime_fields: Iterable[str] = ()) -> DataFrame:
     """CSV with a header, types inferred over all rows; named columns parsed as timestamps.
 
-    Plain and gzip files are both read; a gzip file is one task until repartitioned.
+    Text in a named column that is no date and time stops the job.  Plain and
+    gzip files are both read; a gzip file is one task until repartitioned.
     """
     df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    for name in datetime_fields:
-        df = df.withColumn(name, F.col(name).cast("string").try_cast("timestamp_ntz"))
-    return df
+    parsed = {name: or_fail(name, F.col(name).cast("string").try_cast("timestamp_ntz"), "a date and time") for name in datetime_fields}
+    return df.withColumns(parsed) if parsed else df
 
 
-def scan_csv_typed(
-    spark: SparkSession,
-    path: str | list[str],
-    dtypes: Mapping[str, str],
-    parse_dates: Iterable[str] = (),
-) -> DataFrame:
-    """CSV with a header, with types applied by column name.
-
-    Listed columns are cast leniently (bad text gives NULL, integers stay
-    nullable); unlisted columns are kept as text.
+def scan_csv_typed(spark: SparkSession, path: str | list[str], dtypes: Mapping[str, str]) -> DataFrame:
+    """CSV with a header, with types declared by column name (see ``declared``); other columns are text.
+
+    A value that does not fit its type stops the job, and so does a declared
+    column that the files lack.  Plain and gzip files are both read.
     """
-    df = spark.read.option("header", True).csv(path)
-    casts = {name: F.col(name).try_cast(t) for name, t in dtypes.items() if name in df.columns}
-    casts.update({name: parse_timestamp(F.col(name)) for name in parse_dates if name in df.columns})
-    return df.withColumns(casts) if casts else df
+    df = spark.read.options(**CSV_LAYOUT).option("multiLine", True).csv(path)
+    missing = set(dtypes) - set(df.columns)
+    if missing:
+        raise ValueError(f"columns not in the files: {', '.join(sorted(missing))}")
+    return df.select(*[declared(c, dtypes.get(c, "string")).alias(c) for c in df.columns])
 
 
 def scan_csv_schema(spark: SparkSession, path: str | list[str], schema: StructType, mode: str = "PERMISSIVE") -> DataFrame:
@@ -105,15 +105,13 @@ def scan_csv_months(
     year: int,
     months: Iterable[int],
     dtypes: Mapping[str, str] | None = None,
-    parse_dates: Iterable[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """A range of monthly CSV files read as one table, and the rows read from each file.
 
     All files go into one read, so Spark splits them into tasks together;
     the per-file report reads no data columns.
     """
-    paths = month_paths(template, year, months)
-    df = scan_csv_typed(spark, paths, dtypes or {}, parse_dates)
+    df = scan_csv_typed(spark, month_paths(template, year, months), dtypes or {})
     return df, rows_per_file(df)
 
 

@@ -80,6 +80,42 @@ def job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{storage_root(spark)}/jobs/{dataset_tag(source_dir)}/{job}"
 
 
+def _files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and time of change of every data file at ``path``, by name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = {}, fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found[f.getPath().toString()] = f"{f.getLen()} {f.getModificationTime()}"
+    return found
+
+
+def stream_dir(spark: SparkSession, source_dir: str, feed: str, job: str) -> str:
+    """The folder in which a stream ``job`` over the table ``feed`` goes on from its last run.
+
+    Files added to the feed are read by the next run.  If a file that an earlier
+    run has read was changed or removed, the earlier result no longer stands for
+    the feed, so the job starts again in a new folder.
+    """
+    base = job_dir(spark, source_dir, job)
+    now = _files(spark, f"{source_dir.rstrip('/')}/{feed}.parquet")
+    number = 1
+    while path_exists(spark, f"{base}/{number + 1}/files"):
+        number += 1
+    record = f"{base}/{number}/files"
+    if path_exists(spark, record):
+        known = {r.file: r.state for r in spark.read.parquet(record).collect()}
+        if known == now:
+            return f"{base}/{number}"
+        if any(now.get(file) != state for file, state in known.items()):
+            number += 1
+    spark.createDataFrame(list(now.items()), "file string, state string").coalesce(1).write.mode("overwrite").parquet(f"{base}/{number}/files")
+    return f"{base}/{number}"
+
+
 @dataclass
 class Warehouse:
     """A namespace of stored tables kept as Parquet folders under one location.

@@ -18,7 +18,7 @@ from fareline.functions.casts import parse_timestamp
 from fareline.operators.aggregates import duration_parts, finish_duration_stats
 from fareline.operators.joins import join_both_zones
 from fareline.sources.files import read_table, table_path
-from fareline.storage import fresh_dir, job_dir, path_exists
+from fareline.storage import fresh_dir, path_exists, stream_dir
 from fareline.streaming.messages import TRIP_FIELDS, encode_trip_message, event_time, parse_trip_messages
 from fareline.streaming.sinks import AppendOnce, KeyedUpsert, Overwrite
 from fareline.streaming.sources import file_stream, topic_stream
@@ -89,7 +89,7 @@ def parse_trips_to(stream: DataFrame, out: str) -> DataFrame:
 
 
 def run_stream_parse_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_trips_to(trip_topic(spark, source_dir), job_dir(spark, source_dir, "stream-parse"))
+    return parse_trips_to(trip_topic(spark, source_dir), stream_dir(spark, source_dir, "trip_messages", "stream-parse"))
 
 
 LANDED_COLUMNS = [
@@ -132,7 +132,7 @@ def land_trips_to(stream: DataFrame, out: str) -> DataFrame:
 
 def run_stream_land_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every message once per (partition, offset) into a stored table and return it."""
-    return land_trips_to(trip_topic(spark, source_dir), job_dir(spark, source_dir, "stream-land"))
+    return land_trips_to(trip_topic(spark, source_dir), stream_dir(spark, source_dir, "trip_messages", "stream-land"))
 
 
 # Lateness buckets: (label, upper bound in hours, exclusive); the last has no bound.
@@ -254,7 +254,7 @@ def window_counts_to(stream: DataFrame, out: str) -> DataFrame:
 
 
 def run_stream_window_dropoff_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return window_counts_to(trip_topic(spark, source_dir), job_dir(spark, source_dir, "stream-windows"))
+    return window_counts_to(trip_topic(spark, source_dir), stream_dir(spark, source_dir, "trip_messages", "stream-windows"))
 
 
 def stream_popular_destinations(envelopes: DataFrame) -> DataFrame:
@@ -279,7 +279,7 @@ class ShowRanking(Overwrite):
 
 def run_stream_popular_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-emit the full dropoff ranking on every micro-batch; returns the last ranking."""
-    out = job_dir(spark, source_dir, "stream-popular")
+    out = stream_dir(spark, source_dir, "trip_messages", "stream-popular")
     sink = ShowRanking(f"{out}/ranking")
     counts = stream_popular_destinations(trip_topic(spark, source_dir))
     run_to_end(counts, f"{out}/_checkpoint", "complete", sink=sink)
@@ -308,7 +308,7 @@ def join_zones_to(stream: DataFrame, zones: DataFrame, out: str) -> DataFrame:
 
 
 def run_stream_join_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return join_zones_to(yellow_stream(spark, source_dir), read_table(spark, source_dir, "zones"), job_dir(spark, source_dir, "stream-join"))
+    return join_zones_to(yellow_stream(spark, source_dir), read_table(spark, source_dir, "zones"), stream_dir(spark, source_dir, "yellow_trips", "stream-join"))
 
 
 def stream_route_parts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -329,13 +329,13 @@ def route_stats_to(stream: DataFrame, zones: DataFrame, out: str, with_count: bo
 def run_stream_route_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep mean, least and greatest trip time per zone-name pair in a stored table."""
     zones = read_table(spark, source_dir, "zones")
-    return route_stats_to(yellow_stream(spark, source_dir), zones, job_dir(spark, source_dir, "stream-route-times"), False)
+    return route_stats_to(yellow_stream(spark, source_dir), zones, stream_dir(spark, source_dir, "yellow_trips", "stream-route-times"), False)
 
 
 def run_stream_route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """As route times, with trip counts, changed pairs upserted into a stored table."""
     zones = read_table(spark, source_dir, "zones")
-    return route_stats_to(yellow_stream(spark, source_dir), zones, job_dir(spark, source_dir, "stream-route-counts"), True)
+    return route_stats_to(yellow_stream(spark, source_dir), zones, stream_dir(spark, source_dir, "yellow_trips", "stream-route-counts"), True)
 
 
 # -- publishing ------------------------------------------------------------------------------

@@ -37,7 +37,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-def _drop_superseded(spark: SparkSession, root: str, written: list[int], batch_id: int) -> None:
+def drop_superseded(spark: SparkSession, root: str, written: list[int], batch_id: int) -> None:
     """Remember the version just written; delete this run's versions older than the previous one.
 
     The newest two stay, so a reader that listed the table a moment ago
@@ -54,7 +54,7 @@ def _version_exists(spark: SparkSession, root: str, batch_id: int) -> bool:
     return path_exists(spark, f"{root}/{VERSION_COLUMN}={batch_id}")
 
 
-def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+def stored_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """The partitioned files under ``root``; None before any rows have been written."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*=*")
@@ -64,7 +64,7 @@ def _stored(spark: SparkSession, root: str) -> DataFrame | None:
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a keyed table, or None before the first batch."""
-    versions = _stored(spark, root)
+    versions = stored_versions(spark, root)
     if versions is None:
         return None
     newest = versions.agg(F.max(VERSION_COLUMN)).scalar()
@@ -126,7 +126,7 @@ class KeyedUpsert:
             .partitionBy(VERSION_COLUMN)
             .parquet(self.root)
         )
-        _drop_superseded(spark, self.root, self._written, batch_id)
+        drop_superseded(spark, self.root, self._written, batch_id)
 
     def _rewrite_partitions(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -134,7 +134,7 @@ class KeyedUpsert:
         try:
             # Partitions touched by this batch: one value per day it covers.
             touched = [r[0] for r in tagged.select(PART_COLUMN).distinct().collect()]
-            current = _stored(spark, self.root)
+            current = stored_versions(spark, self.root)
             if current is not None:
                 # A replayed batch starts from what stood before it.
                 before = current.where(F.col(PART_COLUMN).isin(touched) & (F.col(VERSION_COLUMN) < batch_id))
@@ -152,12 +152,12 @@ class KeyedUpsert:
         finally:
             tagged.unpersist()
         for part in touched:
-            _drop_superseded(spark, f"{self.root}/{PART_COLUMN}={part}", self._parts.setdefault(str(part), []), batch_id)
+            drop_superseded(spark, f"{self.root}/{PART_COLUMN}={part}", self._parts.setdefault(str(part), []), batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
         if self.partition_by is None:
             return latest_version(spark, self.root)
-        versions = _stored(spark, self.root)
+        versions = stored_versions(spark, self.root)
         return None if versions is None else latest_parts(versions).drop(PART_COLUMN)
 
 
@@ -174,7 +174,7 @@ class Overwrite:
         batch.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(VERSION_COLUMN).parquet(self.root)
-        _drop_superseded(batch.sparkSession, self.root, self._written, batch_id)
+        drop_superseded(batch.sparkSession, self.root, self._written, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
         return latest_version(spark, self.root)
@@ -192,7 +192,7 @@ class AppendOnce:
         spark = batch.sparkSession
         keys = [self.partition, self.offset]
         fresh = batch.dropDuplicates(keys)
-        stored = _stored(spark, self.path)
+        stored = stored_versions(spark, self.path)
         if stored is not None:
             # Offset range of this batch per topic partition: one row per partition.
             ranges = fresh.groupBy(self.partition).agg(F.min(self.offset).alias("lo"), F.max(self.offset).alias("hi")).collect()
@@ -206,4 +206,4 @@ class AppendOnce:
         fresh.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
-        return _stored(spark, self.path)
+        return stored_versions(spark, self.path)

@@ -135,11 +135,11 @@ def test_csv_readers(spark):
     _write_csv(folder, "trips_2020-11.csv", "VendorID,passenger_count,pickup\n1,,2020-11-01 10:00:00\n")
     paths = month_paths(folder + "/trips_{year}-{month:02d}.csv", 2020, [10, 11])
     df, per_file = scan_csv_months(spark, folder + "/trips_{year}-{month:02d}.csv", 2020, [10, 11],
-                                   {"VendorID": "bigint", "passenger_count": "bigint"}, ["pickup"])
+                                   {"VendorID": "bigint", "passenger_count": "bigint", "pickup": "timestamp_ntz"})
     assert len(paths) == 2 and df.count() == 3
     assert sorted(r.rows for r in per_file.collect()) == [1, 2]
     assert dict(df.dtypes)["pickup"] == "timestamp_ntz"
-    assert [r.passenger_count for r in df.orderBy("pickup").collect()] == [1, None, None]
+    assert [r.passenger_count for r in df.orderBy("pickup").collect()] == [1, 1, None]
     inferred = scan_csv_inferred(spark, paths[0], ["pickup"])
     assert dict(inferred.dtypes)["VendorID"] == "int"
     assert set(dict(scan_csv_strings(spark, paths).dtypes).values()) == {"string"}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.operators.quality import DataTestFailure
 from fareline.plans import lake
 from fareline.plans import lake_sql as ref
 from fareline.sources.files import read_table
@@ -156,3 +158,40 @@ def test_partitioned_layout_follows_its_feed(spark, small):
     got = lake.run_pickup_locations_between(spark, feeds).collect()
     assert got == lake.pickup_locations_between(fewer, "2021-03-01", "2021-03-15").collect()
     assert lake.run_partition_cluster_trips(spark, feeds).count() == fewer.count()
+
+
+def test_csv_months_keep_every_value_or_stop(spark):
+    # Made-up exports with the layouts that spreadsheets and other tools write.
+    types = {"id": "bigint", "at": "timestamp_ntz", "amount": "double", "note": "string"}
+    folder = fresh_dir(spark, "csv-months")
+    os.makedirs(folder)
+
+    def export(name, *lines):
+        with gzip.open(f"{folder}/{name}.csv.gz", "wt", newline="") as f:
+            f.write("\n".join(["id,at,amount,note", *lines]) + "\n")
+        return f"{folder}/{name}.csv.gz"
+
+    good = [
+        export("2021-03", '1.0,2021-03-14 02:30:00.000001,1.5,"a ""b"", \n c"', "2,2021-03-14 02:30:00,NaN, x ", ",,,"),
+        export("2021-04", '-3,2021-04-01 00:00:00,1e3,""'),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stored, files = lake.csv_months_to_lake(spark, good, f"{folder}/lake", types)
+        got = {r.id: (r.at, r.amount, r.note) for r in stored.select("id", F.col("at").cast("string").alias("at"), "amount", "note").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {
+        1: ("2021-03-14 02:30:00.000001", 1.5, 'a "b", \n c'), 2: ("2021-03-14 02:30:00", None, " x "), None: (None, None, None),
+        -3: ("2021-04-01 00:00:00", 1000.0, None),
+    }
+    assert sorted((r.file_path[-14:-7], r.rows) for r in files.collect()) == [("2021-03", 3), ("2021-04", 1)]
+    for i, line in enumerate(["1.5,,,", "x,,,", "99999999999999999999,,,", "1,soon,,", "1,2021-02-30 00:00:00,,", "1,,much,"]):
+        with pytest.raises(Exception, match="not a"):
+            lake.csv_months_to_lake(spark, [*good, export(f"bad{i}", line)], f"{folder}/lake{i}", types)
+        assert not glob.glob(f"{folder}/lake{i}/*.parquet")
+    with pytest.raises(DataTestFailure):
+        lake.csv_months_to_lake(spark, export("none"), f"{folder}/none", types)
+    with pytest.raises(ValueError, match="tip"):
+        lake.csv_months_to_lake(spark, good, f"{folder}/tips", {**types, "tip": "double"})
