@@ -100,3 +100,35 @@ timed AS (
 )
 SELECT lateness_bucket, count(*) AS messages FROM timed GROUP BY 1
 """
+
+_LANDED = _PARSED + f"""
+, landed AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" AS arrived_at,
+    {TS_TEXT.format(c='lpep_pickup_datetime')} AS pickup_datetime, {TS_TEXT.format(c='lpep_dropoff_datetime')} AS dropoff_datetime,
+    PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount
+  FROM parsed
+)
+"""
+
+STREAM_UNIQUE_TRIPS_SQL = _LANDED + """
+SELECT pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount,
+       min(arrived_at) AS first_arrived_at, count(*) AS deliveries
+FROM landed WHERE pickup_datetime IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_DESTINATION_TOTALS_SQL = _LANDED + """
+, months AS (SELECT DISTINCT CAST(date_trunc('month', arrived_at) AS DATE) AS run_month FROM landed),
+located AS (SELECT CAST(date_trunc('month', arrived_at) AS DATE) AS month, DOLocationID FROM landed WHERE DOLocationID IS NOT NULL)
+SELECT run_month, DOLocationID, count(*) FILTER (WHERE month = run_month) AS new_trips, count(*) AS total_trips
+FROM months JOIN located ON month <= run_month
+GROUP BY ALL
+"""
+
+STREAM_BUSIEST_RECENT_ZONES_SQL = _LANDED + """
+, latest AS (SELECT max(pickup_datetime) AS m FROM landed)
+SELECT z.Zone AS pickup_zone, count(*) AS number_trips
+FROM landed JOIN zones z ON PULocationID = z.LocationID CROSS JOIN latest
+WHERE pickup_datetime BETWEEN m - INTERVAL 17 HOUR AND m
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 3
+"""
