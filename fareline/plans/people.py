@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.dedup import first_per_key
 from fareline.sinks.tables import append_evolving, merge_upsert, read_widened
 from fareline.sources.files import read_table
 from fareline.storage import Warehouse, fresh_dir, remove_own_output
-from fareline.streaming.sinks import VERSION_COLUMN, drop_superseded, latest_version, stored_versions
 
 log = logging.getLogger(__name__)
 
@@ -114,69 +113,63 @@ def run_people_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 VERSION_VALUES = ["name", "age", "city", "occupation"]
 
 
-def _save_version(df: DataFrame, path: str, load: int) -> None:
-    writer = df.withColumn(VERSION_COLUMN, F.lit(load).cast("bigint")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COLUMN).parquet(path)
+def _applied(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the loads that are completely in the history at ``root``, in order."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/load=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("load=")) for f in found)
 
 
-def apply_load(spark: SparkSession, root: str, load: int, records: DataFrame) -> None:
-    """Bring one load of ``records`` (``id``, values, ``loaded_at``) into the history at ``root``.
+def _history(spark: SparkSession, root: str, loads: list[int]) -> DataFrame:
+    """Versions closed by any of ``loads``, and those current after the last."""
+    stored = spark.read.option("basePath", root).parquet(*[f"{root}/load={n}" for n in loads])
+    return stored.where((F.col("is_current") == 0) | (F.col("load") == loads[-1]))
 
-    Versions that the load replaces are closed and kept for good; the current
-    ones form a table that is written anew.  The load counts once that table is
-    complete, so one that was interrupted can be repeated.
+
+def versions(records: DataFrame) -> DataFrame:
+    """Runs of equal values in the ``records`` of each id, by time, with ``valid_from`` and ``valid_to``.
+
+    Of differing records with one id and time, the smallest by its values counts.
     """
-    incoming = first_per_key(records.select("id", *VERSION_VALUES, "loaded_at"), ["id"])
-    current = latest_version(spark, f"{root}/current")
-    if current is None:
-        _save_version(incoming.withColumnRenamed("loaded_at", "valid_from"), f"{root}/current", load)
-        return
-    new = incoming.select("id", F.struct(*VERSION_VALUES).alias("new"), "loaded_at")
-    old = current.select("id", F.struct(*VERSION_VALUES).alias("old"), "valid_from")
-    both = old.join(new, "id", "full_outer")
-    replaced = F.col("valid_from").isNotNull() & F.col("loaded_at").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))
-    closed = both.where(replaced).select("id", "old.*", "valid_from", F.col("loaded_at").alias("valid_to"))
-    _save_version(closed, f"{root}/closed", load)
-    begins = replaced | F.col("valid_from").isNull()
-    kept = both.select(
-        "id", F.when(begins, F.col("new")).otherwise(F.col("old")).alias("row"), F.when(begins, F.col("loaded_at")).otherwise(F.col("valid_from")).alias("valid_from")
-    )
-    _save_version(kept.select("id", "row.*", "valid_from"), f"{root}/current", load)
+    once = first_per_key(records, ["id", "valid_from"])
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    values = F.struct(*VERSION_VALUES)
+    begins = once.withColumn("begins", (F.row_number().over(in_order) == 1) | ~values.eqNullSafe(F.lag(values).over(in_order)))
+    return begins.where("begins").select("id", *VERSION_VALUES, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
 
 
 def people_history(spark: SparkSession, batches: DataFrame, root: str) -> DataFrame:
-    """Apply the loads of ``batches`` in order of ``loaded_at`` to the history table at ``root`` and return it.
+    """Apply the loads of ``batches``, one by one, to the history table at ``root`` and return it.
 
     One row per version of a person's record: its values, ``valid_from``, and
-    ``valid_to``, NULL for the current one.  Loads up to the last one applied are
-    in the table already, so giving them again changes nothing.  Of differing
-    records with one id in one load, the smallest by its values counts.
+    ``valid_to``, NULL for the current one.  A load continues the versions that
+    are current, and writes those it closes and those current after it into a
+    folder of its own, which counts once it is complete.  So a load that was
+    interrupted is repeated, and one that is given again changes nothing.
     """
     lowered = batches.toDF(*[c.lower() for c in batches.columns])
-    at = F.col("loaded_at").cast("timestamp_ntz")
-    since = (at - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("decimal(38,6)")
-    records = lowered.select("id", *VERSION_VALUES, at.alias("loaded_at"), (since * 1_000_000).cast("bigint").alias("load"))
-    stored = stored_versions(spark, f"{root}/current")
-    if stored is not None:
-        records = records.where(F.col("load") > stored.agg(F.max(VERSION_COLUMN)).scalar())
+    records = lowered.select("id", *VERSION_VALUES, F.col("loaded_at").cast("timestamp_ntz").alias("valid_from"), "load_no")
+    applied = _applied(spark, root)
+    new = records.where(~F.col("load_no").isin(applied)) if applied else records
     # Each load is read from its own folder, not from the whole feed.
     staged = fresh_dir(spark, "people-loads")
-    records.write.partitionBy("load").parquet(staged)
-    written: list[int] = []
-    loads = stored_versions(spark, staged)
-    if loads is not None:
-        for load in sorted(r.load for r in loads.select("load").distinct().collect()):
-            apply_load(spark, root, load, loads.where(F.col("load") == load))
-            drop_superseded(spark, f"{root}/current", written, load)
-    current, closed = latest_version(spark, f"{root}/current"), stored_versions(spark, f"{root}/closed")
-    if current is None:
-        return records.select("id", *VERSION_VALUES, F.col("loaded_at").alias("valid_from"), F.col("loaded_at").alias("valid_to"))
-    history = current.withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    if closed is not None:
-        # A load that was interrupted has closed versions that do not count yet.
-        newest = stored_versions(spark, f"{root}/current").agg(F.max(VERSION_COLUMN)).scalar()
-        history = history.unionByName(closed.where(F.col(VERSION_COLUMN) <= newest).drop(VERSION_COLUMN))
-    return history
+    new.write.partitionBy("load_no").parquet(staged)
+    written = []
+    for load in sorted(r.load_no for r in new.select("load_no").distinct().collect()):
+        incoming = spark.read.schema(records.drop("load_no").schema).parquet(f"{staged}/load_no={load}")
+        if applied:
+            current = _history(spark, root, applied).where("is_current = 1")
+            incoming = incoming.unionByName(current.select(*incoming.columns))
+        made = versions(incoming).withColumn("is_current", F.col("valid_to").isNull().cast("int"))
+        made.write.mode("overwrite").partitionBy("is_current").parquet(f"{root}/load={load}")
+        applied.append(load)
+        written.append(load)
+        if len(written) > 2:
+            # Two later tables of current versions exist.
+            remove_own_output(spark, f"{root}/load={written[-3]}/is_current=1")
+    if not applied:
+        return versions(records.drop("load_no"))
+    return _history(spark, root, applied).select("id", *VERSION_VALUES, "valid_from", "valid_to")
 
 
 def run_people_history(spark: SparkSession, source_dir: str) -> DataFrame:

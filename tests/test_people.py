@@ -93,21 +93,23 @@ def test_history_keeps_returns_and_ignores_loads_given_again(spark):
     # Made-up records: one returns to earlier values, one pauses for a load, one has a NULL that matters.
     at = lambda day: datetime(2021, 3, day)
     rows = [
-        (1, "Ines", 30, "Port", None, at(1)), (2, "Olaf", 61, None, "Pilot", at(1)),
-        (1, "Ines", 31, "Port", None, at(2)), (1, "Ines", 31, "Port", None, at(2)),
-        (1, "Ines", 30, "Port", None, at(3)), (2, "Olaf", 61, None, "Pilot", at(3)), (3, None, None, None, None, at(3)),
-        (2, "Olaf", 61, "", "Pilot", at(4)),
+        (1, "Ines", 30, "Port", None, at(1), 1), (2, "Olaf", 61, None, "Pilot", at(1), 1),
+        (1, "Ines", 31, "Port", None, at(2), 2), (1, "Ines", 31, "Port", None, at(2), 2),
+        (1, "Ines", 30, "Port", None, at(3), 3), (2, "Olaf", 61, None, "Pilot", at(3), 3), (3, None, None, None, None, at(3), 3),
+        (2, "Olaf", 61, "", "Pilot", at(4), 4),
     ]
-    feed = spark.createDataFrame(rows, "ID bigint, Name string, Age bigint, City string, Occupation string, loaded_at timestamp_ntz")
+    feed = spark.createDataFrame(
+        rows, "ID bigint, Name string, Age bigint, City string, Occupation string, loaded_at timestamp_ntz, load_no bigint"
+    )
     root = fresh_dir(spark, "people-history-literal")
     expected = [
         (1, 30, at(1), at(2)), (1, 30, at(3), None), (1, 31, at(2), at(3)),
         (2, 61, at(1), at(4)), (2, 61, at(4), None), (3, None, at(3), None),
     ]
     key = lambda r: (r[0], r[1] or 0, r[2])
-    people.people_history(spark, feed.where(F.col("loaded_at") < at(3)), root)
-    # A load that was interrupted has closed versions, but no table of current ones.
-    people._save_version(feed.limit(1).selectExpr("id", "name", "age", "city", "occupation", "loaded_at as valid_from", "loaded_at as valid_to"), f"{root}/closed", 2**60)
+    people.people_history(spark, feed.where("load_no < 3"), root)
+    # A load that was interrupted leaves files without the mark of a complete one.
+    feed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/load=3")
     for batches in (feed, feed.where("ID = 1")):
         got = [(r.id, r.age, r.valid_from, r.valid_to) for r in people.people_history(spark, batches, root).collect()]
         assert sorted(got, key=key) == expected
