@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -36,8 +37,12 @@ def held(make: Callable, *given):
 
 
 def release_memory() -> None:
-    """Give back what Arrow keeps from earlier tasks of this process; Python workers outlive tasks."""
+    """Give back what Arrow and the C library keep from earlier tasks of this process; Python workers outlive tasks."""
     pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function, and only it needs it.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def convert_column(docs: DataFrame, column: str, kind: str, prepare: Callable[[], Callable]) -> DataFrame:

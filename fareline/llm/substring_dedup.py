@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ MIN_CELL_BITS, MAX_CELL_BITS = 22, 30
 _ROWS = 2
 _SLICE_BITS = 20
 _BYTES_PER_CELL = 10
-_BLOCK_WINDOWS = 1_000_000
-_BLOCK_ANCHORS = 2_000_000
+_BLOCK_WINDOWS = 500_000
+_BLOCK_ANCHORS = 1_000_000
+_ROWS_AT_ONCE = 256
 
 
 def anchored_windows(words: list[bytes], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -167,27 +169,44 @@ def _candidates(bits: int, flags: Broadcast):
                     held.append((doc_id, text_key, hashes[start], anchors[start], start))
                     size += len(start)
                 if size >= _BLOCK_WINDOWS:
-                    yield _settled(held)
-                    held, size = [], 0
+                    made, held, size = _settled(held), [], 0
+                    yield made
         if held:
-            yield _settled(held)
+            made, held = _settled(held), []
+            yield made
+        release_memory()
 
     return find
 
 
-def _without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, first, length in zip(texts, starts, lengths):
-        words = plain_words(text)
-        kept = words
-        if first is not None and len(first):
-            # A run of windows covers its own length and the rest of its last window.
-            edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, first, 1)
-            np.add.at(edges, np.asarray(first) + length + (WINDOW_WORDS - 1), -1)
-            kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
-        rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-    return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+_REPEATS = "struct<n_words:bigint,n_removed:bigint,kept:string>"
+
+
+def _without(text: str | None, spans: list[dict] | None) -> dict:
+    """``text`` without the words under ``spans``, runs of repeated windows."""
+    words = plain_words(text)
+    kept = words
+    if spans:
+        # A run of windows covers its own length and the rest of its last window.
+        edges = np.zeros(len(words) + 1, np.int64)
+        first, length = (np.array([span[name] for span in spans]) for name in ("start", "length"))
+        np.add.at(edges, first, 1)
+        np.add.at(edges, first + length + (WINDOW_WORDS - 1), -1)
+        kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+    return {"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode()}
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, spans, by what they leave of the text; a few rows at a time, as texts can be long."""
+    release_memory()
+    made_type = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
+    for batch in batches:
+        place, names = batch.schema.get_field_index("text"), batch.schema.names
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            part = batch.slice(start, _ROWS_AT_ONCE)
+            made = pa.array(map(_without, part.column(place).to_pylist(), part.columns[-1].to_pylist()), made_type)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=names)
+    release_memory()
 
 
 def remove_repeats(docs: DataFrame, into: str = "repeats") -> DataFrame:
@@ -207,8 +226,9 @@ def remove_repeats(docs: DataFrame, into: str = "repeats") -> DataFrame:
     spans = repeats.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("__spans"))
     spans = spans.withColumnsRenamed({"doc_id": "__doc_id", "text_key": "__key"})
     joined = keyed.join(spans, (keyed.doc_id == spans["__doc_id"]) & (keyed["__text_key"] == spans["__key"]), "left")
-    kept = F.pandas_udf(_without, "n_words long, n_removed long, kept string")("text", F.col("__spans.start"), F.col("__spans.length"))
-    return joined.withColumn(into, kept).drop("__doc_id", "__key", "__text_key", "__spans")
+    others = [c for c in docs.columns if c != into]
+    rows = joined.select(*[keyed[c] for c in others], F.col("__spans").alias(into))
+    return rows.mapInArrow(_cut, rows.withColumn(into, F.lit(None).cast(_REPEATS)).schema)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

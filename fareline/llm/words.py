@@ -11,7 +11,8 @@ import hashlib
 import numpy as np
 
 _BLOCK_BYTES = 1 << 20
-_LONG_WORD = 1 << 16
+# Longer words are digested first, because every place in a word needs a weight of its own.
+_LONG_WORD = 1 << 12
 
 # Lower-cases A-Z and turns every other ASCII character that is not a letter or digit into a space.
 _FOLDED = bytes(
@@ -37,14 +38,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_WEIGHTS = mixed(np.arange(1, 4097, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_WEIGHTS = mixed(np.arange(1, _LONG_WORD + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every word; works in blocks, so a very long text needs little extra memory."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    for i in np.flatnonzero(lengths > _LONG_WORD):
-        words = words if i and lengths[:i].max() > _LONG_WORD else list(words)
+    long = np.flatnonzero(lengths > _LONG_WORD)
+    words = list(words) if len(long) else words
+    for i in long:
         words[i] = hashlib.blake2b(words[i]).digest()
         lengths[i] = len(words[i])
     out = np.empty(len(words), np.uint64)
@@ -57,7 +59,7 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
         starts = ends[lo:hi] - part - before
         data = np.frombuffer(b"".join(words[lo:hi]), np.uint8)
         place = np.arange(len(data)) - np.repeat(starts, part)
-        out[lo:hi] = np.add.reduceat((data + np.uint64(1)) * _WEIGHTS[place & 4095], starts)
+        out[lo:hi] = np.add.reduceat((data + np.uint64(1)) * _WEIGHTS[place], starts)
         lo = hi
     return mixed(out)
 

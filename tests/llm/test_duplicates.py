@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import decontamination, jaccard_join, merkle, substring_dedup
 from fareline.llm.components import components
-from fareline.llm.words import folded_words, plain_words
+from fareline.llm.words import folded_words, plain_words, word_hashes
 from tests.llm.conftest import SCHEMA, words
 
 
@@ -69,6 +69,13 @@ def test_repeated_passages_match_all_windows(spark):
     assert any(gone for _, gone, _ in expected.values())
 
 
+def test_long_words_with_the_same_letters_differ():
+    many = b"a" * 4096
+    given = [many + b"b", b"b" + many, many, b"b" * 4096, many + b"b", b"x"]
+    hashes = word_hashes(given).tolist()
+    assert hashes[0] == hashes[4] and len(set(hashes)) == 5 and given[0] == many + b"b"
+
+
 def test_odd_documents_are_kept_apart(odd_docs, no_docs):
     cut = substring_dedup.remove_repeats(odd_docs).select("doc_id", "repeats.*").collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in cut) == [(0, 0), (1, 0), (2, 60), (2, 60), (3, 0), (4, 0), (5, 0), (6, 0), (6, 0)]
