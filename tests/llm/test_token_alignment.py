@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from itertools import accumulate
 
 import sentencepiece
 from tokenizers import Tokenizer
@@ -22,11 +23,11 @@ def plain_alignment(text: str | None, a_vocabulary: Tokenizer, b_vocabulary: sen
     b_bytes = [bytes([int(p[3:5], 16)]) if b_vocabulary.is_byte(i) else p.replace("▁", " ").encode() for i in b for p in [b_vocabulary.id_to_piece(i)]]
     if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
         return [], [], []
+    a_ends, b_ends = (list(accumulate(map(len, tokens))) for tokens in (a_bytes, b_bytes))
     groups, i, j = [], 0, 0
     for k in range(1, len(a) + 1):
-        end = sum(map(len, a_bytes[:k]))
         for m in range(j + 1, len(b) + 1):
-            if sum(map(len, b_bytes[:m])) == end:
+            if a_ends[k - 1] == b_ends[m - 1]:
                 groups.append((a[i:k], b[j:m]))
                 i, j = k, m
     return a, b, groups
