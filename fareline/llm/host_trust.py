@@ -4,7 +4,9 @@ A rule names a host and the start of a path.  Hosts with allowed pages are
 trusted seeds and hosts with blocked pages distrusted ones.  Trust follows
 links from a host to those it links to; distrust runs against them, to hosts
 that link to a bad one.  Both are personalised PageRanks over edges between
-hosts.  A host and the domain above it count as linked both ways.
+hosts, repeated until no score changes any more.  A host and the one above it
+count as linked both ways if both have pages; names such as ``co.uk``, under
+which unrelated sites live, have none.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 
 from fareline.llm.corpus import table
 
-ROUNDS = 8
 DAMPING = 0.85
+#: Scores have settled once none grows by more than this share between two checkpoints.
+TOLERANCE = 0.01
 #: Share of distrust in all that reaches a host, from which its pages are blocked.
 BLOCK_SHARE = 0.5
 _ROUNDS_PER_CHECKPOINT = 4
@@ -51,7 +54,7 @@ def url_part(url: Column, group: int) -> Column:
 
 
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
-    """Struct of the longest rule that fits, as ``rule`` and ``verdict``; null if none does."""
+    """Struct of the longest rule that fits, among equals the one with the longer host, as ``rule`` and ``verdict``; null if none does."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host))):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
@@ -64,24 +67,31 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct edges ``src``, ``dst`` between different hosts; pages have ``host`` and ``html``."""
     links = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), 1))).alias("dst"))
     linked = links.select(F.col("host").alias("src"), _lowered(F.col("dst")).alias("dst"))
-    above = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    domains = pages.select("host", above.alias("above")).where("above != ''").distinct()
-    up = domains.select(F.col("host").alias("src"), F.col("above").alias("dst"))
+    hosts = pages.select("host").distinct()
+    above = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("dst"))
+    up = above.join(hosts.withColumnRenamed("host", "dst"), "dst").select("src", "dst")
     edges = linked.union(up).union(up.select("dst", "src"))
     return edges.where("src != '' and dst != '' and src != dst").distinct()
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank ``host``, ``score`` from ``seeds`` (``host``, ``score``) along edges ``src`` to ``dst``."""
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank ``host``, ``score`` from ``seeds`` (``host``, ``score``) along edges ``src`` to ``dst``.
+
+    Scores only grow from round to round.  Rounds go on until every host that
+    can be reached has been and all scores have settled, however far that is.
+    """
     degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
     shares = edges.join(degrees, "src").select("src", "dst", (damping / F.col("degree")).alias("share")).checkpoint()
     start = seeds.select("host", (F.col("score") * (1 - damping)).alias("score"))
-    ranks = start
-    for i in range(1, rounds + 1):
-        passed = shares.join(ranks, shares.src == ranks.host).select(F.col("dst").alias("host"), (F.col("share") * F.col("score")).alias("score"))
-        ranks = passed.unionByName(start).groupBy("host").agg(F.sum("score").alias("score"))
-        if i % _ROUNDS_PER_CHECKPOINT == 0:
-            ranks = ranks.checkpoint()
+    ranks, moved = start, True
+    while moved:
+        before = ranks.select("host", F.col("score").alias("before"))
+        for _ in range(_ROUNDS_PER_CHECKPOINT):
+            passed = shares.join(ranks, shares.src == ranks.host).select(F.col("dst").alias("host"), (F.col("share") * F.col("score")).alias("score"))
+            ranks = passed.unionByName(start).groupBy("host").agg(F.sum("score").alias("score"))
+        ranks = ranks.checkpoint()
+        grown = F.col("before").isNull() | (F.col("score") > F.col("before") * (1 + tolerance))
+        moved = not ranks.join(before, "host", "left").where(grown).isEmpty()
     return ranks
 
 

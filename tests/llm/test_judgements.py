@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fareline.llm import host_trust, language_id, toxicity
@@ -44,17 +45,46 @@ def test_rules_and_spread_decide_pages(spark):
     assert host_trust.judge_pages(pages.limit(0)).count() == 0
 
 
-def test_spread_matches_plain_rounds(spark):
-    edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
+def test_longest_fitting_rule_decides(spark):
+    pick = random.Random(3)
+    hosts = ["org", "a.org", "b.a.org", "ba.org", "com", "a.com"]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/y"]
+    rules = [host_trust.Rule(h, p, pick.choice(["allow", "block"])) for h in hosts[:5] for p in paths[1:] if pick.random() < 0.5]
+    found = host_trust.matching_rule(F.col("host"), F.col("path"), tuple(rules))
+    pages = spark.createDataFrame([(h, p) for h in hosts for p in paths], "host string, path string")
+    for r in pages.select("host", "path", found.alias("found")).collect():
+        fits = [x for x in rules if f".{r.host}".endswith(f".{x.host}") and r.path.startswith(x.path)]
+        best = max(fits, key=lambda x: (len(x.host + x.path), len(x.host)), default=None)
+        assert (r.found and tuple(r.found)) == (best and (best.host + best.path, best.verdict))
+
+
+def test_spread_settles_at_the_stationary_scores(spark):
+    # A small loop, and a path that leads ten links away from every seed.
+    edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("d", "p0"), *((f"p{i}", f"p{i + 1}") for i in range(9))]
     seeds = {"a": 1.0, "d": 0.5}
-    ranks = {k: 0.15 * v for k, v in seeds.items()}
-    for _ in range(5):
-        new = {k: 0.15 * v for k, v in seeds.items()}
-        for src, dst in edges:
-            new[dst] = new.get(dst, 0) + 0.85 * ranks.get(src, 0) / sum(s == src for s, _ in edges)
-        ranks = new
-    got = host_trust.spread(spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame(list(seeds.items()), "host string, score double"), rounds=5)
-    assert {r.host: round(r.score, 9) for r in got.collect()} == {k: round(v, 9) for k, v in ranks.items()}
+    hosts = sorted({host for edge in edges for host in edge})
+    moves = np.zeros((len(hosts), len(hosts)))
+    for src, dst in edges:
+        moves[hosts.index(dst), hosts.index(src)] = 0.85 / sum(s == src for s, _ in edges)
+    exact = np.linalg.solve(np.eye(len(hosts)) - moves, [0.15 * seeds.get(h, 0) for h in hosts])
+    tables = spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame(list(seeds.items()), "host string, score double")
+    got = {r.host: r.score for r in host_trust.spread(*tables, tolerance=1e-6).collect()}
+    assert sorted(got) == hosts and np.allclose([got[h] for h in hosts], exact, rtol=1e-5)
+
+
+def test_distrust_reaches_far_hosts_but_no_strangers(spark):
+    # Made-up sites: eleven link in a row to a blocked one, and two share only a public suffix.
+    chain = [f"s{i}.net" for i in range(11)] + ["bad.com"]
+    rows = [(i, f"http://{a}/", f'<a href="http://{b}/">') for i, (a, b) in enumerate(zip(chain, chain[1:]))]
+    rows += [
+        (20, "http://bad.com/de/", None),
+        (21, "http://evil.co.uk/", '<a href="http://bad.com/">'),
+        (22, "http://library.co.uk/", None),
+        (23, "http://shop.evil.co.uk/", None),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in host_trust.judge_pages(pages).collect()}
+    assert verdicts == {i: "allow" if i == 22 else "block" for i in verdicts}
 
 
 def _speech(kind: str, seed: int, n: int) -> str:
