@@ -11,17 +11,17 @@ share sends at most one row per block of documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.corpus import release_memory, table
-from fareline.llm.words import mixed, plain_words, run_hashes, word_hashes
+from fareline.llm.words import joined, mixed, plain_words, run_hashes, word_hashes
 
 WINDOW_WORDS = 50
 #: Bounds on the cells in each of the two rows of the sketch; beyond the upper one more windows are grouped exactly.
@@ -29,23 +29,55 @@ MIN_CELL_BITS, MAX_CELL_BITS = 22, 30
 _ROWS = 2
 _SLICE_BITS = 20
 _BYTES_PER_CELL = 10
+_WORDS_AT_ONCE = 50_000
 _BLOCK_WINDOWS = 500_000
 _BLOCK_ANCHORS = 1_000_000
 _ROWS_AT_ONCE = 256
 
 
-def anchored_windows(words: list[bytes], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and anchor of every window of a text."""
-    if len(words) < window:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = word_hashes(words)
-    runs = run_hashes(hashes, window // 2)
-    lowest, span, width = runs, 1, window - window // 2 + 1
-    while span * 2 <= width:
-        lowest = np.minimum(lowest[:-span], lowest[span:])
-        span *= 2
-    count = len(words) - window + 1
-    return run_hashes(hashes, window), np.minimum(lowest[:count], lowest[width - span : width - span + count])
+def _new(*columns: np.ndarray) -> np.ndarray:
+    """Where any of ``columns`` differs from the place before; the first place counts as different."""
+    out = np.ones(len(columns[0]), bool)
+    if len(out):
+        out[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return out
+
+
+def anchored_windows(texts: Iterable[str | None], window: int = WINDOW_WORDS) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every window of ``texts``: the place of its text, its first word, its hash and its anchor.
+
+    Short texts are hashed together, some thousand words at a time; a text is never divided.
+    """
+
+    def windows() -> tuple[np.ndarray, ...]:
+        hashes = word_hashes(words)
+        half = (window + 1) // 2
+        lowest = runs = run_hashes(hashes, half)
+        span, width = 1, window - half + 1
+        while span * 2 <= width:
+            lowest = np.minimum(lowest[:-span], lowest[span:])
+            span *= 2
+        count = len(words) - window + 1
+        anchors = np.minimum(lowest[:count], lowest[width - span : width - span + count])
+        whole = mixed(joined(runs[:count], runs[window - half :]))
+        # Windows over the border of two texts are none.
+        lengths = np.array(sizes)
+        start = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        inside = np.flatnonzero(start <= np.repeat(lengths - window, lengths))
+        return np.repeat(places, lengths)[inside], start[inside], whole[inside], anchors[inside]
+
+    words, sizes, places = [], [], []
+    for place, text in enumerate(texts):
+        found = plain_words(text)
+        if len(found) >= window:
+            words += found
+            sizes.append(len(found))
+            places.append(place)
+        if len(words) >= _WORDS_AT_ONCE:
+            yield windows()
+            words, sizes, places = [], [], []
+    if words:
+        yield windows()
 
 
 def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -70,8 +102,12 @@ def _partition_sketches(bits: int):
         release_memory()
         held, size = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                anchors = np.unique(anchored_windows(plain_words(text))[1])
+            for place, _, _, anchors in anchored_windows(batch["text"]):
+                # A text counts each of its anchors once.  Most repeats follow each other.
+                new = _new(place, anchors)
+                place, anchors = place[new], anchors[new]
+                order = np.lexsort((anchors, place))
+                anchors = anchors[order][_new(place[order], anchors[order])]
                 held.append(anchors)
                 size += len(anchors)
                 if size >= _BLOCK_ANCHORS:
@@ -83,15 +119,10 @@ def _partition_sketches(bits: int):
     return sketch
 
 
-def _merge_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adds up the slices that reached this task and returns which cells count two or more, as bits."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for number, cells in zip(batch["slice"], batch["cells"]):
-            total = counts.setdefault(number, np.zeros(1 << _SLICE_BITS, np.uint8))
-            total += np.minimum(np.bincount(np.frombuffer(cells, "<u4"), minlength=len(total)), 2).astype(np.uint8)
-            np.minimum(total, 2, out=total)
-    yield pd.DataFrame([(n, np.packbits(c > 1).tobytes()) for n, c in counts.items()], columns=["slice", "cells"])
+def _merge_slice(parts: pd.DataFrame) -> pd.DataFrame:
+    """Adds up the parts of one slice of the sketch and returns which cells count two or more, as bits."""
+    counts = np.bincount(np.frombuffer(b"".join(parts["cells"]), "<u4"), minlength=1 << _SLICE_BITS)
+    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "cells": [np.packbits(counts > 1).tobytes()]})
 
 
 def repeated_cells(docs: DataFrame) -> tuple[int, np.ndarray]:
@@ -99,11 +130,14 @@ def repeated_cells(docs: DataFrame) -> tuple[int, np.ndarray]:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_CELL_BITS, max(MIN_CELL_BITS, (size // _BYTES_PER_CELL).bit_length()))
     slices = docs.select("text").mapInPandas(_partition_sketches(bits), "slice int, cells binary")
-    merged = slices.repartition("slice").mapInPandas(_merge_sketches, "slice int, cells binary")
+    merged = slices.groupBy("slice").applyInPandas(_merge_slice, "slice int, cells binary").persist(StorageLevel.DISK_ONLY)
+    # Fetching merges one partition after the other, so all are merged before, at the same time.
+    merged.count()
     flags = np.zeros(_ROWS << (bits - 3), np.uint8)
     step = 1 << (_SLICE_BITS - 3)
     for row in merged.toLocalIterator():
         flags[row.slice * step : (row.slice + 1) * step] = np.frombuffer(row.cells, np.uint8)
+    merged.unpersist()
     return bits, flags
 
 
@@ -162,12 +196,18 @@ def _candidates(bits: int, flags: Broadcast):
         release_memory()
         held, size = [], 0
         for batch in batches:
-            for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
-                hashes, anchors = anchored_windows(plain_words(text))
-                start = np.flatnonzero(_may_repeat(anchors, bits, flags.value))
-                if len(start):
-                    held.append((doc_id, text_key, hashes[start], anchors[start], start))
-                    size += len(start)
+            doc_ids, text_keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
+            for place, *windows in anchored_windows(batch["text"]):
+                # Neighbours mostly share their anchor, which is looked up once.
+                anchors = windows[-1]
+                first = np.flatnonzero(_new(anchors))
+                seen = np.repeat(_may_repeat(anchors[first], bits, flags.value), np.diff(np.r_[first, len(anchors)]))
+                place, start, hashes, anchors = (c[seen] for c in (place, *windows))
+                cuts = np.flatnonzero(_new(place))
+                for lo, hi in zip(cuts, np.r_[cuts[1:], len(place)]):
+                    own = place[lo]
+                    held.append((doc_ids[own], text_keys[own], hashes[lo:hi], anchors[lo:hi], start[lo:hi]))
+                size += len(place)
                 if size >= _BLOCK_WINDOWS:
                     made, held, size = _settled(held), [], 0
                     yield made

@@ -64,7 +64,8 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return mixed(out)
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of neighbours, made one; give the last result to ``mixed``."""
     x = left * np.uint64(0x9E3779B97F4A7C15) + right * np.uint64(0xC2B2AE3D27D4EB4F)
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
@@ -78,9 +79,9 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     while True:
         if n & size:
             piece = runs[done : done + count]
-            out = piece if out is None else _joined(out, piece)
+            out = piece if out is None else joined(out, piece)
             done += size
         if done == n:
             return mixed(out)
-        runs = _joined(runs[:-size], runs[size:])
+        runs = joined(runs[:-size], runs[size:])
         size *= 2

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fareline.llm import decontamination, jaccard_join, merkle, substring_dedup
@@ -69,6 +71,26 @@ def test_repeated_passages_match_all_windows(spark):
     assert any(gone for _, gone, _ in expected.values())
 
 
+def test_windows_of_texts_hashed_together_stay_apart(monkeypatch):
+    texts = [" ".join(words(seed, n)) for seed, n in ((1, 70), (2, 49), (3, 50), (1, 60))] + [None, ""]
+    alone = [next(substring_dedup.anchored_windows([t]), None) for t in texts]
+    for at_once in (1, 100, 50_000):
+        monkeypatch.setattr(substring_dedup, "_WORDS_AT_ONCE", at_once)
+        place, start, hashes, anchors = map(np.concatenate, zip(*substring_dedup.anchored_windows(texts)))
+        assert [(place == i).sum() for i in range(6)] == [21, 0, 1, 11, 0, 0]
+        for i in (0, 2, 3):
+            own = place == i
+            assert all(np.array_equal(c[own], a) for c, a in zip((start, hashes, anchors), alone[i][1:]))
+        assert np.array_equal(hashes[place == 3], hashes[place == 0][:11])
+
+
+def test_parts_of_the_sketch_are_merged_once_per_slice():
+    parts = [np.array(cells, "<u4").tobytes() for cells in ([1, 1, 5], [2, 9], [2], [7])]
+    merged = substring_dedup._merge_slice(pd.DataFrame({"slice": 3, "cells": parts}))
+    bits = np.unpackbits(np.frombuffer(merged["cells"][0], np.uint8))
+    assert merged["slice"].tolist() == [3] and np.flatnonzero(bits).tolist() == [1, 2]
+
+
 def test_long_words_with_the_same_letters_differ():
     many = b"a" * 4096
     given = [many + b"b", b"b" + many, many, b"b" * 4096, many + b"b", b"x"]
