@@ -56,6 +56,22 @@ def sink_partitioned(
     )
 
 
+@contextmanager
+def side_by_side(spark: SparkSession, files: int):
+    """Temporarily let each task of a partitioned write keep so many files open.
+
+    Otherwise a task sorts its rows to write one folder after the other, which
+    takes memory for all rows of the task.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def parquet_timestamp_type(spark: SparkSession, kind: str = "TIMESTAMP_MICROS"):
     """Temporarily choose how zoned timestamps are written to Parquet.
