@@ -35,6 +35,7 @@ class ByteEncoder:
         self.bytes_of = {int(rank): base64.b64decode(token) for token, rank in lines}
         # One character per byte, so that pieces can be looked up as strings.
         self._ranks = {token.decode("latin-1"): rank for rank, token in self.bytes_of.items()}
+        self._ids = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
         self._transducer = MergeTransducer(self._ranks)
         self._split = regex.compile(SPLIT)
         # Runs that the split pattern treats alike wherever they stand: words with one space before, and white space.
@@ -47,8 +48,7 @@ class ByteEncoder:
             return b"".join(map(self._seen.__getitem__, pieces))
         symbols = run.encode().decode("latin-1")
         # A piece that is a token stands as it is, even if merging would not give it.
-        found = [symbols] if symbols in self._ranks else self._transducer.pieces(symbols)
-        return np.array([self._ranks[p] for p in found], "<u4").tobytes()
+        return self._ids.get(symbols) or b"".join(map(self._ids.__getitem__, self._transducer.pieces(symbols)))
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self._seen.__getitem__, self._runs.findall(text or "")))

@@ -19,6 +19,9 @@ from collections.abc import Mapping
 
 _MAX_TRANSITIONS = 250_000
 _MAX_PAIRS = 200_000
+#: Characters at the start of a text that are read once for all texts that share them.
+_HEAD = 6
+_MAX_HEADS = 50_000
 _NEVER = float("inf")
 
 
@@ -58,6 +61,7 @@ class MergeTransducer:
         self._edges: tuple[dict, dict] = ({}, {})
         self._pairs: dict[tuple[str, str], bool] = {}
         self._moves: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {}
+        self._heads: dict[str, tuple[list[str], str]] = {}
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
         """The parts that stood at the start (0) or end (1) of ``piece`` while it was merged, and the rank that ended each.
@@ -103,21 +107,37 @@ class MergeTransducer:
         self._moves[state, char] = move
         return move
 
-    def pieces(self, text: str) -> list[str]:
-        """The pieces of ``text`` in order."""
-        last, state, moves, pairs = [""], "", self._moves, self._pairs
-        if len(pairs) >= _MAX_PAIRS:
-            pairs.clear()
-        for i, char in enumerate(text, 1):
+    def _read(self, text: str, last: list[str], state: str) -> str:
+        """Read on from ``state``: add to ``last`` the last piece of every longer prefix, and return the next state."""
+        moves, pairs = self._moves, self._pairs
+        for char in text:
             state, ended = moves.get((state, char)) or self._move(state, char)
             for piece in ended:
-                pair = last[i - len(piece)], piece
+                pair = last[-len(piece)], piece
                 fits = pairs.get(pair)
                 if fits is None:
                     fits = pairs[pair] = self._fits(*pair)
                 if fits:
                     last.append(piece)
                     break
+        return state
+
+    def pieces(self, text: str) -> list[str]:
+        """The pieces of ``text`` in order."""
+        if len(self._pairs) >= _MAX_PAIRS:
+            self._pairs.clear()
+        # Many texts begin alike, and what was read so far does not depend on the rest.
+        head = text[:_HEAD]
+        known = self._heads.get(head)
+        if known is None:
+            if len(self._heads) >= _MAX_HEADS:
+                self._heads.clear()
+            last = [""]
+            known = self._heads[head] = last, self._read(head, last, "")
+        last = known[0]
+        if len(text) > _HEAD:
+            last = last.copy()
+            self._read(text[_HEAD:], last, known[1])
         out, i = [], len(text)
         while i:
             out.append(last[i])

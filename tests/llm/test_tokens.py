@@ -12,7 +12,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from fareline.llm import byte_bpe, token_counts, token_shards
+from fareline.llm import byte_bpe, merge_transducer, token_counts, token_shards
 from fareline.llm.corpus import tokenizer_file
 
 ALPHABET = "abehinst THE'sé漢ßﬁ½́ \x1c\n\t.,-  "
@@ -35,6 +35,21 @@ def test_byte_ids_match_the_library_and_decode_in_blocks():
         assert "".join(encoder.stream(ids[i : i + 1] for i in range(len(ids)))) == text
 
 
+def test_texts_that_begin_alike_share_what_was_read(monkeypatch):
+    parts = ["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "abca", "bb", "bcabca"]
+    ranks = {part: rank for rank, part in enumerate(parts)}
+    pick = random.Random(3)
+    ends = ["".join(pick.choice("abc") for _ in range(n)) for n in range(9) for _ in range(20)]
+    for most in (1, 50_000):
+        monkeypatch.setattr(merge_transducer, "_MAX_HEADS", most)
+        transducer = merge_transducer.MergeTransducer(ranks)
+        for text in ["abcabc" + end for end in ends]:
+            assert transducer.pieces(text) == merge_transducer.merged(text, ranks)
+        assert len(transducer._heads) == 1
+        for text in ends:
+            assert transducer.pieces(text) == merge_transducer.merged(text, ranks)
+
+
 def test_counts_match_the_library_for_any_chunk_size():
     model = tokenizer_file(token_counts.VOCABULARY)
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
