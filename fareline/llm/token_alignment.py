@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -40,12 +39,17 @@ _WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*)?|\s+")
 
 def aligned(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
     """Cut token ids ``a`` and ``b`` of the same bytes into groups at every byte where both have a token's end."""
-    a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-    groups, i, j = [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((a[i : a_ends[end]], b[j : b_ends[end]]))
-        i, j = a_ends[end], b_ends[end]
+    groups, i, j, ahead = [], 0, 0, 0
+    a_from = b_from = 0
+    for size in a_sizes:
+        i += 1
+        ahead += size
+        while ahead > 0 and j < len(b):
+            ahead -= b_sizes[j]
+            j += 1
+        if not ahead:
+            groups.append((a[a_from:i], b[b_from:j]))
+            a_from, b_from = i, j
     return groups
 
 
@@ -71,6 +75,7 @@ class TokenAligner:
         self._a_bytes = {rank: token for token, rank in ranks.items()}
         pieces = [(self._b.id_to_piece(i), self._b.is_byte(i)) for i in range(self._b.vocab_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(_SPACE, " ").encode() for p, is_byte in pieces]
+        self._names = [str(i) for i in range(1 << 16)]
         self._lone_space = self._b.piece_to_id(_SPACE)
         self._seen = Remembered(self._word, KNOWN_WORDS)
 
@@ -82,8 +87,9 @@ class TokenAligner:
         if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
             return None
         groups = aligned(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
-        text = ";".join(f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in groups)
-        links = np.array([left[-1] << 16 | right[-1] for left, right in groups], "<u4").tobytes()
+        name = self._names.__getitem__
+        text = ";".join([",".join(map(name, left)) + "|" + ",".join(map(name, right)) for left, right in groups])
+        links = b"".join([(left[-1] << 16 | right[-1]).to_bytes(4, "little") for left, right in groups])
         return Word(len(a), len(b), text, links)
 
     def align(self, text: str | None) -> Word:

@@ -63,3 +63,9 @@ def test_alignment_matches_whole_texts(spark, small, odd_docs, no_docs):
     assert alignment.align_tokens(odd_docs, *files).count() == odd_docs.count()
     empty = alignment.align_tokens(no_docs, *files)
     assert alignment.judge_links(empty, alignment.count_links(empty)).count() == 0
+
+
+def test_groups_end_wherever_both_vocabularies_end_a_token():
+    a, b = [1, 2, 3, 4, 5], [6, 7, 8, 9]
+    assert alignment.aligned(a, b, [2, 1, 3, 1, 1], [1, 1, 4, 2]) == [([1], [6, 7]), ([2, 3], [8]), ([4, 5], [9])]
+    assert alignment.aligned([1], [2], [3], [3]) == [([1], [2])] and alignment.aligned([], [], [], []) == []
