@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -72,6 +72,10 @@ class Remembered(dict):
     def __init__(self, compute: Callable, size: int = 300_000, longest: int = 64):
         self._compute, self._size, self._longest, self._older = compute, size, longest, {}
 
+    def unknown(self, keys: Iterable) -> list:
+        """Those of ``keys`` whose results would have to be computed, each once."""
+        return [key for key in set(keys) if key not in self and key not in self._older]
+
     def __missing__(self, key):
         value = self._older.get(key)
         if value is None:

@@ -6,7 +6,8 @@ that cover the same bytes.  The two tokens that end a group are linked, and how
 often a pair is linked in the whole corpus tells which tokens correspond.
 
 Neither vocabulary joins characters over the space before a word, so every word
-is aligned once and its result remembered.
+is aligned once and its result remembered.  Words that are not known yet
+are aligned together, as arrays of tokens.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,23 +35,25 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.tiktoken", "piece_bpe_32k.mode
 KNOWN_WORDS = 150_000
 _SPACE = "▁"
 _ROWS_AT_ONCE = 256
+#: Texts of so many characters together, or a single longer one, have their new words aligned at once.
+_CHARACTERS_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 16
 # A word with the white space before it.  Other white space than a space does not end one.
 _WORDS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*)?|\s+")
 
 
+def common_ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie before every byte where both sides have a token's end; sizes are in bytes."""
+    _, i, j = np.intersect1d(np.cumsum(a_sizes), np.cumsum(b_sizes), assume_unique=True, return_indices=True)
+    return i + 1, j + 1
+
+
 def aligned(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
     """Cut token ids ``a`` and ``b`` of the same bytes into groups at every byte where both have a token's end."""
-    groups, i, j, ahead = [], 0, 0, 0
-    a_from = b_from = 0
-    for size in a_sizes:
-        i += 1
-        ahead += size
-        while ahead > 0 and j < len(b):
-            ahead -= b_sizes[j]
-            j += 1
-        if not ahead:
-            groups.append((a[a_from:i], b[b_from:j]))
-            a_from, b_from = i, j
+    groups, a_from, b_from = [], 0, 0
+    for i, j in zip(*(ends.tolist() for ends in common_ends(a_sizes, b_sizes))):
+        groups.append((a[a_from:i], b[b_from:j]))
+        a_from, b_from = i, j
     return groups
 
 
@@ -72,36 +76,85 @@ class TokenAligner:
         self._b = sentencepiece.SentencePieceProcessor(model_proto=piece_vocabulary)
         if max(*ranks.values(), self._b.vocab_size()) >= 1 << 16:
             raise ValueError("links are kept in 32 bits, so neither vocabulary may have more than 65,536 tokens")
-        self._a_bytes = {rank: token for token, rank in ranks.items()}
+        self._a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self._a_bytes[rank] = token
         pieces = [(self._b.id_to_piece(i), self._b.is_byte(i)) for i in range(self._b.vocab_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(_SPACE, " ").encode() for p, is_byte in pieces]
-        self._names = [str(i) for i in range(1 << 16)]
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, tokens))) for tokens in (self._a_bytes, self._b_bytes))
+        # An id is followed by a comma, or by a bar or semicolon if it is a group's last one of a or b.
+        self._names = [f"{i}{sign}" for sign in ",|;" for i in range(1 << 16)]
+        self._name_sizes = np.array(list(map(len, self._names)))
         self._lone_space = self._b.piece_to_id(_SPACE)
+        self._new: dict[str, Word | None] = {}
         self._seen = Remembered(self._word, KNOWN_WORDS)
 
     def _word(self, word: str) -> Word | None:
-        a = self._a.encode_ordinary(word)
+        # A text with very many words can push out one that was known when the text began.
+        return self._new[word] if word in self._new else self._words([word])[word]
+
+    def _words(self, words: list[str]) -> dict[str, Word | None]:
+        """Alignment of every word; None if one of the vocabularies does not give it back unchanged."""
+        a = list(map(self._a.encode_ordinary, words))
         # The library puts the first space there itself.
-        b = self._b.encode(word[1:]) if len(word) > 1 else [self._lone_space]
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
-            return None
-        groups = aligned(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
-        name = self._names.__getitem__
-        text = ";".join([",".join(map(name, left)) + "|" + ",".join(map(name, right)) for left, right in groups])
-        links = b"".join([(left[-1] << 16 | right[-1]).to_bytes(4, "little") for left, right in groups])
-        return Word(len(a), len(b), text, links)
-
-    def align(self, text: str | None) -> Word:
-        """Alignment of a space and ``text``.
+        b = [ids or [self._lone_space] for ids in self._b.encode([word[1:] for word in words], num_threads=1)]
+        a_bytes, b_bytes = self._a_bytes.__getitem__, self._b_bytes.__getitem__
+        kept = [b"".join(map(a_bytes, i)) == b"".join(map(b_bytes, j)) == w.encode() for w, i, j in zip(words, a, b)]
+        found = dict.fromkeys(words)
+        if not all(kept):
+            words, a, b = ([x for x, keep in zip(values, kept) if keep] for values in (words, a, b))
+        if words:
+            found.update(zip(words, self._aligned_words(a, b)))
+        return found
+
+    def _aligned_words(self, a: list[list[int]], b: list[list[int]]) -> Iterator[Word]:
+        """Align the ids of many words at once: a word ends where both of its last tokens do, so no group reaches over it."""
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
+        a_ends, b_ends = common_ends(self._a_sizes[a], self._b_sizes[b])
+        links = (a[a_ends - 1] << 16 | b[b_ends - 1]).astype("<u4").tobytes()
+
+        # Every group's ids of a stand before its ids of b.
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.repeat(np.append(0, b_ends[:-1]), np.diff(a_ends, prepend=0))] = a
+        names[np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = b
+        names[a_ends + np.append(0, b_ends[:-1]) - 1] += 1 << 16
+        names[a_ends + b_ends - 1] += 2 << 16
+        groups = "".join(map(self._names.__getitem__, names.tolist()))
+
+        word_ends = np.cumsum(n_a)
+        group_ends = np.cumsum(self._name_sizes[names])[word_ends + np.cumsum(n_b) - 1].tolist()
+        link_ends = (4 * np.searchsorted(a_ends, word_ends, "right")).tolist()
+        group_from = link_from = 0
+        for *sizes, group_end, link_end in zip(n_a.tolist(), n_b.tolist(), group_ends, link_ends):
+            yield Word(*sizes, groups[group_from : group_end - 1], links[link_from:link_end])
+            group_from, link_from = group_end, link_end
+
+    def align(self, texts: list[str | None]) -> Iterator[Word]:
+        """Alignment of a space and the text, for every text.
 
         A text that is null or empty, or that one of the vocabularies does not give back unchanged, has no tokens.
         """
-        words = list(map(self._seen.__getitem__, _WORDS.findall(" " + text))) if text else []
-        if not words or None in words:
-            return Word(0, 0, "", b"")
-        n_a, n_b, groups, links = zip(*words)
-        return Word(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= _CHARACTERS_AT_ONCE or end == len(texts):
+                yield from self._align_part(texts[start:end])
+                start, size = end, 0
+
+    def _align_part(self, texts: list[str | None]) -> Iterator[Word]:
+        found = [_WORDS.findall(" " + text) if text else [] for text in texts]
+        new = self._seen.unknown(chain.from_iterable(found))
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            self._new |= self._words(new[start : start + _WORDS_AT_ONCE])
+        for text in found:
+            words = list(map(self._seen.__getitem__, text))
+            if not words or None in words:
+                yield Word(0, 0, "", b"")
+            else:
+                n_a, n_b, groups, links = zip(*words)
+                yield Word(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        self._new = {}
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_vocabulary: bytes) -> DataFrame:
@@ -119,7 +172,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: bytes, piece_vocabulary: byte
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 part = batch.slice(start, _ROWS_AT_ONCE)
-                made = zip(*map(aligner.align, part.column(1).to_pylist()))
+                made = zip(*aligner.align(part.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, f.type) for c, f in zip(made, list(schema)[1:]))], schema=schema)
         release_memory()
 

@@ -65,6 +65,22 @@ def test_alignment_matches_whole_texts(spark, small, odd_docs, no_docs):
     assert alignment.judge_links(empty, alignment.count_links(empty)).count() == 0
 
 
+def test_new_words_of_many_texts_are_aligned_together(monkeypatch):
+    files = [tokenizer_file(name) for name in (alignment.BYTE_VOCABULARY, alignment.PIECE_VOCABULARY)]
+    # Made-up words, some too long to be remembered.
+    texts = [" ".join(f"word{i * k}{'long' * (k % 20)}" for k in range(40)) for i in range(30)] + [None, "", "one ▁two", "one two"]
+    alone = [next(alignment.TokenAligner(*files).align([text])) for text in texts[-6:]]
+    calls, encode = [], sentencepiece.SentencePieceProcessor.encode
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "encode", lambda self, *a, **b: calls.append(1) or encode(self, *a, **b))
+    made = list(alignment.TokenAligner(*files).align(texts))
+    assert len(calls) == 1
+    assert made[-6:] == alone and [word.n_a > 0 for word in made[-4:]] == [False, False, False, True]
+    # Words forgotten while a text is read are aligned again.
+    monkeypatch.setattr(alignment, "KNOWN_WORDS", 3)
+    forgetful = alignment.TokenAligner(*files)
+    assert [word for _ in range(2) for word in forgetful.align(texts)] == made * 2
+
+
 def test_groups_end_wherever_both_vocabularies_end_a_token():
     a, b = [1, 2, 3, 4, 5], [6, 7, 8, 9]
     assert alignment.aligned(a, b, [2, 1, 3, 1, 1], [1, 1, 4, 2]) == [([1], [6, 7]), ([2, 3], [8]), ([4, 5], [9])]
